@@ -68,6 +68,66 @@ def join_condition(left: DataFrame, right: DataFrame, on: Condition, null_safe:
     return cond
 
 
+def _outer_with_small_right(left: DataFrame, right: DataFrame, pairs, kind: str, null_safe: bool) -> DataFrame:
+    """A right or full outer join whose right side is small, without shuffling the left.
+
+    Matched rows (and, for a full join, unmatched left rows) come from a
+    broadcast join; right rows without a partner come from an anti join
+    against the left's distinct join keys, which are combined map-side first.
+    Spark cannot broadcast the right side of these joins itself, and a
+    sort-merge join cannot split a skewed left key for them.
+    """
+    matched = left.join(F.broadcast(right), join_condition(left, right, pairs, null_safe), "inner" if kind == "right" else "left")
+    left_keys = left.select(*[F.col(lc).alias(f"_lk{i}") for i, (lc, _) in enumerate(pairs)]).distinct()
+    anti = [right[rc].eqNullSafe(left_keys[f"_lk{i}"]) if null_safe else right[rc] == left_keys[f"_lk{i}"]
+            for i, (_, rc) in enumerate(pairs)]
+    cond = anti[0]
+    for p in anti[1:]:
+        cond = cond & p
+    lonely = right.join(left_keys, cond, "left_anti")
+    padded = lonely.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields],
+                           *[right[c] for c in right.columns])
+    return matched.union(padded)
+
+
+def epoch_seconds(column: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ, independent of the session zone."""
+    c = F.col(column) if isinstance(column, str) else column
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.floor(F.second(c)).cast("long")
+
+
+def band_join_sides(left: DataFrame, right: DataFrame, left_time: str, right_time: str, width_seconds: int,
+                    bucket: str = "_band") -> tuple[DataFrame, DataFrame]:
+    """Prepare a band join ``|left_time - right_time| <= width`` as an equi-join on a bucket.
+
+    Times are cut into buckets of ``width`` seconds; each left row is repeated
+    for its own bucket and both neighbours, so every pair within the band
+    meets in exactly one bucket. Join on the bucket plus any equality keys and
+    keep the exact band predicate. Rows with a NULL time never match.
+    """
+    lb = F.floor(epoch_seconds(left_time) / F.lit(width_seconds))
+    rb = F.floor(epoch_seconds(right_time) / F.lit(width_seconds))
+    left_b = left.withColumn(bucket, F.explode(F.array(lb - 1, lb, lb + 1)))
+    right_b = right.withColumn(bucket, rb)
+    return left_b, right_b
+
+
+def chain_links(base: DataFrame, parents: Sequence[tuple[DataFrame, Sequence[tuple[str, str]]]],
+                hash_name: str, parent_keys: Sequence[str], columns: Sequence[str],
+                broadcast: bool | None = True, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Link a base frame to several parents with chained inner equi-joins.
+
+    Parent frames should carry role-specific column names (for example one
+    airport frame per role). The link key hashes ``parent_keys`` in order.
+    """
+    out = base
+    for frame, pairs in parents:
+        out = out.join(with_join_strategy(frame, broadcast, max_broadcast_rows), join_condition(out, frame, list(pairs)), "inner")
+    resolved = drop_duplicate_columns(out)
+    return project(resolved.withColumn(hash_name, hash_key(*parent_keys)), columns)
+
+
 def build_link(left: DataFrame, right: DataFrame, on: Condition, hash_name: str, parent_keys: Sequence[str],
                columns: Sequence[str], how: str = "inner", null_safe: bool = False,
                broadcast: bool | None = True, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
@@ -88,7 +148,11 @@ def build_link(left: DataFrame, right: DataFrame, on: Condition, hash_name: str,
     right_audit = {} if isinstance(on, Column) else {c: f"_right_{c}" for c in (LOAD_TIME, RECORD_SOURCE) if c in right.columns}
     r = right.withColumnsRenamed(right_audit) if right_audit else right
     cond = join_condition(left, r, on, null_safe)
-    joined = left.join(with_join_strategy(r, broadcast, max_broadcast_rows), cond, kind)
+    pairs = None if isinstance(on, Column) or callable(on) else list(on)
+    if broadcast and kind in ("right", "full") and pairs and fits_broadcast(r, max_broadcast_rows):
+        joined = _outer_with_small_right(left, r, pairs, kind, null_safe)
+    else:
+        joined = left.join(with_join_strategy(r, broadcast, max_broadcast_rows), cond, kind)
     if kind not in ("left_semi", "left_anti"):
         merged = {c: F.coalesce(F.col(c), F.col(tmp)) if c in left.columns else F.col(tmp) for c, tmp in right_audit.items()}
         if merged:
