@@ -20,7 +20,7 @@ from vaultkit.operators.history import first_by, load_satellite_batch
 from vaultkit.plans import flightsearch as fs
 from vaultkit.plans.incremental import append_new_keys, fixed
 from vaultkit.plans.model import Model, load_model, model_from_dict, table_counts
-from vaultkit.sources.catalog import Layer, store_table
+from vaultkit.sources.catalog import Layer, layer_table, store_table
 
 STAGING_PREFIX = "BDS_"
 
@@ -49,15 +49,14 @@ def promote_insert_only(df: DataFrame, table: str, layer: Layer, kind: str, hash
     per key and load time (smallest attribute text), appended only when later
     than and different from the key's stored latest row.
     """
-    spark = df.sparkSession
     target = enterprise_name(table)
-    name = layer.name(target)
     if kind in ("hub", "link"):
         order = [LOAD_TIME, RECORD_SOURCE, *[c for c in df.columns if c not in (hash_key, LOAD_TIME, RECORD_SOURCE)]]
         return append_new_keys(first_by(df, [hash_key], order, df.columns), layer, target, hash_key)
     if kind != "satellite":
         raise ValueError(f"unknown table kind {kind!r}")
-    stored = spark.table(name) if spark.catalog.tableExists(name) else df.limit(0)
+    stored = layer_table(df.sparkSession, layer, target)
+    stored = df.limit(0) if stored is None else stored
     new_rows, _late = load_satellite_batch(stored, df, hash_key, LOAD_TIME, list(attributes), carry=[RECORD_SOURCE])
     delta = fixed(new_rows.select(*df.columns))
     store_table(delta, layer, target, mode="append")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from vaultkit.operators.history import new_keys
 from vaultkit.session import shared_dir
-from vaultkit.sources.catalog import Layer, store_table
+from vaultkit.sources.catalog import Layer, layer_table, store_table
 
 
 def fixed(df: DataFrame) -> DataFrame:
@@ -26,11 +26,7 @@ def append_new_keys(batch: DataFrame, layer: Layer, table: str, key: str) -> Dat
 
     ``batch`` must already hold one row per key. One writer per table.
     """
-    spark = batch.sparkSession
-    name = layer.name(table)
-    if spark.catalog.tableExists(name):
-        delta = fixed(new_keys(batch, spark.table(name), key))
-    else:
-        delta = fixed(batch)
+    stored = layer_table(batch.sparkSession, layer, table)
+    delta = fixed(batch if stored is None else new_keys(batch, stored, key))
     store_table(delta, layer, table, mode="append")
     return delta

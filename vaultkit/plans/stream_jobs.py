@@ -14,7 +14,15 @@ from vaultkit.functions.audit import LOAD_TIME, RECORD_SOURCE
 from vaultkit.functions.hashing import hash_key
 from vaultkit.plans import flightsearch as fs
 from vaultkit.session import new_run_dir
-from vaultkit.streaming.loads import change_merge, checkpoint_folder, insert_only_merge, read_stream, run_to_end
+from vaultkit.streaming.loads import (
+    change_merge,
+    checkpoint_folder,
+    ensure_table,
+    insert_only_merge,
+    read_back,
+    read_stream,
+    run_to_end,
+)
 
 FLIGHT_KEY = fs.FLIGHT.hash_key
 STATUS_ATTRIBUTES = ["AirlineName", "DepartureAirportCode", "ArrivalAirportCode", "ScheduleArrivalTime", "FlightStatus"]
@@ -30,11 +38,12 @@ def flight_feed_stream_load(spark: SparkSession, source_dir: str, root: str | No
         return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), F.lit(fs.FLIGHT_SOURCE).alias(RECORD_SOURCE),
                             *fs.FLIGHT_KEYS, *fs.FLIGHT_ORDER)
 
-    merge = insert_only_merge(layer, fs.FLIGHT.hub_table, FLIGHT_KEY, to_rows, list(fs.FLIGHT_ORDER),
-                              [FLIGHT_KEY, LOAD_TIME, RECORD_SOURCE, *fs.FLIGHT_KEYS])
+    columns = [FLIGHT_KEY, LOAD_TIME, RECORD_SOURCE, *fs.FLIGHT_KEYS]
+    ensure_table(spark, layer, fs.FLIGHT.hub_table, "flight", to_rows, columns)
+    merge = insert_only_merge(layer, fs.FLIGHT.hub_table, FLIGHT_KEY, to_rows, list(fs.FLIGHT_ORDER), columns)
     run_to_end(read_stream(spark, source_dir, "flight", max_files_per_trigger), merge,
                checkpoint_folder(base, fs.FLIGHT.hub_table))
-    return spark.table(layer.name(fs.FLIGHT.hub_table))
+    return read_back(spark, layer, fs.FLIGHT.hub_table)
 
 
 def flight_satellite_stream_changes(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -48,9 +57,10 @@ def flight_satellite_stream_changes(spark: SparkSession, source_dir: str, root:
         return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES)
 
     stored_columns = [FLIGHT_KEY, *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES]
+    ensure_table(spark, layer, table, "flight", to_rows, stored_columns)
     merge = change_merge(layer, table, FLIGHT_KEY, to_rows, list(fs.FLIGHT_ORDER), STATUS_ATTRIBUTES, stored_columns)
     run_to_end(read_stream(spark, source_dir, "flight", max_files_per_trigger), merge, checkpoint_folder(base, table))
-    return spark.table(layer.name(table)).select(FLIGHT_KEY, "KafkaPartition", "KafkaOffset", *STATUS_ATTRIBUTES)
+    return read_back(spark, layer, table).select(FLIGHT_KEY, "KafkaPartition", "KafkaOffset", *STATUS_ATTRIBUTES)
 
 
 def booking_stream_link_load(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -67,6 +77,7 @@ def booking_stream_link_load(spark: SparkSession, source_dir: str, root: str | N
             RECORD_SOURCE, F.lit(fs.BOOKING_SOURCE))
 
     columns = ["LinkBookingFlightHashKey", LOAD_TIME, RECORD_SOURCE, "HubBookingHashKey", FLIGHT_KEY]
+    ensure_table(spark, layer, table, "booking", to_rows, columns)
     merge = insert_only_merge(layer, table, "LinkBookingFlightHashKey", to_rows, ["BookedAt", "BookingId"], columns)
     run_to_end(read_stream(spark, source_dir, "booking", max_files_per_trigger), merge, checkpoint_folder(base, table))
-    return spark.table(layer.name(table))
+    return read_back(spark, layer, table)

@@ -68,7 +68,10 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 
 
 def _strip_scheme(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+    """A local path without its ``file:`` scheme and extra slashes; other URIs unchanged."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:") :].lstrip("/")
+    return path
 
 
 def _same_folder(a: str, b: str) -> bool:
@@ -152,7 +155,7 @@ def store_table(df: DataFrame, layer: Layer, table: str, mode: str = "overwrite"
     current = table_location(spark, name)
     if current is not None and _is_managed(spark, name):
         raise ValueError(f"refusing to replace managed table {name}")
-    if current is not None and not _strip_scheme(current).rstrip("/").startswith(_strip_scheme(folder).rstrip("/")):
+    if current is not None and not _strip_scheme(current).rstrip("/").startswith(_strip_scheme(folder).rstrip("/") + "/"):
         current = None  # registered elsewhere: this layer starts its own copy
     old_schema = spark.table(name).schema if current is not None else None
     schema = df.schema if old_schema is None or mode == "overwrite" else merged_schema(old_schema, df.schema)
@@ -180,6 +183,22 @@ def store_table(df: DataFrame, layer: Layer, table: str, mode: str = "overwrite"
     return spark.table(name)
 
 
+def layer_table(spark: SparkSession, layer: Layer, table: str) -> DataFrame | None:
+    """The layer's stored table, or None if the name is unregistered or points elsewhere.
+
+    A table belongs to a layer by its folder; a catalog entry left by a layer
+    with another root is not this layer's data.
+    """
+    name = layer.name(table)
+    current = table_location(spark, name)
+    if current is None:
+        return None
+    if not _strip_scheme(current).rstrip("/").startswith(_strip_scheme(layer.folder(table)).rstrip("/") + "/"):
+        return None
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def register_external(spark: SparkSession, database: str, table: str, path: str) -> DataFrame:
     """Make a folder of Parquet files queryable by name; an existing name is left unchanged."""
     ensure_database(spark, database)

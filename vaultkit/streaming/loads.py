@@ -13,13 +13,16 @@ from vaultkit.operators.history import MARKER, first_by, last_by
 from vaultkit.operators.sequence import keep_changes, time_bucket
 from vaultkit.plans.incremental import append_new_keys, fixed
 from vaultkit.session import join_path
-from vaultkit.sources.catalog import Layer, store_table
+from vaultkit.sources.catalog import Layer, layer_table, store_table
 from vaultkit.sources.schemas import SOURCES
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of a source's Parquet files in ``source_dir`` with its declared schema."""
-    reader = spark.readStream.schema(SOURCES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A streaming read of a source's Parquet files in ``source_dir`` with its declared schema.
+
+    Files named ``<name>.parquet`` or starting so (``flight.parquet-0001``) belong to the source.
+    """
+    reader = spark.readStream.schema(SOURCES[name]).option("pathGlobFilter", f"{name}.parquet*")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -70,10 +73,10 @@ def change_merge(layer: Layer, table: str, key: str, to_rows: Callable[[DataFram
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = to_rows(batch).withColumn(MARKER, attribute_hash(list(attributes)))
-        name = layer.name(table)
         position = F.struct(*[F.col(c) for c in order])
-        if spark.catalog.tableExists(name):
-            stored = spark.table(name).join(rows.select(key).distinct(), key, "left_semi")
+        existing = layer_table(spark, layer, table)
+        if existing is not None:
+            stored = existing.join(rows.select(key).distinct(), key, "left_semi")
             latest = last_by(stored.withColumn(MARKER, attribute_hash(list(attributes))), [key], order, [*order, MARKER])
             last_pos = latest.select(key, F.struct(*[F.col(c) for c in order]).alias("_last"))
             rows = rows.join(last_pos, key, "left").where(F.col("_last").isNull() | (position > F.col("_last"))).drop("_last")
@@ -88,5 +91,27 @@ def change_merge(layer: Layer, table: str, key: str, to_rows: Callable[[DataFram
     return merge
 
 
+def ensure_table(spark: SparkSession, layer: Layer, table: str, source: str,
+                 to_rows: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> None:
+    """Declare the target table (empty) before the first micro-batch, so readers always find it."""
+    if layer_table(spark, layer, table) is None:
+        empty = to_rows(spark.createDataFrame([], SOURCES[source]))
+        if LOAD_TIME not in empty.columns:
+            empty = empty.withColumn(LOAD_TIME, F.lit(None).cast("timestamp_ntz"))
+        store_table(empty.select(*columns), layer, table)
+
+
+def read_back(spark: SparkSession, layer: Layer, table: str) -> DataFrame:
+    """Read a table a stream has written to.
+
+    Micro-batches run in a clone of the session, so this session's cached
+    file listing is refreshed first.
+    """
+    stored = layer_table(spark, layer, table)
+    if stored is None:
+        raise ValueError(f"{layer.name(table)} holds no table of this layer")
+    return stored
+
+
 def checkpoint_folder(root: str, name: str) -> str:
     return join_path(root, "_checkpoints", name)
