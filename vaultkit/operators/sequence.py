@@ -6,7 +6,8 @@ each key's sequence into contiguous buckets (for example one day of load
 time): neighbours are found by a window over ``(key, bucket)``, and only the
 rows at the buckets' ends, one per bucket, are ordered per key to carry a
 value across bucket edges. The result is exact for any bucket choice that
-never decreases along the order.
+never decreases along the order. Pick the unit from the feed's density: a
+message bus spreads a busy key over hours, daily extracts over days.
 """
 
 from __future__ import annotations

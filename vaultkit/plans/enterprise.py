@@ -18,7 +18,7 @@ from vaultkit.functions.audit import DEFAULT_LOAD_TS, LOAD_TIME, RECORD_SOURCE
 from vaultkit.functions.derive import TRANSFORMATIONS, check_transformations
 from vaultkit.operators.history import first_by, load_satellite_batch
 from vaultkit.plans import flightsearch as fs
-from vaultkit.plans.incremental import append_new_keys, fixed
+from vaultkit.plans.incremental import append_new_keys
 from vaultkit.plans.model import Model, load_model, model_from_dict, table_counts
 from vaultkit.sources.catalog import Layer, layer_table, store_table
 
@@ -42,8 +42,8 @@ def promote(df: DataFrame, table: str, layer: Layer, transformations=()) -> Data
 
 
 def promote_insert_only(df: DataFrame, table: str, layer: Layer, kind: str, hash_key: str,
-                        attributes=()) -> DataFrame:
-    """Promote without duplicates; returns the rows appended.
+                        attributes=()) -> None:
+    """Promote without duplicates, appending in one job per table.
 
     Hubs and links: one row per hash key, new keys only. Satellites: one row
     per key and load time (smallest attribute text), appended only when later
@@ -52,15 +52,14 @@ def promote_insert_only(df: DataFrame, table: str, layer: Layer, kind: str, hash
     target = enterprise_name(table)
     if kind in ("hub", "link"):
         order = [LOAD_TIME, RECORD_SOURCE, *[c for c in df.columns if c not in (hash_key, LOAD_TIME, RECORD_SOURCE)]]
-        return append_new_keys(first_by(df, [hash_key], order, df.columns), layer, target, hash_key)
+        return append_new_keys(first_by(df, [hash_key], order, df.columns), layer, target, hash_key, keep_delta=False)
     if kind != "satellite":
         raise ValueError(f"unknown table kind {kind!r}")
     stored = layer_table(df.sparkSession, layer, target)
     stored = df.limit(0) if stored is None else stored
     new_rows, _late = load_satellite_batch(stored, df, hash_key, LOAD_TIME, list(attributes), carry=[RECORD_SOURCE])
-    delta = fixed(new_rows.select(*df.columns))
-    store_table(delta, layer, target, mode="append")
-    return delta
+    store_table(new_rows.select(*df.columns), layer, target, mode="append")
+    return None
 
 
 def staged_vault_model() -> Model:

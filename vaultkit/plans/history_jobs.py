@@ -199,7 +199,7 @@ def flight_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest.select(FLIGHT_KEY, *fs.FLIGHT_KEYS, *state, F.col("IngestTime").alias("LastLoadDateTime"))
 
 
-def effectivity_satellite_departure(spark: SparkSession, source_dir: str, bucket_unit: str = "day") -> DataFrame:
+def effectivity_satellite_departure(spark: SparkSession, source_dir: str, bucket_unit: str = "hour") -> DataFrame:
     """Per flight, the periods during which each departure airport was in effect."""
     flight = fs.read(spark, source_dir, "flight").select(
         hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *MESSAGE_ORDER, "DepartureAirportCode",
@@ -212,7 +212,7 @@ def effectivity_satellite_departure(spark: SparkSession, source_dir: str, bucket
                           "EndTime")
 
 
-def codeshare_multi_active_satellite(spark: SparkSession, source_dir: str, bucket_unit: str = "day") -> DataFrame:
+def codeshare_multi_active_satellite(spark: SparkSession, source_dir: str, bucket_unit: str = "hour") -> DataFrame:
     """Each flight's set of codeshare designators, a new set stored only when it changes."""
     flight = fs.read(spark, source_dir, "flight").where(F.col("Codeshares").isNotNull())
     sets = flight.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *MESSAGE_ORDER,

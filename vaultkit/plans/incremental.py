@@ -21,12 +21,19 @@ def fixed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def append_new_keys(batch: DataFrame, layer: Layer, table: str, key: str) -> DataFrame:
+def append_new_keys(batch: DataFrame, layer: Layer, table: str, key: str, keep_delta: bool = True) -> DataFrame | None:
     """Append batch rows whose key the stored table lacks; return the rows appended.
 
-    ``batch`` must already hold one row per key. One writer per table.
+    ``batch`` must already hold one row per key. One writer per table. With
+    ``keep_delta=False`` the new rows are appended in the same job that finds
+    them (the scan of the stored table is listed before the write commits)
+    and nothing is returned.
     """
     stored = layer_table(batch.sparkSession, layer, table)
-    delta = fixed(batch if stored is None else new_keys(batch, stored, key))
+    delta = batch if stored is None else new_keys(batch, stored, key)
+    if not keep_delta:
+        store_table(delta, layer, table, mode="append")
+        return None
+    delta = fixed(delta)
     store_table(delta, layer, table, mode="append")
     return delta

@@ -14,12 +14,29 @@ def source_path(source_dir: str, name: str) -> str:
     return join_path(source_dir, f"{name}.parquet")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files yield fewer splits than the session's parallelism.
+
+    A few large files with one row group each would otherwise be hashed and
+    written by one task. A scan of many files already has enough splits and
+    is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
+
+
+def read_source(spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None,
+                spread_splits: bool = True) -> DataFrame:
     """Read a whole source extract: every row and column as stored."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(source_path(source_dir, name))
+    df = reader.parquet(source_path(source_dir, name))
+    return spread(df) if spread_splits else df
 
 
 def read_declared(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,4 +57,4 @@ def read_declared(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     ]
     if problems:
         raise ValueError(f"{path} does not match the declared {name} schema: " + "; ".join(problems))
-    return spark.read.schema(declared).parquet(path)
+    return spread(spark.read.schema(declared).parquet(path))

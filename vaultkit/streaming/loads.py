@@ -14,6 +14,7 @@ from vaultkit.operators.sequence import keep_changes, time_bucket
 from vaultkit.plans.incremental import append_new_keys, fixed
 from vaultkit.session import join_path
 from vaultkit.sources.catalog import Layer, layer_table, store_table
+from vaultkit.sources.files import spread
 from vaultkit.sources.schemas import SOURCES
 
 
@@ -50,7 +51,7 @@ def insert_only_merge(layer: Layer, table: str, key: str, to_rows: Callable[[Dat
     stored are skipped, so a replayed batch appends nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stamped = to_rows(batch).withColumn(LOAD_TIME, F.lit(now_utc_text()).cast("timestamp_ntz"))
+        stamped = to_rows(spread(batch)).withColumn(LOAD_TIME, F.lit(now_utc_text()).cast("timestamp_ntz"))
         unique = first_by(stamped, [key], list(order), list(columns))
         append_new_keys(unique, layer, table, key)
 
@@ -59,7 +60,7 @@ def insert_only_merge(layer: Layer, table: str, key: str, to_rows: Callable[[Dat
 
 def change_merge(layer: Layer, table: str, key: str, to_rows: Callable[[DataFrame], DataFrame],
                  order: Sequence[str], attributes: Sequence[str], columns: Sequence[str],
-                 bucket_unit: str = "day") -> Callable[[DataFrame, int], None]:
+                 bucket_unit: str = "hour") -> Callable[[DataFrame, int], None]:
     """A micro-batch merge that stores a row only when the key's attributes change.
 
     ``order`` (its first column a timestamp) orders a key's rows. Each batch
@@ -72,7 +73,7 @@ def change_merge(layer: Layer, table: str, key: str, to_rows: Callable[[DataFram
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = to_rows(batch).withColumn(MARKER, attribute_hash(list(attributes)))
+        rows = to_rows(spread(batch)).withColumn(MARKER, attribute_hash(list(attributes)))
         position = F.struct(*[F.col(c) for c in order])
         existing = layer_table(spark, layer, table)
         if existing is not None:
