@@ -41,13 +41,15 @@ def store_append(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LO
     return store_table(staged.select(*columns), layer, fs.FLIGHT.hub_table, mode="append")
 
 
-def register_external(spark: SparkSession, source_dir: str, database: str = "reference_data",
+def register_external(spark: SparkSession, source_dir: str, database: str | None = None,
                       table: str = "airline", root: str | None = None) -> DataFrame:
     """Write the airline table as Parquet and make the folder queryable by (quoted) name.
 
     Registering the name again, even for another folder, leaves it unchanged.
+    Without a ``database`` each run registers into a database of its own.
     """
     base = root or new_run_dir(spark, "register")
+    database = database or "reference_" + base.rstrip("/").rsplit("-", 1)[-1]
     folder = join_path(base, "airline")
     write_parquet(fs.read(spark, source_dir, "airline"), folder)
     register_folder(spark, database, table, folder)
