@@ -31,7 +31,7 @@ JOIN_TYPES = {
     "anti": "left_anti",
 }
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 Condition = Sequence[tuple[str, str]] | Column | Callable[[DataFrame, DataFrame], Column]
 

@@ -249,3 +249,20 @@ def hub_delete_detection(spark: SparkSession, source_dir: str, load_ts: str = DE
                               F.lit(fs.AIRPORT_SOURCE).alias(RECORD_SOURCE), "IsDeleted")
     store_table(tracking, fs.staging_layer(spark, "delete-detection", root), "SatelliteAirportTracking", mode="append")
     return flagged
+
+
+def booking_flight_effectivity(spark: SparkSession, source_dir: str, bucket_unit: str = "day") -> DataFrame:
+    """Per record locator (the driving key), the periods during which it pointed at one flight.
+
+    Booking rows of a locator are ordered by (BookedAt, BookingId); a period
+    starts at the first row and wherever the flight key differs from the
+    previous row's. EndTime is the next period's start, NULL for the last.
+    """
+    booking = fs.read(spark, source_dir, "booking").select(
+        hash_key("BookingRef").alias(BOOKING_KEY), "BookedAt", "BookingId",
+        hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY))
+    order = ["BookedAt", "BookingId"]
+    bucket = time_bucket("BookedAt", bucket_unit)
+    starts = keep_changes(booking, [BOOKING_KEY], order, FLIGHT_KEY, bucket)
+    periods = with_neighbor(starts, [BOOKING_KEY], order, "BookedAt", "EndTime", "next", bucket)
+    return periods.select(BOOKING_KEY, "BookingId", FLIGHT_KEY, F.col("BookedAt").alias("StartTime"), "EndTime")

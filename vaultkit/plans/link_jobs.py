@@ -168,3 +168,24 @@ def link_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     hub_keys = fs.read(spark, source_dir, "flight").select(hash_key(*fs.FLIGHT_KEYS).alias("HubFlightHashKey")).distinct()
     orphans = keyed.join(hub_keys, "HubFlightHashKey", "left_anti")
     return orphans.select("BookingId", "LinkBookingFlightHashKey", "HubFlightHashKey", *fs.FLIGHT_KEYS)
+
+
+def bridge_booking_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each booking with its flight and that flight's current departure and arrival airport keys.
+
+    A bridge for route reporting: the airports come from the flight's latest
+    message, so a changed gate or diversion moves the booking with it.
+    Bookings of flights the feed never sent keep NULL airport keys.
+    """
+    from vaultkit.plans.history_jobs import flight_current_status
+
+    keyed = _booking_link_keys(fs.read(spark, source_dir, "booking"))
+    current = flight_current_status(spark, source_dir).select(
+        "HubFlightHashKey", "DepartureAirportCode", "ArrivalAirportCode", F.lit(True).alias("_known"))
+    joined = keyed.select("BookingId", "LinkBookingFlightHashKey", "HubBookingHashKey", "HubFlightHashKey").join(
+        current, "HubFlightHashKey", "left")
+    return joined.select(
+        "BookingId", "LinkBookingFlightHashKey", "HubBookingHashKey", "HubFlightHashKey",
+        F.when(F.col("_known"), hash_key("DepartureAirportCode")).alias("HubDepartureAirportHashKey"),
+        F.when(F.col("_known"), hash_key("ArrivalAirportCode")).alias("HubArrivalAirportHashKey"),
+        "DepartureAirportCode", "ArrivalAirportCode")
