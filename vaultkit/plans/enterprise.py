@@ -134,3 +134,20 @@ def promote_enterprise_transformed(spark: SparkSession, source_dir: str, load_ts
     sat = satellite(staged, fs.FLIGHT.hash_key, [*fs.FLIGHT.attributes, "PayloadBytes"])
     layer = fs.enterprise_layer(spark, "promote-transformed", root)
     return promote(sat, STAGING_PREFIX + fs.FLIGHT.satellite_table, layer, transformations)
+
+
+def promote_hub_satellite(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS,
+                          root: str | None = None) -> DataFrame:
+    """Promote the staged hubs and satellites of the flight vault once; count each enterprise table."""
+    model, staged = _staged_vault(spark, source_dir, load_ts, root)
+    layer = fs.enterprise_layer(spark, "promote-hub-satellite")
+    names = [t for e in model.entities for t in (e.hub_table, e.satellite_table)]
+    return table_counts({enterprise_name(t): promote(staged[t], t, layer) for t in names})
+
+
+def promote_link(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS,
+                 root: str | None = None) -> DataFrame:
+    """Promote the staged departure link of the flight vault once; count the enterprise table."""
+    model, staged = _staged_vault(spark, source_dir, load_ts, root)
+    layer = fs.enterprise_layer(spark, "promote-link")
+    return table_counts({enterprise_name(lk.table): promote(staged[lk.table], lk.table, layer) for lk in model.links})
