@@ -80,6 +80,7 @@ def airport_revision_rows(revision: DataFrame) -> DataFrame:
 
 
 def airport_history(spark: SparkSession, source_dir: str, carry=()) -> DataFrame:
+    """The airport satellite history with its change marker, before the final projection."""
     rows = airport_revision_rows(fs.read(spark, source_dir, "airport_revision"))
     return change_history(rows, AIRPORT_KEY, LOAD_TIME, AIRPORT_ATTRS, carry).withColumn(
         RECORD_SOURCE, F.lit(fs.AIRPORT_SOURCE))
