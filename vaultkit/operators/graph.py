@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultkit.plans.incremental import fixed
+from vaultkit.session import fixed
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node", label: str = "label",

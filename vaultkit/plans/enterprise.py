@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultkit.functions.audit import DEFAULT_LOAD_TS, LOAD_TIME, RECORD_SOURCE
 from vaultkit.functions.derive import TRANSFORMATIONS, check_transformations
 from vaultkit.operators.history import first_by, load_satellite_batch
+from vaultkit.operators.staging import satellite
 from vaultkit.plans import flightsearch as fs
 from vaultkit.plans.incremental import append_new_keys
-from vaultkit.plans.model import Model, load_model, model_from_dict, table_counts
+from vaultkit.plans.model import Model, load_model, model_from_dict, stage_entity, table_counts
 from vaultkit.sources.catalog import Layer, layer_table, store_table
 
 STAGING_PREFIX = "BDS_"
@@ -127,9 +128,6 @@ def promote_enterprise_transformed(spark: SparkSession, source_dir: str, load_ts
                                    transformations=(("PayloadBytes", "transformBytesToKBytes"),),
                                    root: str | None = None) -> DataFrame:
     """Promote the flight satellite (with PayloadBytes) applying allow-listed transformations."""
-    from vaultkit.plans.model import stage_entity
-    from vaultkit.operators.staging import satellite
-
     staged = stage_entity(fs.read(spark, source_dir, "flight"), fs.FLIGHT, load_ts)
     sat = satellite(staged, fs.FLIGHT.hash_key, [*fs.FLIGHT.attributes, "PayloadBytes"])
     layer = fs.enterprise_layer(spark, "promote-transformed", root)

@@ -25,7 +25,8 @@ from vaultkit.operators.history import (
 )
 from vaultkit.operators.sequence import keep_changes, time_bucket, with_neighbor
 from vaultkit.plans import flightsearch as fs
-from vaultkit.plans.incremental import append_new_keys, fixed
+from vaultkit.plans.incremental import append_new_keys
+from vaultkit.session import fixed
 from vaultkit.sources.catalog import store_table
 
 AIRPORT_KEY = fs.AIRPORT.hash_key

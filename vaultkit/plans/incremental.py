@@ -11,16 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from vaultkit.operators.history import new_keys
-from vaultkit.session import shared_dir
+from vaultkit.session import fixed
 from vaultkit.sources.catalog import Layer, layer_table, store_table
 
 
-def fixed(df: DataFrame) -> DataFrame:
-    """Materialize a frame in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def append_new_keys(batch: DataFrame, layer: Layer, table: str, key: str, keep_delta: bool = True) -> DataFrame | None:
     """Append batch rows whose key the stored table lacks; return the rows appended.
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app: str = "vaultkit", shuffle_partitions: int = 8) -> SparkSession:
@@ -71,3 +71,12 @@ def join_path(root: str, *parts: str) -> str:
     for p in parts:
         out = f"{out}/{p.strip('/')}"
     return out if "://" in out or not out.startswith("/") else os.path.normpath(out)
+
+
+def fixed(df: DataFrame) -> DataFrame:
+    """Materialize a frame in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives lost executors, unlike a local one.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,8 +11,8 @@ from vaultkit.functions.audit import LOAD_TIME, now_utc_text
 from vaultkit.functions.hashing import attribute_hash
 from vaultkit.operators.history import MARKER, first_by, last_by
 from vaultkit.operators.sequence import keep_changes, time_bucket
-from vaultkit.plans.incremental import append_new_keys, fixed
-from vaultkit.session import join_path
+from vaultkit.plans.incremental import append_new_keys
+from vaultkit.session import fixed, join_path
 from vaultkit.sources.catalog import Layer, layer_table, store_table
 from vaultkit.sources.files import spread
 from vaultkit.sources.schemas import SOURCES
