@@ -1,5 +1,10 @@
 """Streaming loads survive restarts: resuming adds the rest, replaying adds nothing."""
 
+import glob
+import os
+import shutil
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,48 +16,34 @@ def split_source(data_dir, scratch, name, parts):
     """Copy a source table into ``parts`` Parquet files under a new folder, in row order."""
     table = pq.read_table(source_path(f"{data_dir}/sf0.001", name))
     folder = f"{scratch}/feed"
-    import os
-
     os.makedirs(folder, exist_ok=True)
     step = (table.num_rows + parts - 1) // parts
     for i in range(parts):
         pq.write_table(table.slice(i * step, step), f"{folder}/{name}.parquet.part{i}")
-    return folder, table.num_rows
+    return sorted(glob.glob(f"{folder}/*"))
 
 
-def staged_folder(scratch, files):
-    import os
-    import shutil
-
-    target = f"{scratch}/visible"
-    os.makedirs(target, exist_ok=True)
-    for i, f in enumerate(files):
-        shutil.copy(f, f"{target}/{i:03d}.parquet")
-    return target
+def deliver(part, folder, index):
+    """Make one feed file visible, newer than every file delivered before it."""
+    target = f"{folder}/flight.parquet-{index}"
+    shutil.copy(part, target)
+    stamp = time.time() + index
+    os.utime(target, (stamp, stamp))
 
 
 @pytest.mark.parametrize("job", ["flight_feed_stream_load", "flight_satellite_stream_changes"])
 def test_flight_streams_resume_without_loss_or_duplicates(spark, data_dir, scratch, job):
-    import glob
-
-    folder, _ = split_source(data_dir, scratch, "flight", 4)
-    parts = sorted(glob.glob(f"{folder}/*"))
+    parts = split_source(data_dir, scratch, "flight", 4)
     run = getattr(stream_jobs, job)
-    root = f"{scratch}/run"
-    visible = f"{scratch}/visible"
-    # The stream reads files named like the source; expose them two at a time to mimic a restart mid-feed.
-    import os
-    import shutil
-
+    root, visible = f"{scratch}/run", f"{scratch}/visible"
     os.makedirs(visible, exist_ok=True)
     for i, part in enumerate(parts[:2]):
-        shutil.copy(part, f"{visible}/flight.parquet-{i}")
-    reader_dir = visible
-    first = run(spark, reader_dir, root=root, max_files_per_trigger=1).count()
+        deliver(part, visible, i)
+    first = run(spark, visible, root=root, max_files_per_trigger=1).count()
     for i, part in enumerate(parts[2:], start=2):
-        shutil.copy(part, f"{visible}/flight.parquet-{i}")
-    resumed = run(spark, reader_dir, root=root, max_files_per_trigger=1)
-    replayed = run(spark, reader_dir, root=root, max_files_per_trigger=1)
+        deliver(part, visible, i)
+    resumed = run(spark, visible, root=root, max_files_per_trigger=1)
+    replayed = run(spark, visible, root=root, max_files_per_trigger=1)
     assert replayed.count() == resumed.count() >= first
     whole = f"{data_dir}/sf0.001"
     if job == "flight_feed_stream_load":
@@ -64,3 +55,26 @@ def test_flight_streams_resume_without_loss_or_duplicates(spark, data_dir, scrat
         expected = stream_jobs.flight_satellite_stream_changes(spark, whole, root=f"{scratch}/whole")
         got = resumed
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_out_of_order_messages_are_kept_aside_not_lost(spark, data_dir, scratch):
+    table = pq.read_table(source_path(f"{data_dir}/sf0.001", "flight"))
+    partition = table.column("KafkaPartition").to_pylist()
+    visible, root = f"{scratch}/visible", f"{scratch}/run"
+    os.makedirs(visible, exist_ok=True)
+    # A consumer that read bus partitions 12-23 before partitions 0-11: their messages interleave in time.
+    upper = table.filter([p >= 12 for p in partition])
+    lower = table.filter([p < 12 for p in partition])
+    for i, part in enumerate((upper, lower)):
+        pq.write_table(part, f"{scratch}/part{i}")
+        deliver(f"{scratch}/part{i}", visible, i)
+    sat = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1)
+    stored = sat.count()
+    spark.catalog.refreshTable("bds.SatelliteFlightStatusLate")  # written from the stream's own session
+    late = spark.table("bds.SatelliteFlightStatusLate")
+    assert late.count() > 0
+    assert late.join(sat, "HubFlightHashKey", "left_anti").count() == 0
+    assert stored + late.count() <= table.num_rows
+    again = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1)
+    spark.catalog.refreshTable("bds.SatelliteFlightStatusLate")
+    assert again.count() == stored and spark.table("bds.SatelliteFlightStatusLate").count() == late.count()

@@ -17,6 +17,7 @@ from vaultkit.session import new_run_dir
 from vaultkit.streaming.loads import (
     change_merge,
     checkpoint_folder,
+    ensure_change_tables,
     ensure_table,
     insert_only_merge,
     read_back,
@@ -48,7 +49,11 @@ def flight_feed_stream_load(spark: SparkSession, source_dir: str, root: str | No
 
 def flight_satellite_stream_changes(spark: SparkSession, source_dir: str, root: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Store a flight status satellite row only when a flight's descriptive attributes change."""
+    """Store a flight status satellite row only when a flight's descriptive attributes change.
+
+    The feed is expected in order, as a bus partition delivers it; a message
+    older than its flight's latest stored row goes to SatelliteFlightStatusLate.
+    """
     base = root or new_run_dir(spark, "status-stream")
     layer = fs.staging_layer(spark, "status-stream", base)
     table = "SatelliteFlightStatus"
@@ -57,7 +62,7 @@ def flight_satellite_stream_changes(spark: SparkSession, source_dir: str, root:
         return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES)
 
     stored_columns = [FLIGHT_KEY, *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES]
-    ensure_table(spark, layer, table, "flight", to_rows, stored_columns)
+    ensure_change_tables(spark, layer, table, "flight", to_rows, stored_columns)
     merge = change_merge(layer, table, FLIGHT_KEY, to_rows, list(fs.FLIGHT_ORDER), STATUS_ATTRIBUTES, stored_columns)
     run_to_end(read_stream(spark, source_dir, "flight", max_files_per_trigger), merge, checkpoint_folder(base, table))
     return read_back(spark, layer, table).select(FLIGHT_KEY, "KafkaPartition", "KafkaOffset", *STATUS_ATTRIBUTES)

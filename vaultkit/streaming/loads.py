@@ -12,7 +12,7 @@ from vaultkit.functions.hashing import attribute_hash
 from vaultkit.operators.history import MARKER, first_by, last_by
 from vaultkit.operators.sequence import keep_changes, time_bucket
 from vaultkit.plans.incremental import append_new_keys
-from vaultkit.session import fixed, join_path
+from vaultkit.session import join_path
 from vaultkit.sources.catalog import Layer, layer_table, store_table
 from vaultkit.sources.files import spread
 from vaultkit.sources.schemas import SOURCES
@@ -58,36 +58,57 @@ def insert_only_merge(layer: Layer, table: str, key: str, to_rows: Callable[[Dat
     return merge
 
 
+BATCH_ID = "StreamBatchId"
+
+
 def change_merge(layer: Layer, table: str, key: str, to_rows: Callable[[DataFrame], DataFrame],
                  order: Sequence[str], attributes: Sequence[str], columns: Sequence[str],
                  bucket_unit: str = "hour") -> Callable[[DataFrame, int], None]:
     """A micro-batch merge that stores a row only when the key's attributes change.
 
     ``order`` (its first column a timestamp) orders a key's rows. Each batch
-    is seeded with the key's latest stored row: rows at or before it were
-    seen already and are skipped, the rest are compared along the order, the
-    first with the stored row. The stored table keeps the order columns so
-    the next batch, or a restart, can seed from it.
+    is seeded with the key's latest stored row and compared along the order,
+    the first row with the stored one. Stored rows carry the micro-batch id:
+    a replayed batch finds its id and writes nothing again. Messages older
+    than their key's latest stored row arrived out of order; they are written
+    to ``<table>Late`` with the batch id instead of being lost, and the
+    satellite stays append-only. The state is always read as it was before
+    the batch, so both writes can be repeated safely.
     """
     order = list(order)
+    late_table = table + "Late"
+
+    def has_batch(frame: DataFrame | None, batch_id: int) -> bool:
+        return frame is not None and frame.where(F.col(BATCH_ID) == batch_id).limit(1).count() > 0
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        existing = layer_table(spark, layer, table)
+        late_stored = layer_table(spark, layer, late_table)
+        write_changes = not has_batch(existing, batch_id)
+        write_late = not has_batch(late_stored, batch_id)
+        if not (write_changes or write_late):
+            return
         rows = to_rows(spread(batch)).withColumn(MARKER, attribute_hash(list(attributes)))
         position = F.struct(*[F.col(c) for c in order])
-        existing = layer_table(spark, layer, table)
+        late = rows.limit(0)
         if existing is not None:
-            stored = existing.join(rows.select(key).distinct(), key, "left_semi")
-            latest = last_by(stored.withColumn(MARKER, attribute_hash(list(attributes))), [key], order, [*order, MARKER])
+            before = existing.where(F.col(BATCH_ID) != batch_id).join(rows.select(key).distinct(), key, "left_semi")
+            latest = last_by(before.withColumn(MARKER, attribute_hash(list(attributes))), [key], order, [*order, MARKER])
             last_pos = latest.select(key, F.struct(*[F.col(c) for c in order]).alias("_last"))
-            rows = rows.join(last_pos, key, "left").where(F.col("_last").isNull() | (position > F.col("_last"))).drop("_last")
-            seeds = latest.withColumn("_seed", F.lit(True))
-            seq = rows.withColumn("_seed", F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+            flagged = rows.join(last_pos, key, "left")
+            late = flagged.where(position <= F.col("_last")).drop("_last")
+            rows = flagged.where(F.col("_last").isNull() | (position > F.col("_last"))).drop("_last")
+            seq = rows.withColumn("_seed", F.lit(False)).unionByName(latest.withColumn("_seed", F.lit(True)),
+                                                                   allowMissingColumns=True)
         else:
             seq = rows.withColumn("_seed", F.lit(False))
-        changes = keep_changes(seq, [key], order, MARKER, time_bucket(order[0], bucket_unit))
-        delta = fixed(changes.where(~F.col("_seed")).select(*columns))
-        store_table(delta, layer, table, mode="append")
+        if write_changes:
+            changes = keep_changes(seq, [key], order, MARKER, time_bucket(order[0], bucket_unit))
+            store_table(changes.where(~F.col("_seed")).select(*columns).withColumn(BATCH_ID, F.lit(batch_id).cast("long")),
+                        layer, table, mode="append")
+        if write_late:
+            store_table(late.select(*columns).withColumn(BATCH_ID, F.lit(batch_id).cast("long")), layer, late_table, mode="append")
 
     return merge
 
@@ -102,6 +123,15 @@ def ensure_table(spark: SparkSession, layer: Layer, table: str, source: str,
         store_table(empty.select(*columns), layer, table)
 
 
+def ensure_change_tables(spark: SparkSession, layer: Layer, table: str, source: str,
+                         to_rows: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> None:
+    """Declare a change-merge satellite and its late-row table, both with the batch id column."""
+    for name in (table, table + "Late"):
+        if layer_table(spark, layer, name) is None:
+            empty = to_rows(spark.createDataFrame([], SOURCES[source])).select(*columns)
+            store_table(empty.withColumn(BATCH_ID, F.lit(None).cast("long")), layer, name)
+
+
 def read_back(spark: SparkSession, layer: Layer, table: str) -> DataFrame:
     """Read a table a stream has written to.
 
