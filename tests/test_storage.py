@@ -77,3 +77,33 @@ def test_partition_overwrite_replaces_only_present_keys(spark, scratch):
     store_table(spark.createDataFrame([(3, "d2"), (4, "d3")], "id int, day string"), layer, "P",
                 mode="overwrite_partitions", partition_by=["day"])
     assert sorted((r["id"], r["day"]) for r in spark.table(layer.name("P")).collect()) == [(1, "d1"), (3, "d2"), (4, "d3")]
+
+
+def test_declared_schema_rejects_a_mismatching_file(spark, scratch):
+    from vaultkit.sources.files import read_declared
+
+    # A made-up flight extract whose FlightNumber arrives as text.
+    spark.createDataFrame([(1, "AA", "100")], "FlightId bigint, AirlineCode string, FlightNumber string").write.parquet(
+        f"{scratch}/flight.parquet")
+    with pytest.raises(ValueError, match="FlightNumber"):
+        read_declared(spark, scratch, "flight")
+
+
+def test_insert_only_append_twice_adds_nothing(spark, scratch):
+    from vaultkit.plans.incremental import append_new_keys
+
+    layer = Layer(scratch, "bds_insert_only_test")
+    batch = spark.createDataFrame([("k1", 1), ("k2", 2)], "hk string, v int")
+    assert append_new_keys(batch, layer, "H", "hk").count() == 2
+    more = spark.createDataFrame([("k2", 9), ("k3", 3)], "hk string, v int")
+    assert sorted(r["hk"] for r in append_new_keys(more, layer, "H", "hk").collect()) == ["k3"]
+    assert append_new_keys(more, layer, "H", "hk").count() == 0
+    assert sorted((r["hk"], r["v"]) for r in spark.table(layer.name("H")).collect()) == [("k1", 1), ("k2", 2), ("k3", 3)]
+
+
+def test_promotion_appends_under_the_given_root(spark, data_dir, scratch):
+    from vaultkit.plans.enterprise import promote_link
+
+    counts = promote_link(spark, f"{data_dir}/sf0.001", enterprise_root=f"{scratch}/bde")
+    assert [r["table_name"] for r in counts.collect()] == ["BDE_linkFlightAirport"]
+    assert table_location(spark, "bde.BDE_linkFlightAirport").replace("file:", "").startswith(f"{scratch}/bde/")

@@ -95,10 +95,10 @@ def _staged_vault(spark, source_dir, load_ts, root):
 
 
 def promote_enterprise_append(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS,
-                              times: int = 2, root: str | None = None) -> DataFrame:
+                              times: int = 2, root: str | None = None, enterprise_root: str | None = None) -> DataFrame:
     """Promote the five staged vault tables ``times`` times by plain append; count each enterprise table."""
     _, staged = _staged_vault(spark, source_dir, load_ts, root)
-    layer = fs.enterprise_layer(spark, "promote-append")
+    layer = fs.enterprise_layer(spark, "promote-append", enterprise_root)
     promoted = {}
     for _ in range(times):
         for table, df in staged.items():
@@ -107,10 +107,10 @@ def promote_enterprise_append(spark: SparkSession, source_dir: str, load_ts: str
 
 
 def promote_enterprise_insert_only(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS,
-                                   times: int = 2, root: str | None = None) -> DataFrame:
+                                   times: int = 2, root: str | None = None, enterprise_root: str | None = None) -> DataFrame:
     """Promote the staged vault tables ``times`` times without duplicates; count each enterprise table."""
     model, staged = _staged_vault(spark, source_dir, load_ts, root)
-    layer = fs.enterprise_layer(spark, "promote-insert-only")
+    layer = fs.enterprise_layer(spark, "promote-insert-only", enterprise_root)
     kinds = {}
     for e in model.entities:
         kinds[e.hub_table] = ("hub", e.hash_key, ())
@@ -126,26 +126,26 @@ def promote_enterprise_insert_only(spark: SparkSession, source_dir: str, load_ts
 
 def promote_enterprise_transformed(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS,
                                    transformations=(("PayloadBytes", "transformBytesToKBytes"),),
-                                   root: str | None = None) -> DataFrame:
+                                   enterprise_root: str | None = None) -> DataFrame:
     """Promote the flight satellite (with PayloadBytes) applying allow-listed transformations."""
     staged = stage_entity(fs.read(spark, source_dir, "flight"), fs.FLIGHT, load_ts)
     sat = satellite(staged, fs.FLIGHT.hash_key, [*fs.FLIGHT.attributes, "PayloadBytes"])
-    layer = fs.enterprise_layer(spark, "promote-transformed", root)
+    layer = fs.enterprise_layer(spark, "promote-transformed", enterprise_root)
     return promote(sat, STAGING_PREFIX + fs.FLIGHT.satellite_table, layer, transformations)
 
 
 def promote_hub_satellite(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS,
-                          root: str | None = None) -> DataFrame:
+                          root: str | None = None, enterprise_root: str | None = None) -> DataFrame:
     """Promote the staged hubs and satellites of the flight vault once; count each enterprise table."""
     model, staged = _staged_vault(spark, source_dir, load_ts, root)
-    layer = fs.enterprise_layer(spark, "promote-hub-satellite")
+    layer = fs.enterprise_layer(spark, "promote-hub-satellite", enterprise_root)
     names = [t for e in model.entities for t in (e.hub_table, e.satellite_table)]
     return table_counts({enterprise_name(t): promote(staged[t], t, layer) for t in names})
 
 
 def promote_link(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS,
-                 root: str | None = None) -> DataFrame:
+                 root: str | None = None, enterprise_root: str | None = None) -> DataFrame:
     """Promote the staged departure link of the flight vault once; count the enterprise table."""
     model, staged = _staged_vault(spark, source_dir, load_ts, root)
-    layer = fs.enterprise_layer(spark, "promote-link")
+    layer = fs.enterprise_layer(spark, "promote-link", enterprise_root)
     return table_counts({enterprise_name(lk.table): promote(staged[lk.table], lk.table, layer) for lk in model.links})
