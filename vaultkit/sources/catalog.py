@@ -168,8 +168,11 @@ def store_table(df: DataFrame, layer: Layer, table: str, mode: str = "overwrite"
     elif mode == "append":
         target = current or new_version_folder(folder)
         write_parquet(df, target, "append", partition_by, compression)
+    elif current is None:
+        target = new_version_folder(folder)
+        write_parquet(df, target, "append", partition_by, compression)
     else:
-        target = current or new_version_folder(folder)
+        target = current
         write_parquet(df, target, "overwrite", partition_by, compression)
 
     redeclare = current is None or not _same_folder(current, target) or old_schema != schema
