@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultkit.functions.audit import LOAD_TIME, RECORD_SOURCE
-from vaultkit.functions.hashing import hash_key
+from vaultkit.functions.hashing import attribute_hash, hash_key
+from vaultkit.operators.history import MARKER
 from vaultkit.plans import flightsearch as fs
 from vaultkit.session import new_run_dir
+from vaultkit.streaming.state import POSITION, position_text, stateful_changes
 from vaultkit.streaming.loads import (
-    change_merge,
     checkpoint_folder,
     ensure_change_tables,
+    flagged_writer,
     ensure_table,
     insert_only_merge,
     read_back,
@@ -51,20 +53,27 @@ def flight_satellite_stream_changes(spark: SparkSession, source_dir: str, root:
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Store a flight status satellite row only when a flight's descriptive attributes change.
 
-    The feed is expected in order, as a bus partition delivers it; a message
-    older than its flight's latest stored row goes to SatelliteFlightStatusLate.
+    Each flight's last position and last stored version live in the stream's
+    state store, so a micro-batch reads no stored history. The feed is
+    expected in order, as a bus partition delivers it; a message older than
+    its flight's last seen message goes to SatelliteFlightStatusLate. Rows
+    carry their micro-batch id, so a replayed batch writes nothing twice.
     """
     base = root or new_run_dir(spark, "status-stream")
     layer = fs.staging_layer(spark, "status-stream", base)
     table = "SatelliteFlightStatus"
+    stored_columns = [FLIGHT_KEY, *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES]
 
     def to_rows(batch):
         return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES)
 
-    stored_columns = [FLIGHT_KEY, *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES]
     ensure_change_tables(spark, layer, table, "flight", to_rows, stored_columns)
-    merge = change_merge(layer, table, FLIGHT_KEY, to_rows, list(fs.FLIGHT_ORDER), STATUS_ATTRIBUTES, stored_columns)
-    run_to_end(read_stream(spark, source_dir, "flight", max_files_per_trigger), merge, checkpoint_folder(base, table))
+    rows = to_rows(read_stream(spark, source_dir, "flight", max_files_per_trigger)).withColumns({
+        MARKER: attribute_hash(STATUS_ATTRIBUTES),
+        POSITION: position_text(list(fs.FLIGHT_ORDER)),
+    })
+    flagged = stateful_changes(rows, FLIGHT_KEY, MARKER)
+    run_to_end(flagged, flagged_writer(layer, table, stored_columns), checkpoint_folder(base, table))
     return read_back(spark, layer, table).select(FLIGHT_KEY, "KafkaPartition", "KafkaOffset", *STATUS_ATTRIBUTES)
 
 

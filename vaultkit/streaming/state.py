@@ -1,0 +1,70 @@
+"""Change detection with Spark's state store.
+
+Each key keeps two values in the streaming state: the position of the last
+message seen and the change marker of the last stored version. A micro-batch
+therefore touches only the state of the keys it holds, however long the
+history grows. Within a micro-batch a key's messages are ordered by their
+position text; a message is a change when its marker differs from the
+previous one, and a message at or before the stored position arrived out of
+order and is flagged late instead of being compared.
+
+The per-key function works on the micro-batch's rows of one key, so the
+size of a group is bounded by the trigger (``maxFilesPerTrigger``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+POSITION = "_position"
+LATE = "_late"
+
+
+def position_text(columns: Sequence[str]) -> Column:
+    """A text that sorts like the tuple of a timestamp and integer columns.
+
+    The timestamp is printed with all six fraction digits and the integers
+    are zero-padded, so text order equals tuple order.
+    """
+    first, *rest = columns
+    parts = [F.date_format(F.col(first), "yyyy-MM-dd HH:mm:ss.SSSSSS")]
+    parts += [F.lpad(F.col(c).cast("string"), 20, "0") for c in rest]
+    return F.concat_ws("|", *parts)
+
+
+def _detect(marker: str):
+    def detect(key, batches, state):
+        frame = pd.concat(list(batches), ignore_index=True).sort_values(POSITION, kind="stable")
+        last_pos, last_marker = state.get if state.exists else (None, None)
+        late = frame[POSITION] <= last_pos if last_pos is not None else pd.Series(False, index=frame.index)
+        fresh = frame[~late]
+        previous = fresh[marker].shift(1)
+        if len(fresh):
+            previous.iloc[0] = last_marker
+        changed = previous.isna() | (previous != fresh[marker])
+        out_changes = fresh[changed].assign(**{LATE: False})
+        out_late = frame[late].assign(**{LATE: True})
+        if len(fresh):
+            last = fresh.iloc[-1]
+            state.update((last[POSITION], last[marker]))
+        yield pd.concat([out_changes, out_late], ignore_index=True)
+
+    return detect
+
+
+def stateful_changes(stream: DataFrame, key: str, marker: str) -> DataFrame:
+    """Flag each streamed row as a change (kept, ``_late`` false) or late (``_late`` true).
+
+    ``stream`` must hold ``key``, ``marker`` (never NULL) and ``_position``
+    (see ``position_text``); unchanged in-order rows are dropped.
+    """
+    out_schema = StructType(list(stream.schema.fields) + [StructField(LATE, BooleanType(), False)])
+    state_schema = StructType([StructField("position", StringType()), StructField("marker", StringType())])
+    return stream.groupBy(key).applyInPandasWithState(
+        _detect(marker), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
