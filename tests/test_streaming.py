@@ -31,10 +31,14 @@ def deliver(part, folder, index):
     os.utime(target, (stamp, stamp))
 
 
-@pytest.mark.parametrize("job", ["flight_feed_stream_load", "flight_satellite_stream_changes"])
-def test_flight_streams_resume_without_loss_or_duplicates(spark, data_dir, scratch, job):
+@pytest.mark.parametrize("job,state", [("flight_feed_stream_load", None), ("flight_satellite_stream_changes", "table"),
+                                       ("flight_satellite_stream_changes", "store")])
+def test_flight_streams_resume_without_loss_or_duplicates(spark, data_dir, scratch, job, state):
     parts = split_source(data_dir, scratch, "flight", 4)
     run = getattr(stream_jobs, job)
+    if state:
+        def run(spark, source, _job=run, **kw):
+            return _job(spark, source, state=state, **kw)
     root, visible = f"{scratch}/run", f"{scratch}/visible"
     os.makedirs(visible, exist_ok=True)
     for i, part in enumerate(parts[:2]):
@@ -57,7 +61,8 @@ def test_flight_streams_resume_without_loss_or_duplicates(spark, data_dir, scrat
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_out_of_order_messages_are_kept_aside_not_lost(spark, data_dir, scratch):
+@pytest.mark.parametrize("state", ["table", "store"])
+def test_out_of_order_messages_are_kept_aside_not_lost(spark, data_dir, scratch, state):
     table = pq.read_table(source_path(f"{data_dir}/sf0.001", "flight"))
     partition = table.column("KafkaPartition").to_pylist()
     visible, root = f"{scratch}/visible", f"{scratch}/run"
@@ -68,13 +73,13 @@ def test_out_of_order_messages_are_kept_aside_not_lost(spark, data_dir, scratch)
     for i, part in enumerate((upper, lower)):
         pq.write_table(part, f"{scratch}/part{i}")
         deliver(f"{scratch}/part{i}", visible, i)
-    sat = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1)
+    sat = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1, state=state)
     stored = sat.count()
     spark.catalog.refreshTable("bds.SatelliteFlightStatusLate")  # written from the stream's own session
     late = spark.table("bds.SatelliteFlightStatusLate")
     assert late.count() > 0
     assert late.join(sat, "HubFlightHashKey", "left_anti").count() == 0
     assert stored + late.count() <= table.num_rows
-    again = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1)
+    again = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1, state=state)
     spark.catalog.refreshTable("bds.SatelliteFlightStatusLate")
     assert again.count() == stored and spark.table("bds.SatelliteFlightStatusLate").count() == late.count()

@@ -17,14 +17,15 @@ from vaultkit.plans import flightsearch as fs
 from vaultkit.session import new_run_dir
 from vaultkit.streaming.state import POSITION, position_text, stateful_changes
 from vaultkit.streaming.loads import (
+    change_merge,
     checkpoint_folder,
     ensure_change_tables,
     flagged_writer,
     ensure_table,
-    insert_only_merge,
     read_back,
     read_stream,
     run_to_end,
+    stamped_writer,
 )
 
 FLIGHT_KEY = fs.FLIGHT.hash_key
@@ -33,31 +34,43 @@ STATUS_ATTRIBUTES = ["AirlineName", "DepartureAirportCode", "ArrivalAirportCode"
 
 def flight_feed_stream_load(spark: SparkSession, source_dir: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep an insert-only flight hub from the flight feed read as a stream."""
+    """Keep an insert-only flight hub from the flight feed read as a stream.
+
+    Streaming deduplication keeps the stored flight keys in the state store;
+    each new key is stored once, with the time of the micro-batch that first
+    holds it. All messages of a key carry the same business key, so which of
+    them is kept does not change the row (colliding keys excepted, see hash_key).
+    """
     base = root or new_run_dir(spark, "flight-stream")
     layer = fs.staging_layer(spark, "flight-stream", base)
+    columns = [FLIGHT_KEY, LOAD_TIME, RECORD_SOURCE, *fs.FLIGHT_KEYS]
 
     def to_rows(batch):
         return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), F.lit(fs.FLIGHT_SOURCE).alias(RECORD_SOURCE),
                             *fs.FLIGHT_KEYS, *fs.FLIGHT_ORDER)
 
-    columns = [FLIGHT_KEY, LOAD_TIME, RECORD_SOURCE, *fs.FLIGHT_KEYS]
     ensure_table(spark, layer, fs.FLIGHT.hub_table, "flight", to_rows, columns)
-    merge = insert_only_merge(layer, fs.FLIGHT.hub_table, FLIGHT_KEY, to_rows, list(fs.FLIGHT_ORDER), columns)
-    run_to_end(read_stream(spark, source_dir, "flight", max_files_per_trigger), merge,
-               checkpoint_folder(base, fs.FLIGHT.hub_table))
-    return read_back(spark, layer, fs.FLIGHT.hub_table)
+    first = to_rows(read_stream(spark, source_dir, "flight", max_files_per_trigger)).dropDuplicates([FLIGHT_KEY])
+    run_to_end(first, stamped_writer(layer, fs.FLIGHT.hub_table, columns), checkpoint_folder(base, fs.FLIGHT.hub_table))
+    return read_back(spark, layer, fs.FLIGHT.hub_table).select(*columns)
 
 
 def flight_satellite_stream_changes(spark: SparkSession, source_dir: str, root: str | None = None,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    max_files_per_trigger: int | None = None, state: str = "table") -> DataFrame:
     """Store a flight status satellite row only when a flight's descriptive attributes change.
 
-    Each flight's last position and last stored version live in the stream's
-    state store, so a micro-batch reads no stored history. The feed is
-    expected in order, as a bus partition delivers it; a message older than
-    its flight's last seen message goes to SatelliteFlightStatusLate. Rows
-    carry their micro-batch id, so a replayed batch writes nothing twice.
+    The feed is expected in order, as a bus partition delivers it; a message
+    older than its flight's latest known message goes to
+    SatelliteFlightStatusLate instead of being lost. Rows carry their
+    micro-batch id, so a replayed batch writes nothing twice.
+
+    ``state="table"`` (the default) seeds each micro-batch from the stored
+    satellite rows of its keys and finds changes with set operations; it is
+    fast per row but reads the stored history of the batch's keys.
+    ``state="store"`` keeps each flight's last position and version in the
+    stream's state store, so a micro-batch reads no history, at the cost of
+    one Python call per flight and micro-batch; prefer it for long-running
+    streams with small micro-batches.
     """
     base = root or new_run_dir(spark, "status-stream")
     layer = fs.staging_layer(spark, "status-stream", base)
@@ -68,21 +81,33 @@ def flight_satellite_stream_changes(spark: SparkSession, source_dir: str, root:
         return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES)
 
     ensure_change_tables(spark, layer, table, "flight", to_rows, stored_columns)
-    rows = to_rows(read_stream(spark, source_dir, "flight", max_files_per_trigger)).withColumns({
-        MARKER: attribute_hash(STATUS_ATTRIBUTES),
-        POSITION: position_text(list(fs.FLIGHT_ORDER)),
-    })
-    flagged = stateful_changes(rows, FLIGHT_KEY, MARKER)
-    run_to_end(flagged, flagged_writer(layer, table, stored_columns), checkpoint_folder(base, table))
+    stream = read_stream(spark, source_dir, "flight", max_files_per_trigger)
+    if state == "table":
+        merge = change_merge(layer, table, FLIGHT_KEY, to_rows, list(fs.FLIGHT_ORDER), STATUS_ATTRIBUTES, stored_columns)
+        run_to_end(stream, merge, checkpoint_folder(base, table))
+    elif state == "store":
+        rows = to_rows(stream).withColumns({
+            MARKER: attribute_hash(STATUS_ATTRIBUTES),
+            POSITION: position_text(list(fs.FLIGHT_ORDER)),
+        })
+        flagged = stateful_changes(rows, FLIGHT_KEY, MARKER)
+        run_to_end(flagged, flagged_writer(layer, table, stored_columns), checkpoint_folder(base, table))
+    else:
+        raise ValueError("state is 'table' or 'store'")
     return read_back(spark, layer, table).select(FLIGHT_KEY, "KafkaPartition", "KafkaOffset", *STATUS_ATTRIBUTES)
 
 
 def booking_stream_link_load(spark: SparkSession, source_dir: str, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load the booking-to-flight link insert-only from bookings read as a stream."""
+    """Load the booking-to-flight link insert-only from bookings read as a stream.
+
+    Each link key is stored once, with the time of the micro-batch that first
+    holds it; the state store remembers the keys already stored.
+    """
     base = root or new_run_dir(spark, "booking-stream")
     layer = fs.staging_layer(spark, "booking-stream", base)
     table = "linkBookingFlight"
+    columns = ["LinkBookingFlightHashKey", LOAD_TIME, RECORD_SOURCE, "HubBookingHashKey", FLIGHT_KEY]
 
     def to_rows(batch):
         keyed = batch.select(hash_key("BookingRef").alias("HubBookingHashKey"),
@@ -90,8 +115,8 @@ def booking_stream_link_load(spark: SparkSession, source_dir: str, root: str | N
         return keyed.withColumn("LinkBookingFlightHashKey", hash_key("HubBookingHashKey", FLIGHT_KEY)).withColumn(
             RECORD_SOURCE, F.lit(fs.BOOKING_SOURCE))
 
-    columns = ["LinkBookingFlightHashKey", LOAD_TIME, RECORD_SOURCE, "HubBookingHashKey", FLIGHT_KEY]
     ensure_table(spark, layer, table, "booking", to_rows, columns)
-    merge = insert_only_merge(layer, table, "LinkBookingFlightHashKey", to_rows, ["BookedAt", "BookingId"], columns)
-    run_to_end(read_stream(spark, source_dir, "booking", max_files_per_trigger), merge, checkpoint_folder(base, table))
-    return read_back(spark, layer, table)
+    first = to_rows(read_stream(spark, source_dir, "booking", max_files_per_trigger)).dropDuplicates(
+        ["LinkBookingFlightHashKey"])
+    run_to_end(first, stamped_writer(layer, table, columns), checkpoint_folder(base, table))
+    return read_back(spark, layer, table).select(*columns)

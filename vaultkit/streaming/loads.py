@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultkit.functions.audit import LOAD_TIME, now_utc_text
-from vaultkit.operators.history import first_by
-from vaultkit.plans.incremental import append_new_keys
+from vaultkit.functions.hashing import attribute_hash
+from vaultkit.operators.history import MARKER, last_by
+from vaultkit.operators.sequence import keep_changes, time_bucket
 from vaultkit.session import join_path
 from vaultkit.sources.catalog import Layer, layer_table, store_table
 from vaultkit.sources.files import spread
@@ -41,22 +42,76 @@ def run_to_end(stream: DataFrame, merge: Callable[[DataFrame, int], None], check
     return writer.start()
 
 
-def insert_only_merge(layer: Layer, table: str, key: str, to_rows: Callable[[DataFrame], DataFrame],
-                      order: Sequence[str], columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A micro-batch merge that appends each key once, stamped with the micro-batch's time.
+BATCH_ID = "StreamBatchId"
+
 
-    Within a batch the key's earliest row by ``order`` wins; keys already
-    stored are skipped, so a replayed batch appends nothing.
+def change_merge(layer: Layer, table: str, key: str, to_rows: Callable[[DataFrame], DataFrame],
+                 order: Sequence[str], attributes: Sequence[str], columns: Sequence[str],
+                 bucket_unit: str = "hour") -> Callable[[DataFrame, int], None]:
+    """A micro-batch merge that stores a row only when the key's attributes change.
+
+    ``order`` (its first column a timestamp) orders a key's rows. Each batch
+    is seeded with the key's latest stored row and compared along the order,
+    the first row with the stored one. Stored rows carry the micro-batch id:
+    a replayed batch finds its id and writes nothing again. Messages older
+    than their key's latest stored row arrived out of order; they are written
+    to ``<table>Late`` with the batch id instead of being lost, and the
+    satellite stays append-only. The state is always read as it was before
+    the batch, so both writes can be repeated safely.
     """
+    order = list(order)
+    late_table = table + "Late"
+
+    def has_batch(frame: DataFrame | None, batch_id: int) -> bool:
+        return frame is not None and frame.where(F.col(BATCH_ID) == batch_id).limit(1).count() > 0
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stamped = to_rows(spread(batch)).withColumn(LOAD_TIME, F.lit(now_utc_text()).cast("timestamp_ntz"))
-        unique = first_by(stamped, [key], list(order), list(columns))
-        append_new_keys(unique, layer, table, key)
+        spark = batch.sparkSession
+        existing = layer_table(spark, layer, table)
+        late_stored = layer_table(spark, layer, late_table)
+        write_changes = not has_batch(existing, batch_id)
+        write_late = not has_batch(late_stored, batch_id)
+        if not (write_changes or write_late):
+            return
+        rows = to_rows(spread(batch)).withColumn(MARKER, attribute_hash(list(attributes)))
+        position = F.struct(*[F.col(c) for c in order])
+        late = rows.limit(0)
+        if existing is not None:
+            before = existing.where(F.col(BATCH_ID) != batch_id).join(rows.select(key).distinct(), key, "left_semi")
+            latest = last_by(before.withColumn(MARKER, attribute_hash(list(attributes))), [key], order, [*order, MARKER])
+            last_pos = latest.select(key, F.struct(*[F.col(c) for c in order]).alias("_last"))
+            flagged = rows.join(last_pos, key, "left")
+            late = flagged.where(position <= F.col("_last")).drop("_last")
+            rows = flagged.where(F.col("_last").isNull() | (position > F.col("_last"))).drop("_last")
+            seq = rows.withColumn("_seed", F.lit(False)).unionByName(latest.withColumn("_seed", F.lit(True)),
+                                                                   allowMissingColumns=True)
+        else:
+            seq = rows.withColumn("_seed", F.lit(False))
+        if write_changes:
+            changes = keep_changes(seq, [key], order, MARKER, time_bucket(order[0], bucket_unit))
+            store_table(changes.where(~F.col("_seed")).select(*columns).withColumn(BATCH_ID, F.lit(batch_id).cast("long")),
+                        layer, table, mode="append")
+        if write_late:
+            store_table(late.select(*columns).withColumn(BATCH_ID, F.lit(batch_id).cast("long")), layer, late_table, mode="append")
 
     return merge
 
 
-BATCH_ID = "StreamBatchId"
+def stamped_writer(layer: Layer, table: str, columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """Append a micro-batch stamped with its load time (the micro-batch's time) and id.
+
+    A micro-batch whose id the table already holds is skipped, so a replay
+    adds nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = layer_table(batch.sparkSession, layer, table)
+        if stored is not None and stored.where(F.col(BATCH_ID) == batch_id).limit(1).count() > 0:
+            return
+        stamped = batch.withColumns({LOAD_TIME: F.lit(now_utc_text()).cast("timestamp_ntz"),
+                                     BATCH_ID: F.lit(batch_id).cast("long")})
+        store_table(stamped.select(*columns, BATCH_ID), layer, table, mode="append")
+
+    return write
 
 
 def flagged_writer(layer: Layer, table: str, columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
@@ -86,7 +141,7 @@ def ensure_table(spark: SparkSession, layer: Layer, table: str, source: str,
         empty = to_rows(spark.createDataFrame([], SOURCES[source]))
         if LOAD_TIME not in empty.columns:
             empty = empty.withColumn(LOAD_TIME, F.lit(None).cast("timestamp_ntz"))
-        store_table(empty.select(*columns), layer, table)
+        store_table(empty.select(*columns).withColumn(BATCH_ID, F.lit(None).cast("long")), layer, table)
 
 
 def ensure_change_tables(spark: SparkSession, layer: Layer, table: str, source: str,
