@@ -56,6 +56,20 @@ def test_bucketed_neighbors_equal_a_plain_window(spark, unit, direction):
     assert sorted(map(tuple, got.select("seq", "out").collect())) == sorted(map(tuple, ref.select("seq", "out").collect()))
 
 
+def test_neighbors_ignore_the_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = ["2024-03-10 01:59:00", "2024-03-10 02:30:00", "2024-03-10 02:59:00", "2024-03-10 03:10:00",
+                 "2024-11-03 01:30:00", "2024-11-03 01:45:00", "2024-11-03 02:05:00"]
+        df = spark.createDataFrame([("k", t, i) for i, t in enumerate(times)], "k string, t string, seq int").select(
+            "k", F.col("t").cast("timestamp_ntz").alias("t"), "seq")
+        got = with_neighbor(df, ["k"], ["t", "seq"], "seq", "prev", "previous", time_bucket("t", "hour"))
+        assert sorted((r["seq"], r["prev"]) for r in got.collect()) == [(i, i - 1 if i else None) for i in range(7)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_replayed_batch_adds_nothing_and_late_rows_come_back(spark):
     stored = spark.createDataFrame([("k", D(5), "A")], "hk string, t timestamp_ntz, value string")
     batch = spark.createDataFrame([("k", D(3), "Z"), ("k", D(6), "A"), ("k", D(7), "B"), ("j", D(1), "Q")],

@@ -20,9 +20,26 @@ from pyspark.sql import functions as F
 BUCKET = "_seq_bucket"
 
 
+# Fixed-width text of a timestamp cut to a unit; text order is time order.
+BUCKET_FORMATS = {
+    "year": "yyyy",
+    "month": "yyyy-MM",
+    "day": "yyyy-MM-dd",
+    "hour": "yyyy-MM-dd HH",
+    "minute": "yyyy-MM-dd HH:mm",
+}
+
+
 def time_bucket(column: str, unit: str = "day") -> Column:
-    """A bucket column that never decreases with ``column``: its truncation to ``unit``."""
-    return F.date_trunc(unit, F.col(column))
+    """A bucket that never decreases with ``column``: the timestamp cut to ``unit``, as text.
+
+    Formatting a TIMESTAMP_NTZ involves no time zone, so buckets keep their
+    order whatever the session's zone (a zoned truncation can reorder
+    wall-clock times around a daylight-saving change).
+    """
+    if unit not in BUCKET_FORMATS:
+        raise ValueError(f"bucket unit is one of {sorted(BUCKET_FORMATS)}")
+    return F.date_format(F.col(column), BUCKET_FORMATS[unit])
 
 
 def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str, out: str,
