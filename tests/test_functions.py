@@ -40,6 +40,13 @@ def test_hash_key_collisions_are_kept(spark):
     assert one(spark, df, hash_key("ab", "c")) == one(spark, df, hash_key("x", "bc")) == "92898c938a529ca24beb9ce670122326"
 
 
+def test_strict_keys_tell_collisions_apart(spark):
+    df = spark.createDataFrame([("a", None, "a||b", "c", "b||c")], "x string, n string, ab string, c string, bc string")
+    assert one(spark, df, hash_key("x", "n", strict=True)) != one(spark, df, hash_key("n", "x", strict=True))
+    assert one(spark, df, hash_key("ab", "c", strict=True)) != one(spark, df, hash_key("x", "bc", strict=True))
+    assert one(spark, df, hash_key("x", strict=True)) == hashlib.md5(b"1:a").hexdigest()
+
+
 def test_empty_key_list_is_an_error():
     with pytest.raises(ValueError):
         hash_key()

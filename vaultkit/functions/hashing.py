@@ -26,10 +26,17 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hash_key(*cols: str | Column) -> Column:
-    """MD5 of the values as text joined by ``||``, NULLs skipped."""
+def hash_key(*cols: str | Column, strict: bool = False) -> Column:
+    """MD5 of the values as text joined by ``||``, NULLs skipped.
+
+    ``strict=True`` hashes the injective ``attribute_text`` instead, so
+    ``('a', NULL)``, ``(NULL, 'a')`` and values containing ``||`` get keys of
+    their own; such keys do not match those of the default encoding.
+    """
     if not cols:
         raise ValueError("a hash key needs at least one column")
+    if strict:
+        return F.md5(attribute_text(list(cols)))
     return F.md5(F.concat_ws(SEPARATOR, *[_as_col(c).cast("string") for c in cols]))
 
 
