@@ -54,7 +54,7 @@ def register_external(spark: SparkSession, source_dir: str, database: str | None
     write_parquet(fs.read(spark, source_dir, "airline"), folder)
     register_folder(spark, database, table, folder)
     other = join_path(base, "airline-copy")
-    write_parquet(fs.read(spark, source_dir, "airline").limit(0), other)
+    write_parquet(fs.read(spark, source_dir, "airline"), other)
     return register_folder(spark, database, table, other)
 
 
