@@ -83,3 +83,25 @@ def test_out_of_order_messages_are_kept_aside_not_lost(spark, data_dir, scratch,
     again = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1, state=state)
     spark.catalog.refreshTable("bds.SatelliteFlightStatusLate")
     assert again.count() == stored and spark.table("bds.SatelliteFlightStatusLate").count() == late.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_hub_and_link_equal_their_batch_versions(spark, data_dir, scratch, folder):
+    from pyspark.sql import functions as F
+
+    from vaultkit.functions.hashing import hash_key
+
+    source = f"{data_dir}/{folder}"
+    hub = stream_jobs.flight_feed_stream_load(spark, source, root=f"{scratch}/hub")
+    expected_hub = history_jobs.hub_unique(spark, source).drop("LoadDateTime")
+    assert sorted(map(tuple, hub.drop("LoadDateTime").collect())) == sorted(map(tuple, expected_hub.collect()))
+    assert hub.where("LoadDateTime IS NULL").count() == 0
+
+    link = stream_jobs.booking_stream_link_load(spark, source, root=f"{scratch}/link")
+    booking = spark.read.parquet(f"{source}/booking.parquet")
+    keys = booking.select(hash_key("BookingRef").alias("b"),
+                          hash_key("AirlineCode", "FlightNumber", "ScheduledDepartureTime").alias("f"))
+    expected_link = keys.select(hash_key("b", "f").alias("k"), "b", "f").distinct()
+    got = link.select("LinkBookingFlightHashKey", "HubBookingHashKey", "HubFlightHashKey")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected_link.collect()))
+    assert link.where(F.col("ResourceSource") != "FlightSearchDb.dbo.Booking").count() == 0
