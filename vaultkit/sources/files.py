@@ -14,14 +14,20 @@ def source_path(source_dir: str, name: str) -> str:
     return join_path(source_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files yield fewer splits than the session's parallelism.
+MAX_SPREAD = 64
 
-    A few large files with one row group each would otherwise be hashed and
-    written by one task. A scan of many files already has enough splits and
-    is returned unchanged.
+
+def spread(df: DataFrame, max_partitions: int = MAX_SPREAD) -> DataFrame:
+    """Spread a scan over more tasks when its files yield fewer splits than the session's parallelism.
+
+    A Parquet row group is never split, so a large extract written as one
+    row group would otherwise be hashed and written by one task. The target
+    is the session's parallelism, at most ``max_partitions``, so a small
+    reference table on a large cluster is not cut into thousands of empty
+    tasks. A scan of many files already has enough splits and is returned
+    unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max_partitions)
     try:
         splits = df.rdd.getNumPartitions()
     except Exception:
