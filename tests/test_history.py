@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vaultkit.operators.history import (
     daily_points_in_time,
     first_by,
+    hourly_points_in_time,
     load_satellite_batch,
     satellite_history,
     with_validity,
@@ -128,6 +129,32 @@ def test_daily_points_in_time_equal_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_hourly_points_in_time_equal_brute_force(spark):
+    # Ties at one load time (broken by partition and offset), a row superseded
+    # within its own hour, an hour with no change, a key reported once, and a
+    # busy key with many rows in one hour.
+    def T(day, hour, minute=0):
+        return dt.datetime(2024, 6, day, hour, minute)
+
+    rows = [("k", T(1, 10, 5), 0, 1), ("k", T(1, 10, 5), 0, 2), ("k", T(1, 10, 50), 1, 1),
+            ("k", T(1, 13, 0), 2, 7), ("k", T(2, 0, 0), 0, 9),
+            ("one", T(3, 23, 59), 3, 3)]
+    rows += [("hot", T(5, 8, m), m % 4, m) for m in range(60)] + [("hot", T(5, 11, 30), 0, 100)]
+    h = spark.createDataFrame(rows, "hk string, t timestamp_ntz, p int, o long")
+    last = {"k": T(2, 2, 15), "one": T(3, 23, 59), "hot": T(5, 12, 0)}
+    seen = spark.createDataFrame(list(last.items()), "hk string, t timestamp_ntz")
+    got = sorted((r["hk"], r["SnapshotHour"], r["SatLoadDateTime"], r["p"], r["o"]) for r in
+                 hourly_points_in_time(h, seen, "hk", ["t", "p", "o"]).collect())
+    expected = []
+    for key, end in last.items():
+        mine = sorted((t, p, o) for k, t, p, o in rows if k == key)
+        hour = mine[0][0].replace(minute=0)
+        while hour <= end:
+            expected.append((key, hour, *max(r for r in mine if r[0] < hour + dt.timedelta(hours=1))))
+            hour += dt.timedelta(hours=1)
+    assert got == sorted(expected)
+
+
 def test_first_by_handles_a_hot_key(spark):
     rows = [("hot", i, f"v{i}") for i in range(2000)] + [("cold", 5, "c5"), ("cold", 3, "c3")]
     rng = random.Random(1)

@@ -148,3 +148,42 @@ def daily_points_in_time(history: DataFrame, key: str, load_time: str, last_day:
         F.explode(F.sequence(F.col("_from"), F.col("_to"), F.expr("INTERVAL 1 DAY"))).alias(day),
         F.col(load_time).alias(sat_time),
     )
+
+
+def hour_start(column: str | Column) -> Column:
+    """A TIMESTAMP_NTZ cut to its hour, built from its fields so no time zone is involved."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def hourly_points_in_time(history: DataFrame, last_seen: DataFrame, key: str, order: Sequence[str],
+                          carry: Sequence[str] = (), hour: str = "SnapshotHour",
+                          sat_time: str = "SatLoadDateTime") -> DataFrame:
+    """One row per key and hour from the key's first history hour through its last-seen hour.
+
+    ``history`` holds a key's satellite rows; ``order`` is their total order
+    and starts with the load time. ``last_seen`` has one row per key: the key
+    and the time it was last reported (a column named like the load time).
+    Each hour carries the load time, the other ``order`` columns and the
+    ``carry`` columns of the row in force at the hour's end: the key's last row loaded before the next hour.
+    Rows superseded within their own hour cover no hour. Each row expands to
+    the hours it covers, so no hour needs a search, and neighbours are found
+    per (key, hour) bucket so a busy key is spread over many tasks.
+    """
+    load_time = order[0]
+    nxt = with_neighbor(history.select(key, *order, *carry), [key], order, load_time, "_next", "next",
+                        time_bucket(load_time, "hour"))
+    covered = nxt.join(last_seen.select(key, F.col(load_time).alias("_last")), key, "left").withColumns(
+        {
+            "_from": hour_start(load_time),
+            "_to": F.when(F.col("_next").isNull(), hour_start("_last"))
+                    .otherwise(hour_start("_next") - F.expr("INTERVAL 1 HOUR")),
+        }
+    ).where(F.col("_from") <= F.col("_to"))
+    return covered.select(
+        key,
+        F.explode(F.sequence(F.col("_from"), F.col("_to"), F.expr("INTERVAL 1 HOUR"))).alias(hour),
+        F.col(load_time).alias(sat_time),
+        *order[1:],
+        *carry,
+    )

@@ -27,6 +27,8 @@ ENTERPRISE_DATABASE = "bde"
 AIRPORT_ATTRIBUTES = ("AiportName", "IANATimeZone", "LocationId", "City", "State", "PostalCode", "CountryCode")
 FLIGHT_KEYS = ("AirlineCode", "FlightNumber", "ScheduledDepartureTime")
 FLIGHT_ORDER = ("IngestTime", "KafkaPartition", "KafkaOffset")
+FLIGHT_STATUS_ATTRIBUTES = ("AirlineName", "DepartureAirportCode", "ArrivalAirportCode", "ScheduleArrivalTime",
+                            "FlightStatus")
 
 AIRPORT = Entity(
     name="Airport", source="airport", record_source=AIRPORT_SOURCE,

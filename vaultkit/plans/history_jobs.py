@@ -17,6 +17,7 @@ from vaultkit.operators.history import (
     MARKER,
     as_of,
     daily_points_in_time,
+    hourly_points_in_time,
     first_by,
     last_by,
     load_satellite_batch,
@@ -201,6 +202,23 @@ def flight_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest.select(FLIGHT_KEY, *fs.FLIGHT_KEYS, *state, F.col("IngestTime").alias("LastLoadDateTime"))
 
 
+def flight_status_pit_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each flight and hour it was reported in, the status satellite row in force at the hour's end.
+
+    The status satellite keeps a flight's message whenever its status
+    attributes differ from the previous message's (in ingest order). The
+    hours run from the flight's first message through its last; each names
+    the satellite row by load time, partition and offset, so marts can join
+    a flight's status as of every hour without searching its history.
+    """
+    flight = fs.read(spark, source_dir, "flight").select(
+        hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *MESSAGE_ORDER,
+        attribute_hash(list(fs.FLIGHT_STATUS_ATTRIBUTES)).alias(MARKER))
+    changes = keep_changes(flight, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, time_bucket("IngestTime", "hour"))
+    last_seen = flight.groupBy(FLIGHT_KEY).agg(F.max("IngestTime").alias("IngestTime"))
+    return hourly_points_in_time(changes, last_seen, FLIGHT_KEY, MESSAGE_ORDER)
+
+
 def effectivity_satellite_departure(spark: SparkSession, source_dir: str, bucket_unit: str = "hour") -> DataFrame:
     """Per flight, the periods during which each departure airport was in effect."""
     flight = fs.read(spark, source_dir, "flight").select(

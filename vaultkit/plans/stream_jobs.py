@@ -29,7 +29,7 @@ from vaultkit.streaming.loads import (
 )
 
 FLIGHT_KEY = fs.FLIGHT.hash_key
-STATUS_ATTRIBUTES = ["AirlineName", "DepartureAirportCode", "ArrivalAirportCode", "ScheduleArrivalTime", "FlightStatus"]
+STATUS_ATTRIBUTES = list(fs.FLIGHT_STATUS_ATTRIBUTES)
 
 
 def flight_feed_stream_load(spark: SparkSession, source_dir: str, root: str | None = None,
