@@ -162,3 +162,13 @@ def test_first_by_handles_a_hot_key(spark):
     df = spark.createDataFrame(rows, "k string, pos int, v string").repartition(8)
     got = {r["k"]: (r["pos"], r["v"]) for r in first_by(df, ["k"], ["pos"], ["pos", "v"]).collect()}
     assert got == {"hot": (0, "v0"), "cold": (3, "c3")}
+
+
+@pytest.mark.parametrize("unit", ["minute", "day"])
+def test_hourly_flight_pit_does_not_depend_on_the_bucket(spark, data_dir, unit):
+    from vaultkit.plans.history_jobs import flight_status_pit_hourly
+
+    source = f"{data_dir}/odd"
+    hourly = flight_status_pit_hourly(spark, source)
+    other = flight_status_pit_hourly(spark, source, bucket_unit=unit)
+    assert hourly.exceptAll(other).count() == 0 and other.exceptAll(hourly).count() == 0

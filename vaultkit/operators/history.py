@@ -158,7 +158,7 @@ def hour_start(column: str | Column) -> Column:
 
 def hourly_points_in_time(history: DataFrame, last_seen: DataFrame, key: str, order: Sequence[str],
                           carry: Sequence[str] = (), hour: str = "SnapshotHour",
-                          sat_time: str = "SatLoadDateTime") -> DataFrame:
+                          sat_time: str = "SatLoadDateTime", bucket_unit: str = "hour") -> DataFrame:
     """One row per key and hour from the key's first history hour through its last-seen hour.
 
     ``history`` holds a key's satellite rows; ``order`` is their total order
@@ -168,11 +168,11 @@ def hourly_points_in_time(history: DataFrame, last_seen: DataFrame, key: str, or
     ``carry`` columns of the row in force at the hour's end: the key's last row loaded before the next hour.
     Rows superseded within their own hour cover no hour. Each row expands to
     the hours it covers, so no hour needs a search, and neighbours are found
-    per (key, hour) bucket so a busy key is spread over many tasks.
+    per (key, ``bucket_unit``) bucket so a busy key is spread over many tasks.
     """
     load_time = order[0]
     nxt = with_neighbor(history.select(key, *order, *carry), [key], order, load_time, "_next", "next",
-                        time_bucket(load_time, "hour"))
+                        time_bucket(load_time, bucket_unit))
     covered = nxt.join(last_seen.select(key, F.col(load_time).alias("_last")), key, "left").withColumns(
         {
             "_from": hour_start(load_time),

@@ -202,7 +202,7 @@ def flight_current_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest.select(FLIGHT_KEY, *fs.FLIGHT_KEYS, *state, F.col("IngestTime").alias("LastLoadDateTime"))
 
 
-def flight_status_pit_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+def flight_status_pit_hourly(spark: SparkSession, source_dir: str, bucket_unit: str = "hour") -> DataFrame:
     """For each flight and hour it was reported in, the status satellite row in force at the hour's end.
 
     The status satellite keeps a flight's message whenever its status
@@ -210,13 +210,15 @@ def flight_status_pit_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     hours run from the flight's first message through its last; each names
     the satellite row by load time, partition and offset, so marts can join
     a flight's status as of every hour without searching its history.
+    ``bucket_unit`` sets how finely a busy flight's messages are split
+    across tasks; a finer unit suits a denser feed.
     """
     flight = fs.read(spark, source_dir, "flight").select(
         hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *MESSAGE_ORDER,
         attribute_hash(list(fs.FLIGHT_STATUS_ATTRIBUTES)).alias(MARKER))
-    changes = keep_changes(flight, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, time_bucket("IngestTime", "hour"))
+    changes = keep_changes(flight, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, time_bucket("IngestTime", bucket_unit))
     last_seen = flight.groupBy(FLIGHT_KEY).agg(F.max("IngestTime").alias("IngestTime"))
-    return hourly_points_in_time(changes, last_seen, FLIGHT_KEY, MESSAGE_ORDER)
+    return hourly_points_in_time(changes, last_seen, FLIGHT_KEY, MESSAGE_ORDER, bucket_unit=bucket_unit)
 
 
 def effectivity_satellite_departure(spark: SparkSession, source_dir: str, bucket_unit: str = "hour") -> DataFrame:
