@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from vaultkit.operators.links import band_join_sides, build_link, semi_anti_split
+from vaultkit.operators.links import band_join_sides, build_link, fits_broadcast, semi_anti_split
 from vaultkit.plans import flightsearch as fs
 from vaultkit.plans.model import load_model, stage_entity
 from vaultkit.sources.catalog import Layer
@@ -86,6 +86,17 @@ def test_broadcast_only_below_the_bound(spark, sides):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_broadcast_bound_counts_rows_and_bytes(spark):
+    # Made-up rows: a few short ones and one long free-text remark.
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "id int, note string")
+    wide = small.unionByName(spark.createDataFrame([(3, "x" * 5000)], "id int, note string"))
+    assert fits_broadcast(small, max_rows=2, max_bytes=100)
+    assert not fits_broadcast(small, max_rows=1)
+    assert fits_broadcast(wide, max_rows=3) and not fits_broadcast(wide, max_rows=3, max_bytes=4096)
+    assert fits_broadcast(small.limit(0), max_rows=0)
+    assert fits_broadcast(small.select(F.col("id"), F.col("id")), max_rows=2)
+
+
 def test_semi_anti_split_matches_join_types(sides):
     flight, airport = sides
     split = semi_anti_split(flight, airport, "DepartureAirportCode", "AirportCode")

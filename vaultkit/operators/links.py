@@ -1,8 +1,9 @@
 """Links: join two staged frames, resolve name clashes, hash and project.
 
 The join is the only data movement. A broadcast is requested only for a right
-side whose row count is proven below a bound at run time; above it the join
-falls back to a shuffle join that adaptive execution can split for skewed keys.
+side whose row count and size are proven below bounds at run time; above them
+the join falls back to a shuffle join that adaptive execution can split for
+skewed keys.
 """
 
 from __future__ import annotations
@@ -32,13 +33,25 @@ JOIN_TYPES = {
 }
 
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
+DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 Condition = Sequence[tuple[str, str]] | Column | Callable[[DataFrame, DataFrame], Column]
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True if the frame has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True if the frame has at most ``max_rows`` rows of at most ``max_bytes`` in all.
+
+    Size is the rows' JSON text, so wide text columns count in full. One pass
+    reads at most ``max_rows + 1`` rows and returns two numbers.
+    """
+    if not df.columns:
+        return df.limit(max_rows + 1).count() <= max_rows
+    # Positional names, so repeated column names cannot make the struct ambiguous.
+    plain = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in plain.columns])))
+    probe = plain.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
 
 def with_join_strategy(right: DataFrame, broadcast: bool | None, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
