@@ -172,3 +172,17 @@ def test_hourly_flight_pit_does_not_depend_on_the_bucket(spark, data_dir, unit):
     hourly = flight_status_pit_hourly(spark, source)
     other = flight_status_pit_hourly(spark, source, bucket_unit=unit)
     assert hourly.exceptAll(other).count() == 0 and other.exceptAll(hourly).count() == 0
+
+
+def test_hourly_flight_pit_points_at_stored_status_rows(spark, data_dir):
+    from tests.rowsets import duck
+    from vaultkit.plans import sql
+    from vaultkit.plans.history_jobs import flight_status_pit_hourly
+
+    source = f"{data_dir}/odd"
+    columns, rows = duck(source, sql.load("flight_satellite_stream_changes"))
+    at = {c: i for i, c in enumerate(columns)}
+    stored = {(r[at["HubFlightHashKey"]], r[at["KafkaPartition"]], r[at["KafkaOffset"]]) for r in rows}
+    pit = flight_status_pit_hourly(spark, source).select("HubFlightHashKey", "KafkaPartition", "KafkaOffset").distinct()
+    named = {tuple(r) for r in pit.collect()}
+    assert named and named <= stored
