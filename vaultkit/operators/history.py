@@ -165,8 +165,9 @@ def hourly_points_in_time(history: DataFrame, last_seen: DataFrame, key: str, or
     and starts with the load time. ``last_seen`` has one row per key: the key
     and the time it was last reported (a column named like the load time).
     Each hour carries the load time, the other ``order`` columns and the
-    ``carry`` columns of the row in force at the hour's end: the key's last row loaded before the next hour.
-    Rows superseded within their own hour cover no hour. Each row expands to
+    ``carry`` columns of the row in force at the hour's end: the key's last
+    row loaded before the next hour. Rows superseded within their own hour
+    cover no hour. Each row expands to
     the hours it covers, so no hour needs a search, and neighbours are found
     per (key, ``bucket_unit``) bucket so a busy key is spread over many tasks.
     """
