@@ -158,12 +158,14 @@ def hour_start(column: str | Column) -> Column:
 
 def hourly_points_in_time(history: DataFrame, last_seen: DataFrame, key: str, order: Sequence[str],
                           carry: Sequence[str] = (), hour: str = "SnapshotHour",
-                          sat_time: str = "SatLoadDateTime", bucket_unit: str = "hour") -> DataFrame:
+                          sat_time: str = "SatLoadDateTime", bucket_unit: str = "hour",
+                          last_time: str | None = None) -> DataFrame:
     """One row per key and hour from the key's first history hour through its last-seen hour.
 
     ``history`` holds a key's satellite rows; ``order`` is their total order
     and starts with the load time. ``last_seen`` has one row per key: the key
-    and the time it was last reported (a column named like the load time).
+    and the time it was last reported, in ``last_time`` (by default a column
+    named like the load time).
     Each hour carries the load time, the other ``order`` columns and the
     ``carry`` columns of the row in force at the hour's end: the key's last
     row loaded before the next hour. Rows superseded within their own hour
@@ -174,7 +176,7 @@ def hourly_points_in_time(history: DataFrame, last_seen: DataFrame, key: str, or
     load_time = order[0]
     nxt = with_neighbor(history.select(key, *order, *carry), [key], order, load_time, "_next", "next",
                         time_bucket(load_time, bucket_unit))
-    covered = nxt.join(last_seen.select(key, F.col(load_time).alias("_last")), key, "left").withColumns(
+    covered = nxt.join(last_seen.select(key, F.col(last_time or load_time).alias("_last")), key, "left").withColumns(
         {
             "_from": hour_start(load_time),
             "_to": F.when(F.col("_next").isNull(), hour_start("_last"))

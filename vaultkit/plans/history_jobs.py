@@ -217,8 +217,9 @@ def flight_status_pit_hourly(spark: SparkSession, source_dir: str, bucket_unit:
         hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *MESSAGE_ORDER,
         attribute_hash(list(fs.FLIGHT_STATUS_ATTRIBUTES)).alias(MARKER))
     changes = keep_changes(flight, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, time_bucket("IngestTime", bucket_unit))
-    last_seen = flight.groupBy(FLIGHT_KEY).agg(F.max("IngestTime").alias("IngestTime"))
-    return hourly_points_in_time(changes, last_seen, FLIGHT_KEY, MESSAGE_ORDER, bucket_unit=bucket_unit)
+    last_seen = flight.groupBy(FLIGHT_KEY).agg(F.max("IngestTime").alias("LastIngestTime"))
+    return hourly_points_in_time(changes, last_seen, FLIGHT_KEY, MESSAGE_ORDER, bucket_unit=bucket_unit,
+                                 last_time="LastIngestTime")
 
 
 def effectivity_satellite_departure(spark: SparkSession, source_dir: str, bucket_unit: str = "hour") -> DataFrame:
