@@ -82,6 +82,9 @@ def test_broadcast_only_below_the_bound(spark, sides):
         assert "SortMergeJoin" in plan_text(link(flight, airport, "inner", False, broadcast=False))
         right = link(flight, airport, "right", False, broadcast=True)
         assert "BroadcastHashJoin" in plan_text(right) and right.count() == 5
+        heavy = link(flight, airport, "inner", True, broadcast=True, max_broadcast_bytes=10)
+        assert "BroadcastHashJoin" not in plan_text(heavy)
+        assert sorted(map(tuple, heavy.collect())) == sorted(map(tuple, link(flight, airport, "inner", True).collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 

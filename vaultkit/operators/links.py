@@ -54,7 +54,8 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     return probe["rows"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
 
-def with_join_strategy(right: DataFrame, broadcast: bool | None, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def with_join_strategy(right: DataFrame, broadcast: bool | None, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Hint the right side of a join.
 
     True: broadcast it if its size is proven below the bound, else leave the
@@ -64,7 +65,7 @@ def with_join_strategy(right: DataFrame, broadcast: bool | None, max_rows: int =
     if broadcast is None:
         return right
     if broadcast:
-        return F.broadcast(right) if fits_broadcast(right, max_rows) else right
+        return F.broadcast(right) if fits_broadcast(right, max_rows, max_bytes) else right
     return right.hint("merge")
 
 
@@ -128,7 +129,8 @@ def band_join_sides(left: DataFrame, right: DataFrame, left_time: str, right_tim
 
 def chain_links(base: DataFrame, parents: Sequence[tuple[DataFrame, Sequence[tuple[str, str]]]],
                 hash_name: str, parent_keys: Sequence[str], columns: Sequence[str],
-                broadcast: bool | None = True, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                broadcast: bool | None = True, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Link a base frame to several parents with chained inner equi-joins.
 
     Parent frames should carry role-specific column names (for example one
@@ -136,14 +138,16 @@ def chain_links(base: DataFrame, parents: Sequence[tuple[DataFrame, Sequence[tup
     """
     out = base
     for frame, pairs in parents:
-        out = out.join(with_join_strategy(frame, broadcast, max_broadcast_rows), join_condition(out, frame, list(pairs)), "inner")
+        out = out.join(with_join_strategy(frame, broadcast, max_broadcast_rows, max_broadcast_bytes),
+                       join_condition(out, frame, list(pairs)), "inner")
     resolved = drop_duplicate_columns(out)
     return project(resolved.withColumn(hash_name, hash_key(*parent_keys)), columns)
 
 
 def build_link(left: DataFrame, right: DataFrame, on: Condition, hash_name: str, parent_keys: Sequence[str],
                columns: Sequence[str], how: str = "inner", null_safe: bool = False,
-               broadcast: bool | None = True, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+               broadcast: bool | None = True, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Join two staged frames into a link.
 
     After the join, repeated column names are resolved left-first (and
@@ -162,10 +166,10 @@ def build_link(left: DataFrame, right: DataFrame, on: Condition, hash_name: str,
     r = right.withColumnsRenamed(right_audit) if right_audit else right
     cond = join_condition(left, r, on, null_safe)
     pairs = None if isinstance(on, Column) or callable(on) else list(on)
-    if broadcast and kind in ("right", "full") and pairs and fits_broadcast(r, max_broadcast_rows):
+    if broadcast and kind in ("right", "full") and pairs and fits_broadcast(r, max_broadcast_rows, max_broadcast_bytes):
         joined = _outer_with_small_right(left, r, pairs, kind, null_safe)
     else:
-        joined = left.join(with_join_strategy(r, broadcast, max_broadcast_rows), cond, kind)
+        joined = left.join(with_join_strategy(r, broadcast, max_broadcast_rows, max_broadcast_bytes), cond, kind)
     if kind not in ("left_semi", "left_anti"):
         merged = {c: F.coalesce(F.col(c), F.col(tmp)) if c in left.columns else F.col(tmp) for c, tmp in right_audit.items()}
         if merged:
@@ -176,7 +180,8 @@ def build_link(left: DataFrame, right: DataFrame, on: Condition, hash_name: str,
 
 
 def semi_anti_split(left: DataFrame, right: DataFrame, left_col: str, right_col: str, side: str = "side",
-                    broadcast: bool | None = True, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                    broadcast: bool | None = True, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Label each left row 'semi' if its value exists on the right, else 'anti'.
 
     One pass over the left side: a left join against the right's distinct
@@ -185,5 +190,6 @@ def semi_anti_split(left: DataFrame, right: DataFrame, left_col: str, right_col:
     """
     marker = "_exists"
     keys = right.select(F.col(right_col).alias("_key")).where(F.col("_key").isNotNull()).distinct().withColumn(marker, F.lit(True))
-    joined = left.join(with_join_strategy(keys, broadcast, max_broadcast_rows), left[left_col] == keys["_key"], "left")
+    joined = left.join(with_join_strategy(keys, broadcast, max_broadcast_rows, max_broadcast_bytes),
+                       left[left_col] == keys["_key"], "left")
     return joined.withColumn(side, F.when(F.col(marker), F.lit("semi")).otherwise(F.lit("anti"))).drop("_key", marker)
