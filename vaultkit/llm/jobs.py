@@ -6,10 +6,12 @@ of two runs, or of two engines, can be compared row by row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import secret_scan
+from vaultkit.llm import language_id, piece_encoding, secret_scan
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -23,3 +25,19 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
                         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and the digest of the text they decode to."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_encoding.encode_documents(_read(spark, source_dir, "documents"), piece_encoding.PieceModel.load(path))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of each document, by models of the three quarters of the labelled documents that aren't held out."""
+    docs = _read(spark, source_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_rejected").alias("rejected"))
