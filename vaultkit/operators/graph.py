@@ -1,11 +1,12 @@
 """Connected components of a same-as graph with DataFrame joins.
 
-Every node starts labelled with itself. Each round a node takes the smallest
-label among itself and its neighbours, then jumps to its label's label, so
-labels flow along chains in a logarithmic number of rounds. The loop stops
-when a round changes nothing; each round is checkpointed into the shared
-folder so lineage stays short. Only a "did anything change" probe reaches the
-driver.
+Every node starts labelled with itself. Each round a node, and the node that its
+label names, take the smallest label among its neighbours; then every node takes
+its label's label. Trees of labels merge and flatten at once, so a chain settles
+in a number of rounds that grows with the logarithm of its length. The loop ends
+when a round changes nothing. Each round is written to the shared folder,
+which keeps lineage short and lets Spark split the joins of a very large group.
+Only a "did anything change" probe reaches the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from vaultkit.session import fixed
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node", label: str = "label",
-                         src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` and is
@@ -25,20 +26,17 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    all_nodes = nodes.select(F.col(node).alias("n")).unionByName(both.select(F.col("a").alias("n"))).where(
+    graph = fixed(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    all_nodes = nodes.select(F.col(node).alias("n")).unionByName(graph.select(F.col("a").alias("n"))).where(
         F.col("n").isNotNull()).distinct()
-    labels = fixed(all_nodes.select("n", F.col("n").alias("l")))
-    graph = fixed(both)
-    for _ in range(max_rounds):
-        offered = graph.join(labels, graph["a"] == labels["n"]).select(F.col("b").alias("n"), F.col("l"))
-        hooked = labels.unionByName(offered).groupBy("n").agg(F.min("l").alias("l"))
+    labels = fixed(all_nodes.select("n", F.col("n").alias("l"), F.lit(True).alias("moved")))
+    while labels.where("moved").limit(1).count():
+        current = labels.select("n", "l", F.col("l").alias("old"))
+        offered = fixed(graph.join(labels, graph["a"] == labels["n"]).groupBy(F.col("b").alias("n")).agg(F.min("l").alias("l")))
+        to_root = offered.join(current.select("n", F.col("old").alias("root")), "n").select(F.col("root").alias("n"), "l")
+        offers = offered.unionByName(to_root).withColumn("old", F.lit(None).cast(current.schema["old"].dataType))
+        hooked = fixed(current.unionByName(offers).groupBy("n").agg(F.min("l").alias("l"), F.min("old").alias("old")))
         parent = hooked.select(F.col("n").alias("p"), F.col("l").alias("pl"))
-        jumped = hooked.join(parent, hooked["l"] == parent["p"], "left").select(
-            "n", F.least(F.col("l"), F.coalesce(F.col("pl"), F.col("l"))).alias("l"))
-        nxt = fixed(jumped)
-        moved = nxt.join(labels.withColumnRenamed("l", "old"), "n").where(F.col("l") != F.col("old")).limit(1).count()
-        labels = nxt
-        if moved == 0:
-            return labels.select(F.col("n").alias(node), F.col("l").alias(label))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        labels = fixed(hooked.join(parent, hooked["l"] == parent["p"]).select(
+            "n", F.col("pl").alias("l"), (F.col("pl") != F.col("old")).alias("moved")))
+    return labels.select(F.col("n").alias(node), F.col("l").alias(label))

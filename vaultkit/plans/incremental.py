@@ -1,6 +1,6 @@
 """Insert-only loads into stored tables.
 
-A load first fixes the rows it will add (checkpointed into the shared
+A load first fixes the rows it will add (written into the shared
 folder), then appends them. Re-reading the result after the append therefore
 still shows what was added, and a replay of the same batch adds nothing
 because every key it holds is already stored.

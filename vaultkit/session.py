@@ -73,10 +73,13 @@ def join_path(root: str, *parts: str) -> str:
     return out if "://" in out or not out.startswith("/") else os.path.normpath(out)
 
 
-def fixed(df: DataFrame) -> DataFrame:
-    """Materialize a frame in the shared checkpoint folder and cut its lineage.
+def fixed(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """Write a frame as a table in the shared folder and read it back, which cuts its lineage.
 
-    A reliable checkpoint survives lost executors, unlike a local one.
+    The table survives lost executors. Unlike a checkpoint, whose size estimate
+    comes from the plan that it replaces and grows with every join of a loop, it
+    has a known size, so Spark can plan what follows.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
