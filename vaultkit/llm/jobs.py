@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import language_id, piece_encoding, secret_scan
+from vaultkit.llm import language_id, near_dedup, packing, piece_encoding, secret_scan, toxicity
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -41,3 +41,24 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     found = language_id.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
                         F.col("lang_rejected").alias("rejected"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as found: where each piece lies."""
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack(packing.token_pieces(_read(spark, source_dir, "documents"), path))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of each document, learned from the two thirds of the labelled documents that aren't held out."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    labels = _read(spark, source_dir, "labels").select("doc_id", "toxic")
+    network = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs, network, out="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_dedup.components(_read(spark, source_dir, "documents"), words=2)
