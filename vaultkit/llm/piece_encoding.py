@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
-#: Distinct words that a worker remembers before it starts afresh; bounds its memory, not the result.
+#: Distinct words after which a worker forgets those it hasn't met since the last time; bounds its memory, not the result.
 REMEMBERED_WORDS = 200_000
 
 
@@ -101,6 +101,13 @@ class PieceModel:
         found = self.pairs[at] == key
         return self.merged[at], np.where(found, self.rank[at], NONE)
 
+    def _pairs_at(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merged piece and rank of the pairs that begin at ``at``; none across words."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        merged, rank = self._look_up(symbols[at], symbols[after])
+        rank[(owner[at] != owner[after]) | (at == after)] = NONE
+        return merged, rank
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word, all words merged together round by round."""
         text = "".join(words)
@@ -112,22 +119,24 @@ class PieceModel:
         known = np.array([self.symbol_of.get(c, unseen + k) for k, c in enumerate(names)], np.int64)
         symbols, owner = known[inverse], np.repeat(np.arange(len(words)), [len(w) for w in words])
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        merged, rank = self._pairs_at(symbols, owner, np.arange(len(symbols)))
         while len(symbols):
-            merged, rank = self._look_up(symbols[:-1], symbols[1:])
-            rank[owner[:-1] != owner[1:]] = NONE
-            rank = np.append(rank, NONE)
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             best = np.minimum.reduceat(rank, starts)
-            sizes = np.diff(np.append(starts, len(symbols)))
-            per_symbol = np.repeat(best, sizes)
-            over = per_symbol == NONE
-            done.append((owner[over], symbols[over]))
-            at = np.flatnonzero((rank == per_symbol) & ~over)
-            at = self._from_the_left(at, symbols, owner, rank, merged)
+            per_symbol = np.repeat(best, np.diff(np.append(starts, len(symbols))))
+            keep = per_symbol != NONE
+            if not keep.all():
+                done.append((owner[~keep], symbols[~keep]))
+                symbols, owner, rank, merged, per_symbol = (x[keep] for x in (symbols, owner, rank, merged, per_symbol))
+            at = self._from_the_left(np.flatnonzero(rank == per_symbol), symbols, owner, rank, merged)
             symbols[at] = merged[at]
-            keep = ~over
+            keep = np.ones(len(symbols), bool)
             keep[at + 1] = False
-            symbols, owner = symbols[keep], owner[keep]
+            symbols, owner, rank, merged = symbols[keep], owner[keep], rank[keep], merged[keep]
+            # Only the pairs on either side of a merged symbol are new.
+            at = at - np.arange(len(at))
+            fresh = np.concatenate([at, at[at > 0] - 1])
+            merged[fresh], rank[fresh] = self._pairs_at(symbols, owner, fresh)
         if not done:
             return [[] for _ in words]
         owner, symbols = np.concatenate([o for o, _ in done]), np.concatenate([s for _, s in done])
@@ -188,13 +197,19 @@ def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         seen: dict[str, tuple[int, bytes, bytes]] = {}
+        older: dict[str, tuple[int, bytes, bytes]] = {}
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
                 texts = [model.words(t or "") for t in part.column(1).to_pylist()]
                 if len(seen) > REMEMBERED_WORDS:
-                    seen.clear()
-                new = list({w for words in texts for w in words if w not in seen})
+                    seen, older = {}, seen
+                new = []
+                for w in {w for words in texts for w in words if w not in seen}:
+                    if w in older:
+                        seen[w] = older[w]
+                    else:
+                        new.append(w)
                 for word, ids in zip(new, model.encode_words(new), strict=True):
                     seen[word] = len(ids), ",".join(map(str, ids)).encode(), model.decode_bytes(ids)
                 counts, digests, decoded, lists = [], [], [], []
