@@ -4,8 +4,9 @@ A document is its set of distinct word shingles. Documents with equal sets form
 a class at once. Class representatives are compared where a band of MinHash
 values agrees. Each also has an odd sketch: a bitmap in which every MinHash
 sample flips one bit, so that the bits set in the XOR of two sketches tell a high
-similarity precisely. Pairs whose sketches allow the wanted similarity are
-confirmed on their full sets.
+similarity precisely. A second bitmap holds the parity of the set itself; two of
+them never differ in more bits than the sets do in shingles, which rules out most
+pairs just below the wanted similarity. The others are confirmed on full sets.
 
 No bucket emits all its pairs. Its members are first compared with one of them;
 only buckets that then still hold several components compare members across
@@ -35,7 +36,8 @@ from vaultkit.session import fixed
 
 BANDS, ROWS = 25, 5
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+#: Bits of the MinHash samples' odd sketch, and of the set's own.
+SKETCH_BITS, SET_BITS = 512, 1024
 _FACTORS = text_arrays.mixed(np.arange(1000, 1000 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
 _PLACES = text_arrays.mixed(np.arange(5000, 5100, dtype=np.uint64)) | np.uint64(1)
 
@@ -64,8 +66,14 @@ def shingles(block: text_arrays.Block, words: int) -> tuple[np.ndarray, np.ndarr
     return out[fresh], np.searchsorted(row[fresh], np.arange(block.rows + 1))
 
 
+def _parities(places: np.ndarray, rows: int, bits: int) -> np.ndarray:
+    """Bitmaps with the parity of how often each row's bits are named; ``places`` counts through all rows' bits."""
+    odd = np.bincount(places, minlength=rows * bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, bits // 64)
+
+
 def signatures(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``n_shingles``, a 128-bit digest of the set, the ``bands`` and the odd ``sketch``."""
+    """Per document: ``n_shingles``, a 128-bit digest of the set, the ``bands``, and the ``sketch``: both bitmaps, then the set's size."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +93,13 @@ def signatures(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: st
                 for k in range(SAMPLES):
                     bands[:, k // ROWS] = text_arrays.mixed(bands[:, k // ROWS] + samples[k] + np.uint64(k + 1))
                 flips = (text_arrays.mixed(samples + _FACTORS[:, None]) % np.uint64(SKETCH_BITS)).astype(np.int64)
-                odd = np.bincount((flips + np.arange(len(some)) * SKETCH_BITS).ravel(), minlength=len(some) * SKETCH_BITS) & 1
-                sketch = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(some), SKETCH_BITS // 64)
+                own = np.repeat(np.arange(len(some)), n[some]) * SET_BITS + (keys % np.uint64(SET_BITS)).astype(np.int64)
+                sketch = np.column_stack([_parities((flips + np.arange(len(some)) * SKETCH_BITS).ravel(), len(some), SKETCH_BITS),
+                                          _parities(own, len(some), SET_BITS), n[some]])
                 at = np.full(block.rows, -1)
                 at[some] = np.arange(len(some))
                 where = pa.array(at, pa.int64(), mask=at < 0)
-                lists = lambda a: pa.FixedSizeListArray.from_arrays(pa.array(a.view(np.int64).ravel()), a.shape[1]).cast(
+                lists = lambda a: pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(a).view(np.int64).ravel()), a.shape[1]).cast(
                     pa.list_(pa.int64())).take(where)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.rows), pa.array(n, pa.int64()),
@@ -108,10 +117,13 @@ def most_flips(similarity: float) -> int:
     return math.ceil(odd + 2 * math.sqrt(odd) / 2)
 
 
-def _alike(a: str, b: str, similarity: float) -> Column:
+def _alike(a: str, b: str, percent: int) -> Column:
     """Whether two sketches allow the similarity."""
-    bits = [F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64)]
-    return reduce(lambda x, y: x + y, bits) <= most_flips(similarity)
+    bits = [F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range((SKETCH_BITS + SET_BITS) // 64)]
+    samples, sets = bits[:SKETCH_BITS // 64], bits[SKETCH_BITS // 64:]
+    both = F.col(a)[len(bits)] + F.col(b)[len(bits)]
+    add = lambda columns: reduce(lambda x, y: x + y, columns)
+    return (add(samples) <= most_flips(percent / 100)) & (add(sets) * (100 + percent) <= both * (100 - percent))
 
 
 def _confirmed(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
@@ -153,7 +165,7 @@ def components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str =
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         one, two = (sketches.select(F.col("id").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
-        likely = pairs.join(one, "a").join(two, "b").where(_alike("sketch_a", "sketch_b", percent / 100)).select("a", "b")
+        likely = pairs.join(one, "a").join(two, "b").where(_alike("sketch_a", "sketch_b", percent)).select("a", "b")
         return fixed(_confirmed(fixed(likely), bodies, words, percent))
 
     links = confirmed(members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
@@ -173,7 +185,7 @@ def components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str =
             rest = fixed(labelled.join(unsettled.select("band"), "band", "left_semi").join(sketches, "id"))
             one, two = (rest.select("band", *[F.col(x).alias(f"{x}_{c}") for x in ("id", "label", "sketch")]) for c in "ab")
             pairs = one.join(two, (one["band"] == two["band"]) & (F.col("label_a") < F.col("label_b"))
-                             & _alike("sketch_a", "sketch_b", percent / 100)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+                             & _alike("sketch_a", "sketch_b", percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         found = confirmed(pairs.distinct())
         links = fixed(links.unionByName(found))
     labels = fixed(classes.select("set_a", "set_b", F.col("id").alias("node")).join(
