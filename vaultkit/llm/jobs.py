@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.llm import language_id, near_dedup, packing, piece_encoding, secret_scan, toxicity
+from vaultkit.llm import (
+    language_id,
+    near_dedup,
+    packing,
+    passage_dedup,
+    piece_encoding,
+    secret_scan,
+    toxicity,
+    url_filter,
+    vector_dedup,
+    vector_search,
+)
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -62,3 +73,23 @@ def document_toxicity(spark: SparkSession, source_dir: str, threshold: float = 0
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.components(_read(spark, source_dir, "documents"), words=2)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one."""
+    return vector_search.nearest(_read(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page may be used, by its URL and its aliases."""
+    return url_filter.judge(_read(spark, source_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document, and how many go because a window of 35 words with them occurs elsewhere."""
+    return passage_dedup.digests(_read(spark, source_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return vector_dedup.components(_read(spark, source_dir, "embeddings"))
