@@ -61,3 +61,10 @@ def test_spelling_variants_and_shared_hashes(spark):
                                     "HashKey string, member string")
     shared = [(r["HashKey"], r["pair_count"], list(r["members"])) for r in shared_hashes(members).collect()]
     assert shared == [("h1", 2, ["HubA:x", "HubB:x"])]
+
+
+def test_a_chain_in_any_order_settles(spark):
+    order = [0, *range(60, 0, -1)]
+    edges = [(f"N{a:03}", f"N{b:03}") for a, b in zip(order, order[1:], strict=False)]
+    got = min_label_components(spark.createDataFrame([("alone",)], "node string"), spark.createDataFrame(edges, "src string, dst string"))
+    assert {(r["node"], r["label"]) for r in got.collect()} == {(f"N{k:03}", "N000") for k in range(61)} | {("alone", "alone")}

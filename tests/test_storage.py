@@ -107,3 +107,13 @@ def test_promotion_appends_under_the_given_root(spark, data_dir, scratch):
     counts = promote_link(spark, f"{data_dir}/sf0.001", enterprise_root=f"{scratch}/bde")
     assert [r["table_name"] for r in counts.collect()] == ["BDE_linkFlightAirport"]
     assert table_location(spark, "bde.BDE_linkFlightAirport").replace("file:", "").startswith(f"{scratch}/bde/")
+
+
+def test_append_refuses_a_name_of_another_root(spark, scratch):
+    one, two = Layer(f"{scratch}/one", "bds_roots_test"), Layer(f"{scratch}/two", "bds_roots_test")
+    store_table(spark.range(5), one, "T", mode="append")
+    with pytest.raises(ValueError, match="refusing to append"):
+        store_table(spark.range(2), two, "T", mode="append")
+    assert spark.table(one.name("T")).count() == 5
+    store_table(spark.range(2), one, "T", mode="append")
+    assert spark.table(one.name("T")).count() == 7

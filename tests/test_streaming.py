@@ -7,9 +7,13 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from vaultkit.functions.audit import LOAD_TIME
 from vaultkit.plans import history_jobs, stream_jobs
+from vaultkit.sources.catalog import Layer, store_table
 from vaultkit.sources.files import source_path
+from vaultkit.streaming.loads import BATCH_ID, MONTH, new_keys_writer
 
 
 def split_source(data_dir, scratch, name, parts):
@@ -31,14 +35,10 @@ def deliver(part, folder, index):
     os.utime(target, (stamp, stamp))
 
 
-@pytest.mark.parametrize("job,state", [("flight_feed_stream_load", None), ("flight_satellite_stream_changes", "table"),
-                                       ("flight_satellite_stream_changes", "store")])
-def test_flight_streams_resume_without_loss_or_duplicates(spark, data_dir, scratch, job, state):
+@pytest.mark.parametrize("job", ["flight_feed_stream_load", "flight_satellite_stream_changes"])
+def test_flight_streams_resume_without_loss_or_duplicates(spark, data_dir, scratch, job):
     parts = split_source(data_dir, scratch, "flight", 4)
     run = getattr(stream_jobs, job)
-    if state:
-        def run(spark, source, _job=run, **kw):
-            return _job(spark, source, state=state, **kw)
     root, visible = f"{scratch}/run", f"{scratch}/visible"
     os.makedirs(visible, exist_ok=True)
     for i, part in enumerate(parts[:2]):
@@ -61,34 +61,45 @@ def test_flight_streams_resume_without_loss_or_duplicates(spark, data_dir, scrat
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-@pytest.mark.parametrize("state", ["table", "store"])
-def test_out_of_order_messages_are_kept_aside_not_lost(spark, data_dir, scratch, state):
+def test_changes_are_the_same_for_any_order_of_files(spark, data_dir, scratch):
     table = pq.read_table(source_path(f"{data_dir}/sf0.001", "flight"))
     partition = table.column("KafkaPartition").to_pylist()
     visible, root = f"{scratch}/visible", f"{scratch}/run"
     os.makedirs(visible, exist_ok=True)
     # A consumer that read bus partitions 12-23 before partitions 0-11: their messages interleave in time.
-    upper = table.filter([p >= 12 for p in partition])
-    lower = table.filter([p < 12 for p in partition])
-    for i, part in enumerate((upper, lower)):
+    for i, part in enumerate((table.filter([p >= 12 for p in partition]), table.filter([p < 12 for p in partition]))):
         pq.write_table(part, f"{scratch}/part{i}")
         deliver(f"{scratch}/part{i}", visible, i)
-    sat = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1, state=state)
-    stored = sat.count()
-    spark.catalog.refreshTable("bds.SatelliteFlightStatusLate")  # written from the stream's own session
-    late = spark.table("bds.SatelliteFlightStatusLate")
-    assert late.count() > 0
-    assert late.join(sat, "HubFlightHashKey", "left_anti").count() == 0
-    assert stored + late.count() <= table.num_rows
-    again = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1, state=state)
-    spark.catalog.refreshTable("bds.SatelliteFlightStatusLate")
-    assert again.count() == stored and spark.table("bds.SatelliteFlightStatusLate").count() == late.count()
+    got = stream_jobs.flight_satellite_stream_changes(spark, visible, root=root, max_files_per_trigger=1)
+    whole = stream_jobs.flight_satellite_stream_changes(spark, f"{data_dir}/sf0.001")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_streams_read_a_folder_of_part_files(spark, data_dir, scratch):
+    spark.read.parquet(f"{data_dir}/sf0.001/flight.parquet").repartition(5).write.parquet(f"{scratch}/in/flight.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/booking.parquet").repartition(3).write.parquet(f"{scratch}/in/booking.parquet")
+    for job in (stream_jobs.flight_feed_stream_load, stream_jobs.flight_satellite_stream_changes, stream_jobs.booking_stream_link_load):
+        single, parts = (job(spark, d).drop("LoadDateTime") for d in (f"{data_dir}/sf0.001", f"{scratch}/in"))
+        assert sorted(map(str, parts.collect())) == sorted(map(str, single.collect())) != []
+
+
+def test_a_half_written_batch_is_completed(spark, scratch):
+    layer = Layer(scratch, "bds_half_batch_test")
+    rows = [("k1", 3, "late", "2024-01"), ("k1", 1, "first", "2024-01"), ("k2", 1, "x", "2024-02")]
+    batch = spark.createDataFrame(rows, f"k string, at int, v string, {MONTH} string")
+    columns = ["k", LOAD_TIME, "v"]
+    store_table(batch.limit(0).withColumns({LOAD_TIME: F.lit(None).cast("timestamp_ntz"), BATCH_ID: F.lit(None).cast("long")}).select(
+        *columns, MONTH, BATCH_ID), layer, "H", "overwrite_partitions", [MONTH, BATCH_ID])
+    write = new_keys_writer(layer, "H", "k", ["at"], columns)
+    # The first attempt got only as far as January; the second one replays the whole batch.
+    write(batch.where(F.col(MONTH) == "2024-01"), 0)
+    write(batch, 0)
+    write(batch, 1)
+    assert sorted((r.k, r.v, r[BATCH_ID]) for r in spark.table(layer.name("H")).collect()) == [("k1", "first", 0), ("k2", "x", 0)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_streamed_hub_and_link_equal_their_batch_versions(spark, data_dir, scratch, folder):
-    from pyspark.sql import functions as F
-
     from vaultkit.functions.hashing import hash_key
 
     source = f"{data_dir}/{folder}"

@@ -45,11 +45,8 @@ def spelling_variants(codes: DataFrame, code: str = "code", normal: str = "Norma
 def shared_hashes(members: DataFrame, hash_col: str = "HashKey", member: str = "member") -> DataFrame:
     """Hash keys reached by at least two distinct members, with the members sorted.
 
-    Members are first reduced to distinct (hash, member) pairs; only hashes
-    with two or more of them are collected.
+    Distinct (hash, member) pairs are grouped once; a hash normally has one member.
     """
-    distinct = members.select(hash_col, member).distinct()
-    counted = distinct.groupBy(hash_col).agg(F.count(F.lit(1)).cast("int").alias("pair_count"))
-    shared = counted.where(F.col("pair_count") >= 2)
-    return distinct.join(shared, hash_col, "left_semi").groupBy(hash_col).agg(
-        F.count(F.lit(1)).cast("int").alias("pair_count"), F.array_sort(F.collect_list(member)).alias("members"))
+    return members.select(hash_col, member).distinct().groupBy(hash_col).agg(
+        F.count(F.lit(1)).cast("int").alias("pair_count"), F.array_sort(F.collect_list(member)).alias("members")).where(
+        F.col("pair_count") >= 2)

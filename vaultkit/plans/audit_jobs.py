@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from vaultkit.functions.hashing import hash_key, key_text
 from vaultkit.operators.audits import load_trace, normal_code, shared_hashes, spelling_variants
 from vaultkit.operators.graph import min_label_components
+from vaultkit.operators.history import last_by
+from vaultkit.operators.sequence import time_bucket, with_neighbor
 from vaultkit.plans import flightsearch as fs
 from vaultkit.plans.history_jobs import flight_hub_rows, unique_hub
 from vaultkit.sources.catalog import store_table
@@ -102,3 +104,34 @@ def airport_same_as_groups(spark: SparkSession, source_dir: str, root: str | Non
         "NormalizedCode", "MasterCode")
     stored = store_table(link, fs.staging_layer(spark, "same-as", root), "linkSameAsAirport")
     return stored.select("NormalizedCode", "MasterCode")
+
+
+def airline_delay_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights, cancellations and mean arrival delay in minutes per airline and departure month.
+
+    Each flight counts once, by its first and last messages; messages are
+    reduced to one partial row per flight and task before they are shuffled.
+    """
+    position = F.struct(*fs.FLIGHT_ORDER)
+    arrival = F.when(F.col("ScheduleArrivalTime").isNotNull(), F.struct(position, F.col("ScheduleArrivalTime").alias("at")))
+    flights = fs.read(spark, source_dir, "flight").groupBy(*fs.FLIGHT_KEYS).agg(
+        F.max(F.struct(position, "FlightStatus"))["FlightStatus"].alias("status"),
+        F.min(arrival)["at"].alias("planned"), F.max(arrival)["at"].alias("latest"))
+    cancelled = F.coalesce(F.col("status") == "CANCELLED", F.lit(False))
+    minutes = F.timestamp_diff("MICROSECOND", F.col("planned"), F.col("latest")) / F.lit(60e6)
+    return flights.groupBy("AirlineCode", F.date_format("ScheduledDepartureTime", "yyyy-MM").alias("DepartureMonth")).agg(
+        F.count("*").alias("flight_count"), F.count_if(cancelled).alias("cancelled_count"),
+        F.avg(F.when(~cancelled, minutes)).alias("mean_delay_minutes"))
+
+
+def satellite_version_retention(spark: SparkSession, source_dir: str, as_of: str = "2025-02-01 00:00:00",
+                                retention_days: int = 30) -> DataFrame:
+    """Superseded version folders that a cleanup job may remove: in no table's use and out of use long enough."""
+    commits = fs.read(spark, source_dir, "table_commit").distinct()
+    order = ["CommittedAt", "CommitId"]
+    before = with_neighbor(commits, ["TableName"], order, "VersionFolder", "previous", bucket=time_bucket("CommittedAt"))
+    superseded = before.where(F.col("previous") != F.col("VersionFolder")).groupBy(F.col("previous").alias("VersionFolder")).agg(
+        F.max("CommittedAt").alias("SupersededAt"))
+    current = last_by(commits, ["TableName"], order, ["VersionFolder"]).select("VersionFolder")
+    limit = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(retention_days))
+    return superseded.where(F.col("SupersededAt") < limit).join(current, "VersionFolder", "left_anti")

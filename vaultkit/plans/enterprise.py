@@ -11,17 +11,20 @@ Allow-listed column transformations are checked before anything is written.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultkit.functions.audit import DEFAULT_LOAD_TS, LOAD_TIME, RECORD_SOURCE
 from vaultkit.functions.derive import TRANSFORMATIONS, check_transformations
-from vaultkit.operators.history import first_by, load_satellite_batch
+from vaultkit.operators.history import first_by, load_satellite_batch, new_keys
 from vaultkit.operators.staging import satellite
 from vaultkit.plans import flightsearch as fs
-from vaultkit.plans.incremental import append_new_keys
 from vaultkit.plans.model import Model, load_model, model_from_dict, stage_entity, table_counts
-from vaultkit.sources.catalog import Layer, layer_table, store_table
+from vaultkit.session import new_run_dir
+from vaultkit.sources.catalog import Layer, layer_table, register_external, store_table
+from vaultkit.sources.files import source_path
 
 STAGING_PREFIX = "BDS_"
 
@@ -53,14 +56,17 @@ def promote_insert_only(df: DataFrame, table: str, layer: Layer, kind: str, hash
     target = enterprise_name(table)
     if kind in ("hub", "link"):
         order = [LOAD_TIME, RECORD_SOURCE, *[c for c in df.columns if c not in (hash_key, LOAD_TIME, RECORD_SOURCE)]]
-        return append_new_keys(first_by(df, [hash_key], order, df.columns), layer, target, hash_key, keep_delta=False)
+        # Stored keys go first, so that a replay has nothing left to reduce.
+        stored = layer_table(df.sparkSession, layer, target)
+        fresh = df if stored is None else new_keys(df, stored, hash_key)
+        store_table(first_by(fresh, [hash_key], order, df.columns), layer, target, mode="append")
+        return
     if kind != "satellite":
         raise ValueError(f"unknown table kind {kind!r}")
     stored = layer_table(df.sparkSession, layer, target)
     stored = df.limit(0) if stored is None else stored
     new_rows, _late = load_satellite_batch(stored, df, hash_key, LOAD_TIME, list(attributes), carry=[RECORD_SOURCE])
     store_table(new_rows.select(*df.columns), layer, target, mode="append")
-    return None
 
 
 def staged_vault_model() -> Model:
@@ -81,13 +87,51 @@ def load_flight_vault(spark: SparkSession, source_dir: str, load_ts: str = DEFAU
 
 def load_declared_model(spark: SparkSession, source_dir: str, description=None, load_ts: str = DEFAULT_LOAD_TS,
                         root: str | None = None) -> DataFrame:
-    """Load a model declared as plain data (entities, then links); count each stored table."""
+    """Load a model declared as plain data (entities, then links); count each stored table.
+
+    A source named ``database.table`` is read from the catalog, any other from ``source_dir``.
+    """
     model = model_from_dict(description or fs.FLIGHT_SEARCH_DESCRIPTION)
-    tables = load_model(model, lambda name: fs.read(spark, source_dir, name),
+    tables = load_model(model, lambda name: spark.table(name) if "." in name else fs.read(spark, source_dir, name),
                         fs.staging_layer(spark, "declared-model", root), load_ts)
     return table_counts(tables)
 
 
+def catalog_model(database: str) -> dict:
+    """Airports, airlines and flights from catalog tables; flights linked to both, and split by whether their airport is known."""
+    flights_by_airport = {"left": "Flight", "right": "Airport", "on": [["DepartureAirportCode", "AirportCode"]]}
+    return {
+        "entities": [
+            {"name": "Airport", "source": f"{database}.airport", "record_source": fs.AIRPORT.record_source,
+             "keys": fs.AIRPORT.keys, "attributes": fs.AIRPORT.attributes},
+            {"name": "Airline", "source": f"{database}.airline", "record_source": fs.AIRLINE.record_source,
+             "keys": fs.AIRLINE.keys, "attributes": fs.AIRLINE.attributes},
+            {"name": "Flight", "source": f"{database}.flight", "record_source": fs.FLIGHT_SOURCE,
+             "keys": fs.FLIGHT.keys, "attributes": fs.FLIGHT.attributes},
+        ],
+        "links": [
+            {**flights_by_airport, "table": "linkFlightAirportAirline", "hash_key": "LinkFlightAirportAirlineHashKey",
+             "more": [{"entity": "Airline", "on": [["AirlineCode", "AirlineCode"]]}]},
+            {**flights_by_airport, "table": "linkFlightKnownAirport", "hash_key": "LinkFlightKnownAirportHashKey", "how": "semi"},
+            {**flights_by_airport, "table": "linkFlightUnknownAirport", "hash_key": "LinkFlightUnknownAirportHashKey", "how": "anti"},
+        ],
+    }
+
+
+def load_catalog_model(spark: SparkSession, source_dir: str, load_ts: str = DEFAULT_LOAD_TS, root: str | None = None) -> DataFrame:
+    """Register the sources as catalog tables, load the declared model over them, and count each table's rows per hash key."""
+    layer = fs.staging_layer(spark, "catalog-model", root)
+    database = "sources_" + new_run_dir(spark, "sources").rsplit("-", 1)[-1]
+    for name in ("airport", "airline", "flight"):
+        register_external(spark, database, name, source_path(source_dir, name))
+    model = model_from_dict(catalog_model(database))
+    tables = load_model(model, spark.table, layer, load_ts)
+    keys = {t: e.hash_key for e in model.entities for t in (e.hub_table, e.satellite_table)} | {lk.table: lk.hash_key for lk in model.links}
+    counts = [df.groupBy(F.col(keys[name]).alias("HashKey")).agg(F.count("*").alias("row_count")).select(
+        F.lit(name).alias("table_name"), "HashKey", "row_count") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _staged_vault(spark, source_dir, load_ts, root):
     model = staged_vault_model()
     return model, load_model(model, lambda name: fs.read(spark, source_dir, name),

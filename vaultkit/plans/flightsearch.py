@@ -103,10 +103,22 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source(spark, source_dir, name)
 
 
-def staging_layer(spark: SparkSession, purpose: str, root: str | None = None) -> Layer:
-    """A staging layer in a new folder under the shared folder (or under ``root``)."""
-    return Layer(root or new_run_dir(spark, purpose), STAGING_DATABASE)
+def _layer(spark: SparkSession, database: str, purpose: str, root: str | None, folder: str | None = None) -> Layer:
+    """A layer under ``root``, or in a new folder with a database of its own.
+
+    A table name belongs to one root, so runs that bring no root mustn't share a database.
+    """
+    if root:
+        return Layer(root, database)
+    folder = folder or new_run_dir(spark, purpose)
+    return Layer(folder, f"{database}_{folder.rstrip('/').rsplit('-', 1)[-1]}")
+
+
+def staging_layer(spark: SparkSession, purpose: str, root: str | None = None, folder: str | None = None) -> Layer:
+    """The staging layer under ``root``, or one of its own in ``folder`` or a new folder."""
+    return _layer(spark, STAGING_DATABASE, purpose, root, folder)
 
 
 def enterprise_layer(spark: SparkSession, purpose: str, root: str | None = None) -> Layer:
-    return Layer(root or new_run_dir(spark, purpose), ENTERPRISE_DATABASE)
+    """The enterprise layer under ``root``, or one of its own in a new folder."""
+    return _layer(spark, ENTERPRISE_DATABASE, purpose, root)

@@ -289,3 +289,21 @@ def booking_flight_effectivity(spark: SparkSession, source_dir: str, bucket_unit
     starts = keep_changes(booking, [BOOKING_KEY], order, FLIGHT_KEY, bucket)
     periods = with_neighbor(starts, [BOOKING_KEY], order, "BookedAt", "EndTime", "next", bucket)
     return periods.select(BOOKING_KEY, "BookingId", FLIGHT_KEY, F.col("BookedAt").alias("StartTime"), "EndTime")
+
+
+def flight_record_tracking(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store, per flight and feed day, whether the flight was reported that day.
+
+    A flight's days run from its first report to its last one or its departure,
+    whichever is later, but not past the newest day of the feed.
+    """
+    flight = fs.read(spark, source_dir, "flight").select(
+        hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), F.to_date("IngestTime").alias("FeedDate"), F.to_date("ScheduledDepartureTime").alias("departure"))
+    reported = fixed(flight.groupBy(FLIGHT_KEY, "FeedDate").agg(F.max("departure").alias("departure")))
+    newest = reported.agg(F.max("FeedDate")).first()[0]
+    end = F.least(F.greatest(F.max("FeedDate"), F.max("departure")), F.lit(newest).cast("date"))
+    days = reported.groupBy(FLIGHT_KEY).agg(F.min("FeedDate").alias("first"), end.alias("end")).select(
+        FLIGHT_KEY, F.explode(F.sequence("first", "end")).alias("FeedDate"))
+    tracked = days.join(reported.select(FLIGHT_KEY, "FeedDate", F.lit(True).alias("seen")), [FLIGHT_KEY, "FeedDate"], "left").select(
+        FLIGHT_KEY, "FeedDate", F.coalesce("seen", F.lit(False)).alias("IsReported"))
+    return store_table(tracked, fs.staging_layer(spark, "record-tracking", root), "SatelliteFlightRecordTracking")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultkit.functions.audit import LOAD_TIME, RECORD_SOURCE
-from vaultkit.operators.links import build_link
+from vaultkit.operators.links import JOIN_TYPES, build_link, chain_links
 from vaultkit.operators.staging import hub, satellite, stage
 from vaultkit.sources.catalog import Layer, store_table
 
@@ -47,6 +47,9 @@ class LinkSpec:
 
     ``on`` pairs a left column with a right column; ``columns`` are the
     business columns kept after the link key, audit columns and parent keys.
+    ``more`` adds further entities to an inner link, each with pairs of a left
+    column and its own. With ``how`` as ``semi`` or ``anti`` the link holds the
+    left rows that have, or lack, a partner, and its key hashes the left key.
     """
 
     table: str
@@ -58,6 +61,15 @@ class LinkSpec:
     how: str = "inner"
     null_safe: bool = False
     broadcast: bool | None = True
+    more: tuple[tuple[str, tuple[tuple[str, str], ...]], ...] = ()
+
+    def __post_init__(self):
+        if self.more and (self.how != "inner" or self.null_safe):
+            raise ValueError(f"link {self.table}: only plain inner links take more than two entities")
+
+    @property
+    def entities(self) -> tuple[str, ...]:
+        return self.left, self.right, *(name for name, _ in self.more)
 
 
 @dataclass(frozen=True)
@@ -87,13 +99,22 @@ def store_entity(staged: DataFrame, entity: Entity, layer: Layer) -> dict[str, D
     }
 
 
-def link_frame(spec: LinkSpec, left_entity: Entity, right_entity: Entity, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Build a link from two staged frames according to its spec."""
-    columns = [spec.hash_key, LOAD_TIME, RECORD_SOURCE, left_entity.hash_key, right_entity.hash_key, *spec.columns]
-    return build_link(
-        left, right, list(spec.on), spec.hash_key, [left_entity.hash_key, right_entity.hash_key], columns,
-        how=spec.how, null_safe=spec.null_safe, broadcast=spec.broadcast,
-    )
+def link_frame(spec: LinkSpec, model: Model, staged: Mapping[str, DataFrame]) -> DataFrame:
+    """Build a link from the staged frames of its entities according to its spec."""
+    entities = [model.entity(name) for name in spec.entities]
+    parents = [e.hash_key for e in entities]
+    if JOIN_TYPES.get(spec.how.lower()) in ("left_semi", "left_anti"):
+        parents = parents[:1]
+    columns = [spec.hash_key, LOAD_TIME, RECORD_SOURCE, *parents, *spec.columns]
+    if not spec.more:
+        return build_link(staged[spec.left], staged[spec.right], list(spec.on), spec.hash_key, parents, columns,
+                          how=spec.how, null_safe=spec.null_safe, broadcast=spec.broadcast)
+    sides = []
+    for k, (entity, pairs) in enumerate(zip(entities[1:], (spec.on, *(on for _, on in spec.more)), strict=True)):
+        # Under names of their own, columns that several entities share stay apart.
+        renamed = [F.col(c).alias(f"_side{k}_{c}") for _, c in pairs]
+        sides.append((staged[entity.name].select(entity.hash_key, *renamed), [(a, f"_side{k}_{c}") for a, c in pairs]))
+    return chain_links(staged[spec.left], sides, spec.hash_key, parents, columns, broadcast=spec.broadcast)
 
 
 def load_model(model: Model, read: Callable[[str], DataFrame], layer: Layer, load_ts=None,
@@ -109,9 +130,7 @@ def load_model(model: Model, read: Callable[[str], DataFrame], layer: Layer, loa
         staged[e.name] = stage_entity(src, e, load_ts)
         stored.update(store_entity(staged[e.name], e, layer))
     for spec in model.links:
-        le, re_ = model.entity(spec.left), model.entity(spec.right)
-        frame = link_frame(spec, le, re_, staged[spec.left], staged[spec.right])
-        stored[spec.table] = store_table(frame, layer, spec.table)
+        stored[spec.table] = store_table(link_frame(spec, model, staged), layer, spec.table)
     return stored
 
 
@@ -119,7 +138,8 @@ def model_from_dict(description: Mapping) -> Model:
     """Build a model from a plain description (as loaded from JSON or YAML).
 
     ``{"entities": [{"name", "source", "record_source", "keys", "attributes"}],
-    "links": [{"table", "hash_key", "left", "right", "on": [[l, r], ...], ...}]}``
+    "links": [{"table", "hash_key", "left", "right", "on": [[l, r], ...],
+    "more": [{"entity", "on"}], ...}]}``
     """
     entities = tuple(
         Entity(
@@ -135,12 +155,13 @@ def model_from_dict(description: Mapping) -> Model:
             table=lk["table"], hash_key=lk["hash_key"], left=lk["left"], right=lk["right"],
             on=tuple(tuple(p) for p in lk["on"]), columns=tuple(lk.get("columns", ())),
             how=lk.get("how", "inner"), null_safe=lk.get("null_safe", False), broadcast=lk.get("broadcast", True),
+            more=tuple((m["entity"], tuple(tuple(p) for p in m["on"])) for m in lk.get("more", ())),
         )
         for lk in description.get("links", ())
     )
     names = {e.name for e in entities}
     for lk in links:
-        for side in (lk.left, lk.right):
+        for side in lk.entities:
             if side not in names:
                 raise ValueError(f"link {lk.table} names unknown entity {side}")
     return Model(entities, links)

@@ -73,15 +73,15 @@ def satellite_by_date_key(spark: SparkSession, source_dir: str, load_ts: str = D
                           root: str | None = None) -> DataFrame:
     """Store the flight satellite in one folder per departure date key and read it back.
 
-    Rows are range-partitioned by (date key, hash key) before the write: light
-    days share a task, a busy day is split across several, and each day ends
+    Rows are range-partitioned by (date key, hash key, message) before the write:
+    light days share a task, a busy day or flight is split across several, and each day ends
     up in few files however many tasks read the source. Only the date keys
     present in the frame are replaced.
     """
     staged = stage_entity(fs.read(spark, source_dir, "flight"), fs.FLIGHT, load_ts)
-    sat = satellite(staged, fs.FLIGHT.hash_key, fs.FLIGHT.attributes).withColumn(
-        "DepartureDateKey", F.date_format("ScheduledDepartureTime", "yyyyMMdd"))
-    laid_out = sat.repartitionByRange("DepartureDateKey", fs.FLIGHT.hash_key)
+    day = F.date_format("ScheduledDepartureTime", "yyyyMMdd")
+    laid_out = satellite(staged.repartitionByRange(day, fs.FLIGHT.hash_key, "FlightId"), fs.FLIGHT.hash_key,
+                         fs.FLIGHT.attributes).withColumn("DepartureDateKey", day)
     return store_table(laid_out, fs.staging_layer(spark, "by-date-key", root), fs.FLIGHT.satellite_table,
                        mode="overwrite_partitions", partition_by=["DepartureDateKey"])
 

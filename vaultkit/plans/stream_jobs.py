@@ -11,21 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultkit.functions.audit import LOAD_TIME, RECORD_SOURCE
-from vaultkit.functions.hashing import attribute_hash, hash_key
-from vaultkit.operators.history import MARKER
+from vaultkit.functions.hashing import hash_key
 from vaultkit.plans import flightsearch as fs
 from vaultkit.session import new_run_dir
-from vaultkit.streaming.state import POSITION, position_text, stateful_changes
 from vaultkit.streaming.loads import (
-    change_merge,
+    BATCH_ID,
+    MONTH,
+    changes_writer,
     checkpoint_folder,
-    ensure_change_tables,
-    flagged_writer,
+    departure_month,
     ensure_table,
+    new_keys_writer,
     read_back,
     read_stream,
     run_to_end,
-    stamped_writer,
 )
 
 FLIGHT_KEY = fs.FLIGHT.hash_key
@@ -36,64 +35,44 @@ def flight_feed_stream_load(spark: SparkSession, source_dir: str, root: str | No
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep an insert-only flight hub from the flight feed read as a stream.
 
-    Streaming deduplication keeps the stored flight keys in the state store;
-    each new key is stored once, with the time of the micro-batch that first
-    holds it. All messages of a key carry the same business key, so which of
-    them is kept does not change the row (colliding keys excepted, see hash_key).
+    Each new key is stored once, with the business key of its first message in
+    the micro-batch that brings it and that micro-batch's time.
     """
     base = root or new_run_dir(spark, "flight-stream")
-    layer = fs.staging_layer(spark, "flight-stream", base)
+    layer = fs.staging_layer(spark, "flight-stream", root, base)
     columns = [FLIGHT_KEY, LOAD_TIME, RECORD_SOURCE, *fs.FLIGHT_KEYS]
 
     def to_rows(batch):
         return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), F.lit(fs.FLIGHT_SOURCE).alias(RECORD_SOURCE),
-                            *fs.FLIGHT_KEYS, *fs.FLIGHT_ORDER)
+                            *fs.FLIGHT_KEYS, *fs.FLIGHT_ORDER, departure_month("ScheduledDepartureTime"))
 
-    ensure_table(spark, layer, fs.FLIGHT.hub_table, "flight", to_rows, columns)
-    first = to_rows(read_stream(spark, source_dir, "flight", max_files_per_trigger)).dropDuplicates([FLIGHT_KEY])
-    run_to_end(first, stamped_writer(layer, fs.FLIGHT.hub_table, columns), checkpoint_folder(base, fs.FLIGHT.hub_table))
-    return read_back(spark, layer, fs.FLIGHT.hub_table).select(*columns)
+    table = fs.FLIGHT.hub_table
+    ensure_table(spark, layer, table, "flight", to_rows, columns, [MONTH, BATCH_ID])
+    run_to_end(to_rows(read_stream(spark, source_dir, "flight", max_files_per_trigger)),
+               new_keys_writer(layer, table, FLIGHT_KEY, fs.FLIGHT_ORDER, columns), checkpoint_folder(base, table))
+    return read_back(spark, layer, table).select(*columns)
 
 
 def flight_satellite_stream_changes(spark: SparkSession, source_dir: str, root: str | None = None,
-                                    max_files_per_trigger: int | None = None, state: str = "table") -> DataFrame:
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Store a flight status satellite row only when a flight's descriptive attributes change.
 
-    The feed is expected in order, as a bus partition delivers it; a message
-    older than its flight's latest known message goes to
-    SatelliteFlightStatusLate instead of being lost. Rows carry their
-    micro-batch id, so a replayed batch writes nothing twice.
-
-    ``state="table"`` (the default) seeds each micro-batch from the stored
-    satellite rows of its keys and finds changes with set operations; it is
-    fast per row but reads the stored history of the batch's keys.
-    ``state="store"`` keeps each flight's last position and version in the
-    stream's state store, so a micro-batch reads no history, at the cost of
-    one Python call per flight and micro-batch; prefer it for long-running
-    streams with small micro-batches.
+    The result is the same for any order of files: a message that arrives late
+    takes its place among its flight's earlier ones.
     """
     base = root or new_run_dir(spark, "status-stream")
-    layer = fs.staging_layer(spark, "status-stream", base)
+    layer = fs.staging_layer(spark, "status-stream", root, base)
     table = "SatelliteFlightStatus"
-    stored_columns = [FLIGHT_KEY, *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES]
+    columns = [FLIGHT_KEY, *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES]
 
     def to_rows(batch):
-        return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES)
-
-    ensure_change_tables(spark, layer, table, "flight", to_rows, stored_columns)
-    stream = read_stream(spark, source_dir, "flight", max_files_per_trigger)
-    if state == "table":
-        merge = change_merge(layer, table, FLIGHT_KEY, to_rows, list(fs.FLIGHT_ORDER), STATUS_ATTRIBUTES, stored_columns)
-        run_to_end(stream, merge, checkpoint_folder(base, table))
-    elif state == "store":
-        rows = to_rows(stream).withColumns({
-            MARKER: attribute_hash(STATUS_ATTRIBUTES),
-            POSITION: position_text(list(fs.FLIGHT_ORDER)),
-        })
-        flagged = stateful_changes(rows, FLIGHT_KEY, MARKER)
-        run_to_end(flagged, flagged_writer(layer, table, stored_columns), checkpoint_folder(base, table))
-    else:
-        raise ValueError("state is 'table' or 'store'")
+        return batch.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *fs.FLIGHT_ORDER, *STATUS_ATTRIBUTES,
+                            departure_month("ScheduledDepartureTime"))
+
+    ensure_table(spark, layer, table, "flight", to_rows, columns, [MONTH])
+    ensure_table(spark, layer, table + "Messages", "flight", to_rows, columns, [MONTH, BATCH_ID])
+    run_to_end(to_rows(read_stream(spark, source_dir, "flight", max_files_per_trigger)),
+               changes_writer(layer, table, FLIGHT_KEY, list(fs.FLIGHT_ORDER), STATUS_ATTRIBUTES, columns), checkpoint_folder(base, table))
     return read_back(spark, layer, table).select(FLIGHT_KEY, "KafkaPartition", "KafkaOffset", *STATUS_ATTRIBUTES)
 
 
@@ -101,22 +80,19 @@ def booking_stream_link_load(spark: SparkSession, source_dir: str, root: str | N
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the booking-to-flight link insert-only from bookings read as a stream.
 
-    Each link key is stored once, with the time of the micro-batch that first
-    holds it; the state store remembers the keys already stored.
+    Each link key is stored once, with the time of the micro-batch that first holds it.
     """
     base = root or new_run_dir(spark, "booking-stream")
-    layer = fs.staging_layer(spark, "booking-stream", base)
-    table = "linkBookingFlight"
-    columns = ["LinkBookingFlightHashKey", LOAD_TIME, RECORD_SOURCE, "HubBookingHashKey", FLIGHT_KEY]
+    layer = fs.staging_layer(spark, "booking-stream", root, base)
+    table, key = "linkBookingFlight", "LinkBookingFlightHashKey"
+    columns = [key, LOAD_TIME, RECORD_SOURCE, "HubBookingHashKey", FLIGHT_KEY]
 
     def to_rows(batch):
-        keyed = batch.select(hash_key("BookingRef").alias("HubBookingHashKey"),
-                             hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), "BookedAt", "BookingId")
-        return keyed.withColumn("LinkBookingFlightHashKey", hash_key("HubBookingHashKey", FLIGHT_KEY)).withColumn(
-            RECORD_SOURCE, F.lit(fs.BOOKING_SOURCE))
-
-    ensure_table(spark, layer, table, "booking", to_rows, columns)
-    first = to_rows(read_stream(spark, source_dir, "booking", max_files_per_trigger)).dropDuplicates(
-        ["LinkBookingFlightHashKey"])
-    run_to_end(first, stamped_writer(layer, table, columns), checkpoint_folder(base, table))
+        keyed = batch.select(hash_key("BookingRef").alias("HubBookingHashKey"), hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY),
+                             "BookedAt", "BookingId", departure_month("ScheduledDepartureTime"))
+        return keyed.withColumn(key, hash_key("HubBookingHashKey", FLIGHT_KEY)).withColumn(RECORD_SOURCE, F.lit(fs.BOOKING_SOURCE))
+
+    ensure_table(spark, layer, table, "booking", to_rows, columns, [MONTH, BATCH_ID])
+    run_to_end(to_rows(read_stream(spark, source_dir, "booking", max_files_per_trigger)),
+               new_keys_writer(layer, table, key, ["BookedAt", "BookingId"], columns), checkpoint_folder(base, table))
     return read_back(spark, layer, table).select(*columns)

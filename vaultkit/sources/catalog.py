@@ -88,9 +88,17 @@ def new_version_folder(folder: str) -> str:
 
 
 def reads_folder(df: DataFrame, folder: str) -> bool:
-    """True if the frame reads any file inside ``folder``."""
-    prefix = _strip_scheme(folder).rstrip("/") + "/"
-    return any(_strip_scheme(f).startswith(prefix) for f in df.inputFiles())
+    """True if the frame scans ``folder``, a folder inside it, or one that holds it."""
+    own = _strip_scheme(folder).rstrip("/") + "/"
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in (leaves.apply(k) for k in range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation" or leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
+            continue
+        roots = leaf.relation().location().rootPaths()
+        for root in (_strip_scheme(roots.apply(k).toString()).rstrip("/") + "/" for k in range(roots.size())):
+            if root.startswith(own) or own.startswith(root):
+                return True
+    return False
 
 
 def merged_schema(old: StructType, new: StructType) -> StructType:
@@ -139,7 +147,8 @@ def store_table(df: DataFrame, layer: Layer, table: str, mode: str = "overwrite"
 
     ``overwrite`` replaces the table's rows with a new version folder.
     ``append`` adds the rows, keeping duplicates; added columns are allowed
-    (older rows read them as NULL) but type changes are rejected before writing.
+    (older rows read them as NULL) but type changes are rejected before writing,
+    and so is a name that is registered under another root.
     ``overwrite_partitions`` replaces only the partitions present in the frame.
     A managed table of the same name, or a frame that reads the folder it would
     overwrite, is refused. The catalog entry is declared after the write.
@@ -156,6 +165,8 @@ def store_table(df: DataFrame, layer: Layer, table: str, mode: str = "overwrite"
     if current is not None and _is_managed(spark, name):
         raise ValueError(f"refusing to replace managed table {name}")
     if current is not None and not _strip_scheme(current).rstrip("/").startswith(_strip_scheme(folder).rstrip("/") + "/"):
+        if mode == "append":
+            raise ValueError(f"refusing to append to {name}: its rows are in {current}, not under {layer.root}")
         current = None  # registered elsewhere: this layer starts its own copy
     old_schema = spark.table(name).schema if current is not None else None
     schema = df.schema if old_schema is None or mode == "overwrite" else merged_schema(old_schema, df.schema)

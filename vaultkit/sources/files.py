@@ -14,25 +14,15 @@ def source_path(source_dir: str, name: str) -> str:
     return join_path(source_dir, f"{name}.parquet")
 
 
-MAX_SPREAD = 64
-
-
-def spread(df: DataFrame, max_partitions: int = MAX_SPREAD) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over more tasks when its files yield fewer splits than the session's parallelism.
 
     A Parquet row group is never split, so a large extract written as one
-    row group would otherwise be hashed and written by one task. The target
-    is the session's parallelism, at most ``max_partitions``, so a small
-    reference table on a large cluster is not cut into thousands of empty
-    tasks. A scan of many files already has enough splits and is returned
-    unchanged.
+    row group would otherwise be hashed and written by one task. A scan of many
+    files already has enough splits and is returned unchanged.
     """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, max_partitions)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if splits < target else df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None,
@@ -46,21 +36,22 @@ def read_source(spark: SparkSession, source_dir: str, name: str, schema: StructT
 
 
 def read_declared(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a known source with its declared schema and check the file agrees.
+    """Read a known source with its declared schema and check that its files agree.
 
-    Parquet files are read with the declared schema; a file missing a declared
-    column or holding it with another type fails here instead of loading NULLs.
+    The executors merge the schemas of all files. A column that the files lack,
+    hold with another type or hold beside the declared ones fails here instead
+    of loading NULLs. (A column that only some files lack does read as NULL.)
     """
     declared = SOURCES[name]
     path = source_path(source_dir, name)
-    actual = spark.read.parquet(path).schema
+    actual = spark.read.option("mergeSchema", "true").parquet(path).schema
     found = {f.name: f.dataType for f in actual.fields}
     problems = [
         f"{f.name}: expected {f.dataType.simpleString()}, found "
         + (found[f.name].simpleString() if f.name in found else "nothing")
         for f in declared.fields
         if found.get(f.name) != f.dataType
-    ]
+    ] + [f"{c}: not declared" for c in found if c not in declared.names]
     if problems:
         raise ValueError(f"{path} does not match the declared {name} schema: " + "; ".join(problems))
     return spread(spark.read.schema(declared).parquet(path))

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultkit.functions.audit import LOAD_TIME, now_utc_text
 from vaultkit.functions.hashing import attribute_hash
-from vaultkit.operators.history import MARKER, last_by
+from vaultkit.operators.history import MARKER, first_by
 from vaultkit.operators.sequence import keep_changes, time_bucket
-from vaultkit.session import join_path
+from vaultkit.session import fixed, join_path
 from vaultkit.sources.catalog import Layer, layer_table, store_table
-from vaultkit.sources.files import spread
 from vaultkit.sources.schemas import SOURCES
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of a source's Parquet files in ``source_dir`` with its declared schema.
+    """A streaming read of a source's Parquet files with its declared schema.
 
-    Files named ``<name>.parquet`` or starting so (``flight.parquet-0001``) belong to the source.
+    The source is ``<source_dir>/<name>.parquet``, a file or a folder of part
+    files; further files beside it may start so (``flight.parquet-0001``).
     """
-    reader = spark.readStream.schema(SOURCES[name]).option("pathGlobFilter", f"{name}.parquet*")
+    reader = spark.readStream.schema(SOURCES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(join_path(source_dir, f"{name}.parquet*"))
 
 
 def run_to_end(stream: DataFrame, merge: Callable[[DataFrame, int], None], checkpoint: str,
@@ -43,114 +43,69 @@ def run_to_end(stream: DataFrame, merge: Callable[[DataFrame, int], None], check
 
 
 BATCH_ID = "StreamBatchId"
+MONTH = "DepartureMonth"
 
 
-def change_merge(layer: Layer, table: str, key: str, to_rows: Callable[[DataFrame], DataFrame],
-                 order: Sequence[str], attributes: Sequence[str], columns: Sequence[str],
-                 bucket_unit: str = "hour") -> Callable[[DataFrame, int], None]:
-    """A micro-batch merge that stores a row only when the key's attributes change.
+def departure_month(column: str) -> Column:
+    """The month that a flight's rows are stored under; part of its key, so all of them are."""
+    return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit("none")).alias(MONTH)
 
-    ``order`` (its first column a timestamp) orders a key's rows. Each batch
-    is seeded with the key's latest stored row and compared along the order,
-    the first row with the stored one. Stored rows carry the micro-batch id:
-    a replayed batch finds its id and writes nothing again. Messages older
-    than their key's latest stored row arrived out of order; they are written
-    to ``<table>Late`` with the batch id instead of being lost, and the
-    satellite stays append-only. The state is always read as it was before
-    the batch, so both writes can be repeated safely.
-    """
-    order = list(order)
-    late_table = table + "Late"
-
-    def has_batch(frame: DataFrame | None, batch_id: int) -> bool:
-        return frame is not None and frame.where(F.col(BATCH_ID) == batch_id).limit(1).count() > 0
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        existing = layer_table(spark, layer, table)
-        late_stored = layer_table(spark, layer, late_table)
-        write_changes = not has_batch(existing, batch_id)
-        write_late = not has_batch(late_stored, batch_id)
-        if not (write_changes or write_late):
-            return
-        rows = to_rows(spread(batch)).withColumn(MARKER, attribute_hash(list(attributes)))
-        position = F.struct(*[F.col(c) for c in order])
-        late = rows.limit(0)
-        if existing is not None:
-            before = existing.where(F.col(BATCH_ID) != batch_id).join(rows.select(key).distinct(), key, "left_semi")
-            latest = last_by(before.withColumn(MARKER, attribute_hash(list(attributes))), [key], order, [*order, MARKER])
-            last_pos = latest.select(key, F.struct(*[F.col(c) for c in order]).alias("_last"))
-            flagged = rows.join(last_pos, key, "left")
-            late = flagged.where(position <= F.col("_last")).drop("_last")
-            rows = flagged.where(F.col("_last").isNull() | (position > F.col("_last"))).drop("_last")
-            seq = rows.withColumn("_seed", F.lit(False)).unionByName(latest.withColumn("_seed", F.lit(True)),
-                                                                   allowMissingColumns=True)
-        else:
-            seq = rows.withColumn("_seed", F.lit(False))
-        if write_changes:
-            changes = keep_changes(seq, [key], order, MARKER, time_bucket(order[0], bucket_unit))
-            store_table(changes.where(~F.col("_seed")).select(*columns).withColumn(BATCH_ID, F.lit(batch_id).cast("long")),
-                        layer, table, mode="append")
-        if write_late:
-            store_table(late.select(*columns).withColumn(BATCH_ID, F.lit(batch_id).cast("long")), layer, late_table, mode="append")
-
-    return merge
-
-
-def stamped_writer(layer: Layer, table: str, columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """Append a micro-batch stamped with its load time (the micro-batch's time) and id.
-
-    A micro-batch whose id the table already holds is skipped, so a replay
-    adds nothing.
+
+def _of_months(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the months that a micro-batch touches."""
+    months = [r[MONTH] for r in batch.select(MONTH).distinct().collect()]
+    return stored.where(F.col(MONTH).isin(months))
+
+
+def new_keys_writer(layer: Layer, table: str, key: str, order: Sequence[str], columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """Store the keys of each micro-batch that the table lacks, each with its first row by ``order``.
+
+    Rows lie in one partition per month and micro-batch. A replay compares with
+    the other micro-batches' rows and overwrites its own partitions, so one that
+    stopped halfway is completed and one that had finished stays as it was.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        held = [c for c in columns if c != LOAD_TIME]
+        first = fixed(first_by(batch, [key], list(order), [*held, MONTH]))
         stored = layer_table(batch.sparkSession, layer, table)
-        if stored is not None and stored.where(F.col(BATCH_ID) == batch_id).limit(1).count() > 0:
-            return
-        stamped = batch.withColumns({LOAD_TIME: F.lit(now_utc_text()).cast("timestamp_ntz"),
-                                     BATCH_ID: F.lit(batch_id).cast("long")})
-        store_table(stamped.select(*columns, BATCH_ID), layer, table, mode="append")
+        others = _of_months(stored.where(F.col(BATCH_ID).isNull() | (F.col(BATCH_ID) != batch_id)), first)
+        new = fixed(first.join(others.select(key), key, "left_anti").withColumns(
+            {LOAD_TIME: F.lit(now_utc_text()).cast("timestamp_ntz"), BATCH_ID: F.lit(batch_id).cast("long")}))
+        store_table(new.select(*columns, MONTH, BATCH_ID), layer, table, "overwrite_partitions", [MONTH, BATCH_ID])
 
     return write
 
 
-def flagged_writer(layer: Layer, table: str, columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """Write a micro-batch of flagged rows: changes to ``table``, late rows to ``<table>Late``.
+def changes_writer(layer: Layer, table: str, key: str, order: Sequence[str], attributes: Sequence[str],
+                   columns: Sequence[str], bucket_unit: str = "hour") -> Callable[[DataFrame, int], None]:
+    """Keep in ``table`` the messages that change their key's attributes, whatever order files arrive in.
 
-    Each part is written only if its table does not hold the micro-batch id
-    yet, so a replayed batch adds nothing.
+    All messages go to ``<table>Messages``, one partition per month and
+    micro-batch. The changes of the months that a micro-batch touches are then
+    found anew among all their messages and replace those months' partitions.
+    Both writes give the same partitions when they are repeated.
     """
-    late_table = table + "Late"
+    log = table + "Messages"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stamped = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        for name, flag in ((table, False), (late_table, True)):
-            stored = layer_table(spark, layer, name)
-            if stored is not None and stored.where(F.col(BATCH_ID) == batch_id).limit(1).count() > 0:
-                continue
-            store_table(stamped.where(F.col("_late") == flag).select(*columns, BATCH_ID), layer, name, mode="append")
+        rows = batch.select(*columns, MONTH).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        store_table(rows, layer, log, "overwrite_partitions", [MONTH, BATCH_ID])
+        messages = _of_months(layer_table(batch.sparkSession, layer, log), batch).withColumn(MARKER, attribute_hash(list(attributes)))
+        changes = keep_changes(messages, [key], list(order), MARKER, time_bucket(order[0], bucket_unit))
+        store_table(changes.select(*columns, MONTH), layer, table, "overwrite_partitions", [MONTH])
 
     return write
 
 
-def ensure_table(spark: SparkSession, layer: Layer, table: str, source: str,
-                 to_rows: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> None:
+def ensure_table(spark: SparkSession, layer: Layer, table: str, source: str, to_rows: Callable[[DataFrame], DataFrame],
+                 columns: Sequence[str], partition_by: Sequence[str]) -> None:
     """Declare the target table (empty) before the first micro-batch, so readers always find it."""
     if layer_table(spark, layer, table) is None:
         empty = to_rows(spark.createDataFrame([], SOURCES[source]))
-        if LOAD_TIME not in empty.columns:
-            empty = empty.withColumn(LOAD_TIME, F.lit(None).cast("timestamp_ntz"))
-        store_table(empty.select(*columns).withColumn(BATCH_ID, F.lit(None).cast("long")), layer, table)
-
-
-def ensure_change_tables(spark: SparkSession, layer: Layer, table: str, source: str,
-                         to_rows: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> None:
-    """Declare a change-merge satellite and its late-row table, both with the batch id column."""
-    for name in (table, table + "Late"):
-        if layer_table(spark, layer, name) is None:
-            empty = to_rows(spark.createDataFrame([], SOURCES[source])).select(*columns)
-            store_table(empty.withColumn(BATCH_ID, F.lit(None).cast("long")), layer, name)
+        for name, kind in ((LOAD_TIME, "timestamp_ntz"), (BATCH_ID, "long")):
+            if name not in empty.columns:
+                empty = empty.withColumn(name, F.lit(None).cast(kind))
+        store_table(empty.select(*columns, *partition_by), layer, table, "overwrite_partitions", list(partition_by))
 
 
 def read_back(spark: SparkSession, layer: Layer, table: str) -> DataFrame:
