@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from vaultkit.llm import vector_dedup, vector_search
 
-ODD = [None, [0.0] * 8, [float("nan")] * 8, [1.0, None, 0, 0, 0, 0, 0, 0], [float("inf")] + [0.0] * 7, [1.0, 2.0]]
+ODD = [None, [0.0] * 8, [float("nan")] * 8, [1.0, None] + [0.0] * 6, [float("inf")] + [0.0] * 7, [1.0, 2.0]]
 
 
 def table(spark, points, labels, extra="query int"):

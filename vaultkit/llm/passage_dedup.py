@@ -53,16 +53,22 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(keys: np.ndarray, of_row: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Row, first word, number of windows and anchor of each maximal run of windows with one anchor."""
+    """Row, first word, number of windows, anchor and its occurrences (1, or 2 for more) of each maximal run of windows with one anchor."""
     if len(keys) < length:
-        return tuple(np.zeros((3, 0), np.int64)) + (np.zeros(0, np.uint64),)
-    anchor = _window_minimum(run_hashes(keys, ANCHOR), length - ANCHOR + 1)
+        return *np.zeros((3, 0), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    runs, width = run_hashes(keys, ANCHOR), length - ANCHOR + 1
+    anchor = _window_minimum(runs, width)
     row = np.repeat(np.arange(len(of_row) - 1), np.diff(of_row))[:len(anchor)]
     inside = np.arange(len(anchor)) + length <= of_row[row + 1]
     at = np.flatnonzero(inside)
     fresh = np.append(True, (np.diff(at) > 1) | (row[at[1:]] != row[at[:-1]]) | (anchor[at[1:]] != anchor[at[:-1]]))[:len(at)]
     begin = np.flatnonzero(fresh)
-    return row[at[begin]], at[begin], np.diff(np.append(begin, len(at))), anchor[at[begin]]
+    first, windows = at[begin], np.diff(np.append(begin, len(at)))
+    # Where words repeat in a cycle, a stretch holds its anchor, and perhaps equal windows, more than once.
+    place = np.arange(2 * width - 1)
+    own = runs[np.minimum(first[:, None] + place, len(runs) - 1)] == anchor[first][:, None]
+    often = (own & (place < (windows + width - 1)[:, None])).sum(1)
+    return row[first], first, windows, anchor[first], np.where((often > 1) | (windows > width), 2, 1)
 
 
 def _text_key(text: Column) -> list[Column]:
@@ -84,15 +90,15 @@ def _find_stretches(docs: DataFrame, length: int) -> DataFrame:
             for block in text_arrays.blocks(batch.column(2)):
                 found = text_arrays.words(block)
                 keys = text_arrays.word_hashes(block, found)
-                row, first, windows, anchor = stretches(keys, found.of_row, length)
+                row, first, windows, anchor, times = stretches(keys, found.of_row, length)
                 place = pa.array(block.first + row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(place), batch.column(1).take(place), pa.array(anchor.view(np.int64)),
                      pa.array(_digest(keys, first, windows + length - 1).view(np.int64)),
-                     pa.array((first - found.of_row[row]).astype(np.int32)), pa.array(windows.astype(np.int32))],
-                    ["key_a", "key_b", "anchor", "stretch", "first", "windows"])
+                     pa.array((first - found.of_row[row]).astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(times.astype(np.int32))],
+                    ["key_a", "key_b", "anchor", "stretch", "first", "windows", "times"])
 
-    return docs.mapInArrow(run, "key_a long, key_b int, anchor long, stretch long, first int, windows int")
+    return docs.mapInArrow(run, "key_a long, key_b int, anchor long, stretch long, first int, windows int, times int")
 
 
 def _cut_out(texts: DataFrame, length: int, with_words: bool) -> DataFrame:
@@ -179,7 +185,7 @@ def repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> Da
     """Distinct texts with repeated windows: key, ``text`` and ``ranges`` of words to remove."""
     texts = docs.where(F.length(text_col) >= 2 * length - 1).select(*_text_key(F.col(text_col)), F.col(text_col).alias("text"))
     found = fixed(_find_stretches(texts, length))
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    anchors = found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1")
     different = found.join(fixed(anchors.select("anchor")), "anchor", "left_semi")
     listed = fixed(different.groupBy("anchor", "stretch").agg(F.count("*").alias("n")).groupBy("anchor").agg(
         (F.count("*") > COMMON_ANCHOR).alias("common")))

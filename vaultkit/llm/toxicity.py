@@ -1,12 +1,14 @@
 """Toxicity scores from a small recurrent network over characters and words.
 
 A text is read in overlapping windows of words. Each word enters as an embedding
-of the word itself beside the mean embedding of its character triples; a gated
+of the word itself beside the embeddings of its runs of letters; a gated
 recurrent layer reads the window in both directions, attention pools its states,
 and a logistic unit gives the window's score. A text scores as its worst window.
 
-Labels belong to texts, not windows, so training starts with every window of a
-toxic text marked toxic, and then keeps the mark only where the network agrees.
+Labels belong to texts, not windows. So two networks first learn from half of the
+texts each, with every window of a toxic text marked toxic; each then marks the
+windows of the other half, which it can't have learned by heart. The network that
+scores learns from these marks.
 
 Defined results: a text that is NULL, empty or without words scores 0; repeated
 rows score alike; other columns stay; without labels of both kinds all score 0.
@@ -27,18 +29,20 @@ from vaultkit.llm import text_arrays
 
 WINDOW, STRIDE = 32, 16
 WIDTH, HIDDEN = 12, 12
-WORD_BUCKETS, TRIPLE_BUCKETS = 1 << 14, 1 << 13
+WORD_BUCKETS, LETTER_BUCKETS = 1 << 14, 1 << 15
 #: Labelled texts of each kind that the network learns from, on average, and the most windows of one text among them.
-SAMPLE_TEXTS, TEXT_WINDOWS = 1200, 48
+SAMPLE_TEXTS, TEXT_WINDOWS = 1200, 32
+#: Windows that the final network reads in training, repeats counted.
+WINDOWS_READ = 60_000
 _LETTERS = text_arrays.byte_set(bytes(range(128, 256)) + b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 @dataclass
 class Vocabulary:
-    """Distinct words of some texts: bucket, and character triples in a row with each word's first."""
+    """Distinct words of some texts: bucket, and runs of letters in a row with each word's first."""
 
     word: np.ndarray
-    triples: np.ndarray
+    letters: np.ndarray
     first: np.ndarray
 
 
@@ -47,14 +51,16 @@ def read_words(block: text_arrays.Block) -> tuple[Vocabulary, np.ndarray, np.nda
     found = text_arrays.words(block, _LETTERS)
     keys, at, number = np.unique(text_arrays.word_hashes(block, found, text_arrays.LOWER), return_index=True, return_inverse=True)
     starts, sizes = found.starts[at], (found.ends - found.starts)[at]
-    # Triples of "<word>": one per byte, each with its neighbours or the edge.
+    # Runs of four letters of "<word>": one per byte, with the one before and the two after it, or the edge.
     first = np.cumsum(sizes) - sizes
     place = np.arange(sizes.sum()) - np.repeat(first, sizes)
     position, last = place + np.repeat(starts, sizes), np.repeat(sizes, sizes) - 1
-    data = np.append(text_arrays.LOWER[block.data], 0).astype(np.uint64)
-    before, after = np.where(place > 0, data[position - 1], 1), np.where(place < last, data[position + 1], 2)
-    triples = text_arrays.mixed(before << np.uint64(16) | data[position] << np.uint64(8) | after) % np.uint64(TRIPLE_BUCKETS)
-    return Vocabulary((keys % np.uint64(WORD_BUCKETS)).astype(np.int64), triples.astype(np.int64), first), number, found.of_row
+    data = np.append(text_arrays.LOWER[block.data], [0, 0]).astype(np.uint64)
+    run = np.where(place > 0, data[position - 1], 1) << np.uint64(8) | data[position]
+    for k in (1, 2):
+        run = run << np.uint64(8) | np.where(place + k <= last, data[position + k], 2)
+    letters = text_arrays.mixed(run) % np.uint64(LETTER_BUCKETS)
+    return Vocabulary((keys % np.uint64(WORD_BUCKETS)).astype(np.int64), letters.astype(np.int64), first), number, found.of_row
 
 
 def windows(of_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,15 +81,15 @@ class Network:
     def __init__(self, seed: int = 0):
         draw = np.random.default_rng(seed)
         make = lambda *shape: (draw.standard_normal(shape) * (0.1 if shape[0] > 1000 else shape[0] ** -0.5)).astype(np.float32)
-        self.weights = {"word": make(WORD_BUCKETS, WIDTH), "triple": make(TRIPLE_BUCKETS, WIDTH), "in": make(2 * WIDTH, 6 * HIDDEN),
+        self.weights = {"word": make(WORD_BUCKETS, WIDTH), "letters": make(LETTER_BUCKETS, WIDTH), "in": make(2 * WIDTH, 6 * HIDDEN),
                         "bias": np.zeros(6 * HIDDEN, np.float32), "left": make(HIDDEN, 3 * HIDDEN), "right": make(HIDDEN, 3 * HIDDEN),
                         "attend": make(2 * HIDDEN, HIDDEN), "query": make(HIDDEN), "out": make(2 * HIDDEN), "shift": np.zeros(1, np.float32)}
 
     def _inputs(self, words: Vocabulary, known: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
         """Each word's vector, and its part in the gates of both directions; a last row of zeros stands for no word."""
         w = self.weights
-        sizes = np.diff(np.append(words.first, len(words.triples)))
-        letters = np.add.reduceat(w["triple"][words.triples], words.first) / sizes[:, None].astype(np.float32)
+        sizes = np.diff(np.append(words.first, len(words.letters)))
+        letters = np.add.reduceat(w["letters"][words.letters], words.first) / np.sqrt(sizes)[:, None].astype(np.float32)
         x = np.concatenate([w["word"][words.word] * known, letters], 1)
         return x, np.concatenate([x @ w["in"] + w["bias"], np.zeros((1, 6 * HIDDEN), np.float32)])
 
@@ -157,24 +163,20 @@ class Network:
         d_gates = d_gates[:-1]
         g["in"], g["bias"] = x.T @ d_gates, d_gates.sum(0)
         d_x = d_gates @ w["in"].T
-        g["word"], g["triple"] = np.zeros_like(w["word"]), np.zeros_like(w["triple"])
+        g["word"], g["letters"] = np.zeros_like(w["word"]), np.zeros_like(w["letters"])
         np.add.at(g["word"], words.word, d_x[:, :WIDTH] * known)
-        sizes = np.diff(np.append(words.first, len(words.triples)))
-        np.add.at(g["triple"], words.triples, np.repeat(d_x[:, WIDTH:] / sizes[:, None].astype(np.float32), sizes, 0))
+        sizes = np.diff(np.append(words.first, len(words.letters)))
+        np.add.at(g["letters"], words.letters, np.repeat(d_x[:, WIDTH:] / np.sqrt(sizes)[:, None].astype(np.float32), sizes, 0))
         return g
 
-    def fit(self, texts: list[str], toxic: np.ndarray, epochs: int = 8, batch: int = 256, seed: int = 1) -> None:
-        """Learn from windows of labelled texts; ``toxic`` has each window's text's label."""
+    def fit(self, texts: list[str], toxic: np.ndarray, epochs: int = 8, common: int = 3, batch: int = 128, seed: int = 1) -> None:
+        """Learn from windows of text that are toxic or not; an epoch has at most ``common`` times as many of one kind as of the other."""
         draw = np.random.default_rng(seed)
         slots = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()}
-        target, step = toxic.astype(np.float32), 0
-        sure = np.ones(len(texts), bool)
+        kinds, step = [np.flatnonzero(toxic), np.flatnonzero(~toxic)], 0
+        most = common * min(map(len, kinds))
         for epoch in range(epochs):
-            if epoch >= 2:
-                # A window of a toxic text counts as toxic or clean once the network says so, and not in between.
-                p = self.score_texts(texts)
-                target, sure = np.where(toxic, p > 0.5, False).astype(np.float32), ~toxic | (p < 0.3) | (p > 0.6)
-            order = draw.permutation(np.flatnonzero(sure))
+            order = draw.permutation(np.concatenate([draw.permutation(k)[:most] for k in kinds]))
             for low in range(0, len(order), batch):
                 own, step = order[low:low + batch], step + 1
                 block = next(text_arrays.blocks(pa.array([texts[k] for k in own]), 1 << 30))
@@ -182,7 +184,7 @@ class Network:
                 # A word is often hidden, so that its letters have to tell.
                 known = (draw.random(len(words.word)) < 0.6)[:, None].astype(np.float32)
                 rate = 0.01 * min(1, step / 20) * (1 - 0.8 * epoch / epochs)
-                for k, g in self.gradients(words, _fill(number, of_row[:-1], of_row[1:]), target[own], known).items():
+                for k, g in self.gradients(words, _fill(number, of_row[:-1], of_row[1:]), toxic[own].astype(np.float32), known).items():
                     first, second = slots[k]
                     first += 0.1 * (g - first)
                     second += 0.01 * (g * g - second)
@@ -208,6 +210,29 @@ def _fill(number: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.where(at < end[:, None], np.append(number, 0)[np.minimum(at, len(number))], -1)
 
 
+def learn(texts: list[str], toxic: np.ndarray, half: np.ndarray, windows_read: int = WINDOWS_READ) -> Network:
+    """A network that tells which windows make texts toxic; ``half`` parts the texts in two."""
+    marks = toxic.copy()
+    for side in (False, True):
+        own = half == side
+        if toxic[own].any() and not toxic[own].all():
+            marker = Network(side + 1)
+            # With many clean windows beside them, the clean ones of toxic texts look clean.
+            marker.fit([texts[k] for k in np.flatnonzero(own)], toxic[own], _epochs(toxic[own], windows_read // 2), common=10)
+            other = np.flatnonzero(~own & toxic)
+            marks[other] = marker.score_texts([texts[k] for k in other]) > 0.9
+    network = Network()
+    if marks.any():
+        network.fit(texts, marks, _epochs(marks, windows_read))
+    return network
+
+
+def _epochs(toxic: np.ndarray, windows_read: int) -> int:
+    """How often to read the windows, so that a small sample is read more often."""
+    rare = min(toxic.sum(), (~toxic).sum())
+    return int(np.clip(windows_read / (4 * rare), 3, 60))
+
+
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           sample_texts: int = SAMPLE_TEXTS) -> Network | None:
     """Train on about ``sample_texts`` texts of each label (1 toxic, 0 not), picked by a hash of the id.
@@ -215,7 +240,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     At most TEXT_WINDOWS windows of a text are used, spread over all of it.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) > 0)).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None
@@ -238,14 +263,12 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.string()), labels], ["id", "text", "toxic"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = sample.mapInArrow(cut, f"id {kind}, text string, toxic int").toArrow().to_pandas().sort_values(["toxic", "id", "text"])
+    found = sample.mapInArrow(cut, f"id {kind}, text string, toxic int").withColumn(
+        "half", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)) == 0).toArrow().to_pandas().sort_values(["toxic", "id", "text"])
     toxic = found["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return None
-    # A few thousand windows make a small corpus; read it more often.
-    network = Network()
-    network.fit(found["text"].tolist(), toxic, epochs=int(np.clip(200_000 / len(found), 6, 30)))
-    return network
+    return learn(found["text"].tolist(), toxic, found["half"].to_numpy())
 
 
 def score(docs: DataFrame, network: Network | None, text_col: str = "text", out: str = "toxicity") -> DataFrame:
