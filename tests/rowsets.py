@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("airport", "partner_airport", "airline", "flight", "airport_revision", "booking")
+SOURCE_TABLES = ("airport", "partner_airport", "airline", "flight", "airport_revision", "booking", "table_commit")
 
 
 def norm(v):
