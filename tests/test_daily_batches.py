@@ -1,6 +1,7 @@
 """The batch-by-batch airport satellite equals a plain Python loader run batch after batch."""
 
 import hashlib
+import pathlib
 from collections import defaultdict
 
 import pytest
@@ -43,3 +44,15 @@ def test_matches_sequential_loading(spark, data_dir, folder):
     got = sorted((r["HubAirportHashKey"], r["LoadDateTime"], tuple(r[a] for a in AIRPORT_ATTRIBUTES))
                  for r in satellite_daily_batches(spark, source).collect())
     assert got == python_loader(rows)
+
+
+def test_resumes_after_the_last_finished_batch(spark, data_dir, scratch):
+    source, columns = f"{data_dir}/odd", ["HubAirportHashKey", "LoadDateTime", *AIRPORT_ATTRIBUTES]
+    files = lambda: sorted(str(p) for p in pathlib.Path(scratch).rglob("*.parquet"))
+    first = satellite_daily_batches(spark, source, root=scratch, up_to=300)
+    stored = first.count()
+    resumed = satellite_daily_batches(spark, source, root=scratch)
+    before, rows = files(), sorted(map(str, resumed.select(columns).collect()))
+    at_once = satellite_daily_batches(spark, source)
+    assert 0 < stored < len(rows) and rows == sorted(map(str, at_once.select(columns).collect()))
+    assert satellite_daily_batches(spark, source, root=scratch).count() == len(rows) and files() == before

@@ -28,7 +28,7 @@ from vaultkit.operators.sequence import keep_changes, time_bucket, with_neighbor
 from vaultkit.plans import flightsearch as fs
 from vaultkit.plans.incremental import append_new_keys
 from vaultkit.session import fixed
-from vaultkit.sources.catalog import store_table
+from vaultkit.sources.catalog import layer_table, store_table
 
 AIRPORT_KEY = fs.AIRPORT.hash_key
 FLIGHT_KEY = fs.FLIGHT.hash_key
@@ -142,7 +142,7 @@ def batch_fold(rows: DataFrame, key: str, load_time: str, batch: str, attributes
     latest stored load time of earlier batches. That circular definition only
     looks backwards in batch order, so iterating it from a first guess fixes
     at least one more batch per round and stops at the exact answer. Each
-    round cuts lineage through the shared checkpoint folder.
+    round cuts lineage through the shared folder.
     """
     text_rows = _per_batch_versions(rows, key, load_time, batch, attributes)
     prior = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
@@ -174,14 +174,31 @@ def _per_batch_versions(rows: DataFrame, key: str, load_time: str, batch: str, a
                          F.md5(F.col("_v._t")).alias(MARKER))
 
 
-def satellite_daily_batches(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """The airport satellite after loading the revision extracts one daily batch at a time."""
-    rows = airport_revision_rows(fs.read(spark, source_dir, "airport_revision"))
-    folded = batch_fold(rows, AIRPORT_KEY, LOAD_TIME, "BatchId", AIRPORT_ATTRS)
-    sat = folded.withColumn(RECORD_SOURCE, F.lit(fs.AIRPORT_SOURCE))
-    stored = store_table(sat.select(*SAT_AIRPORT_COLUMNS, "BatchId"), fs.staging_layer(spark, "daily-batches", root),
-                         fs.AIRPORT.satellite_table)
-    return stored.select(*SAT_AIRPORT_COLUMNS)
+def satellite_daily_batches(spark: SparkSession, source_dir: str, root: str | None = None, up_to: int | None = None) -> DataFrame:
+    """The airport satellite after loading the revision extracts one daily batch at a time.
+
+    Only batches after the last finished one are loaded (to ``up_to``, if given),
+    each key starting from its latest stored row. A run writes a partition named
+    for the batch it started after and then notes the last one it finished, so a
+    run that stopped halfway is replaced and a rerun without new batches writes nothing.
+    """
+    layer = fs.staging_layer(spark, "daily-batches", root)
+    table, log = fs.AIRPORT.satellite_table, fs.AIRPORT.satellite_table + "Batches"
+    notes, stored = layer_table(spark, layer, log), layer_table(spark, layer, table)
+    last = -1 if notes is None else notes.agg(F.max("BatchId")).first()[0]
+    rows = airport_revision_rows(fs.read(spark, source_dir, "airport_revision")).where(F.col("BatchId") > last)
+    rows = rows if up_to is None else rows.where(F.col("BatchId") <= up_to)
+    newest = rows.agg(F.max("BatchId")).first()[0]
+    if newest is not None or stored is None:
+        if stored is not None:
+            known = last_by(stored.where(F.col("AfterBatch") < last), [AIRPORT_KEY], [LOAD_TIME], [LOAD_TIME, *AIRPORT_ATTRS])
+            rows = rows.unionByName(known.withColumn("BatchId", F.lit(last)), allowMissingColumns=True)
+        folded = batch_fold(rows, AIRPORT_KEY, LOAD_TIME, "BatchId", AIRPORT_ATTRS).where(F.col("BatchId") > last)
+        new = folded.withColumns({RECORD_SOURCE: F.lit(fs.AIRPORT_SOURCE), "AfterBatch": F.lit(last)})
+        store_table(fixed(new.select(*SAT_AIRPORT_COLUMNS, "BatchId", "AfterBatch")), layer, table, "overwrite_partitions", ["AfterBatch"])
+        if newest is not None:
+            store_table(spark.createDataFrame([(newest,)], "BatchId int"), layer, log, mode="append")
+    return layer_table(spark, layer, table).select(*SAT_AIRPORT_COLUMNS)
 
 
 # ------------------------------------------------------------ other histories
