@@ -78,3 +78,9 @@ def test_repeated_and_missing_ids_and_no_rows(spark):
     assert sorted((r.doc_id, r.component_id) for r in near_dedup.components(docs, 2).collect()) == [(1, 1), (1, 1), (2, 1), (3, 3)]
     assert sorted(r.doc_id or 0 for r in near_dedup.deduplicate(docs, 2).collect()) == [0, 1, 1, 3]
     assert near_dedup.components(docs.limit(0), 2).count() == 0
+
+
+def test_given_documents(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.components(docs, words=2).collect()}
+    assert got == plain_components({r.doc_id: r.text for r in docs.orderBy("doc_id").collect()}, 2, 80)

@@ -68,3 +68,9 @@ def test_removed_words_equal_counting_all_windows(spark, monkeypatch):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert passage_dedup.digests(docs).count() == 0 and passage_dedup.remove_repeats(docs).count() == 0
+
+
+def test_given_documents(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passage_dedup.digests(docs).collect()}
+    assert got == plain([(r.doc_id, r.text) for r in docs.collect()], 35)
