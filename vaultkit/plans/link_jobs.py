@@ -67,7 +67,7 @@ def link_flight_departure_airport(spark: SparkSession, source_dir: str, load_ts:
     """Build and store the flight-to-departure-airport link (null-safe), read back by name."""
     flights = _staged(spark, source_dir, fs.FLIGHT, load_ts)
     airports = _staged(spark, source_dir, fs.AIRPORT, load_ts)
-    link = link_frame(fs.FLIGHT_DEPARTURE_AIRPORT, fs.FLIGHT, fs.AIRPORT, flights, airports)
+    link = link_frame(fs.FLIGHT_DEPARTURE_AIRPORT, fs.FLIGHT_VAULT, {"Flight": flights, "Airport": airports})
     return store_table(link, fs.staging_layer(spark, "departure-link", root), fs.FLIGHT_DEPARTURE_AIRPORT.table)
 
 
@@ -76,7 +76,7 @@ def link_flight_arrival_airport(spark: SparkSession, source_dir: str, load_ts: s
     """Build and store the flight-to-arrival-airport link (plain equality), read back by name."""
     flights = _staged(spark, source_dir, fs.FLIGHT, load_ts)
     airports = _staged(spark, source_dir, fs.AIRPORT, load_ts)
-    link = link_frame(fs.FLIGHT_ARRIVAL_AIRPORT, fs.FLIGHT, fs.AIRPORT, flights, airports)
+    link = link_frame(fs.FLIGHT_ARRIVAL_AIRPORT, fs.FLIGHT_VAULT, {"Flight": flights, "Airport": airports})
     return store_table(link, fs.staging_layer(spark, "arrival-link", root), fs.FLIGHT_ARRIVAL_AIRPORT.table)
 
 
