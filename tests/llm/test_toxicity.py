@@ -38,12 +38,12 @@ def test_whole_texts_and_odd_rows(spark):
                 words[draw.randrange(len(words))] = "Grumf" + word()
         rows.append((i, " ".join(words), i % 2, "x"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string")
-    network = toxicity.train(docs)
+    network = toxicity.train(docs, docs)
     late = " ".join([word() for _ in range(3000)] + ["grumftiti"] + [word() for _ in range(100)])
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "?! ..."), (4, late), (4, late), (5, late.replace("grumf", "ba"))], "doc_id long, text string")
     got = {r.doc_id: r.toxicity for r in toxicity.score(odd, network).collect()}
     assert got[1] == got[2] == got[3] == 0 and got[4] > 0.7 > got[5]
-    assert toxicity.train(docs.where("toxic = 0")) is None
+    assert toxicity.train(docs, docs.where("toxic = 0")) is None
     assert toxicity.score(docs.limit(0), network).count() == 0
 
 

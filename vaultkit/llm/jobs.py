@@ -65,7 +65,7 @@ def document_toxicity(spark: SparkSession, source_dir: str, threshold: float = 0
     docs = _read(spark, source_dir, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     labels = _read(spark, source_dir, "labels").select("doc_id", "toxic")
-    network = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    network = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score(docs, network, out="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 

@@ -233,19 +233,22 @@ def _epochs(toxic: np.ndarray, windows_read: int) -> int:
     return int(np.clip(windows_read / (4 * rare), 3, 60))
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           sample_texts: int = SAMPLE_TEXTS) -> Network | None:
     """Train on about ``sample_texts`` texts of each label (1 toxic, 0 not), picked by a hash of the id.
 
+    The sample is drawn from the labels alone, so that only its texts are moved.
     At most TEXT_WINDOWS windows of a text are used, spread over all of it.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) > 0)).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).distinct()
+    sizes = {r["toxic"]: r["n"] for r in marks.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None
     share = F.when(F.col("toxic") == 1, min(1.0, sample_texts / sizes[1])).otherwise(min(1.0, sample_texts / sizes[0]))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30)) < share)
+    chosen = marks.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30)) < share)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
+    # The sample has a fixed size, whatever the number of labels.
+    sample = texts.join(F.broadcast(chosen), "id").select("id", "text", "toxic")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,7 +265,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 ids = batch.column(0).take(pa.array(block.first + row, pa.int64()))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.string()), labels], ["id", "text", "toxic"])
 
-    kind = rows.schema["id"].dataType.simpleString()
+    kind = texts.schema["id"].dataType.simpleString()
     found = sample.mapInArrow(cut, f"id {kind}, text string, toxic int").withColumn(
         "half", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)) == 0).toArrow().to_pandas().sort_values(["toxic", "id", "text"])
     toxic = found["toxic"].to_numpy() == 1
