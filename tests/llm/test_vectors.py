@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from vaultkit.llm import vector_dedup, vector_search
@@ -61,6 +63,26 @@ def test_recall_on_given_embeddings(spark, data_dir):
     assert hits >= 0.9 * total
 
 
+def recall(spark, points, queries, **options):
+    """Share of the five nearest of some rows that are found."""
+    points = np.asarray(points, np.float32)
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": pa.FixedSizeListArray.from_arrays(
+        points.ravel(), points.shape[1]).cast(pa.list_(pa.float32()))}))
+    found = vector_search.nearest(vectors, F.col("vec_id").isin([int(q) for q in queries]), **options).toPandas().groupby("query_id").vec_id.apply(set)
+    units, hits = unit(points), 0
+    for q in queries:
+        cosine = units @ units[q]
+        cosine[q] = -2
+        hits += len(found[q] & set(np.argpartition(-cosine, 5)[:5]))
+    return hits / (5 * len(queries))
+
+
+@pytest.mark.parametrize("size", [40_000, 200_000])
+def test_recall_holds_as_the_table_grows(spark, size):
+    points = np.random.default_rng(11).standard_normal((size, 16))
+    assert recall(spark, points, range(100), curves=12) >= 0.9
+
+
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     for name, value in (("SEQUENCE", 64), ("BLOCK", 8)):
         monkeypatch.setattr(vector_dedup, name, value)

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from vaultkit.session import fixed
 
-CURVES, REACH = 64, 256
+CURVES = 64
+#: Places that a query looks at on each side of its own: one for so many distinct vectors, so that recall holds as tables grow, and at least REACH.
+REACH, VECTORS_PER_PLACE = 256, 200
 DIMENSIONS, BITS = 16, 2
 #: Vectors, on average, whose mean and spread place the grid; and curve entries in one range.
 SAMPLE, ENTRIES_PER_RANGE = 20_000, 120_000
@@ -79,7 +81,7 @@ def _coarse(vectors: np.ndarray) -> list[bytes]:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-            curves: int = CURVES, reach: int = REACH) -> DataFrame:
+            curves: int = CURVES, reach: int | None = None) -> DataFrame:
     """The ``k`` nearest other rows found for each query row: ``query_id``, ``rank``, ``id_col`` and ``score``."""
     width = vectors.where(F.col(vector_col).isNotNull()).select(F.size(vector_col).alias("n")).groupBy("n").count().orderBy(F.desc("count"), "n").first()
     rows = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col)) & (F.size(vector_col) == (width["n"] if width else 0))).select(
@@ -93,6 +95,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     first_ids = fixed(keyed.select(*keys, "id").distinct().withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1).drop("n"))
     distinct = fixed(keyed.groupBy(*keys).agg(F.min("id").alias("id"), F.max("asks").alias("asks"), F.first("vector").alias("vector")))
     total = distinct.count()
+    reach = reach or max(REACH, -(-total // VECTORS_PER_PLACE))
     share = min(1.0, SAMPLE / max(total, 1))
     sample = distinct.where(F.pmod("key_a", F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).select("vector").toArrow()
     found_schema = "query long, candidate long, coarse double"
@@ -124,17 +127,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
         coarse = raw[:, 4:].view(np.int8).astype(np.float32) * raw[:, :4].copy().view("<f4")
         curve, ids = rows["curve"].to_numpy(), rows["id"].to_numpy()
         keep, out = OFFERED * (k + 1), []
-        for at in np.flatnonzero(rows["asks"].to_numpy()):
-            low, high = max(0, at - reach), at + reach + 1
-            near = low + np.flatnonzero(curve[low:high] == curve[at])
-            score = coarse[near] @ coarse[at]
-            best = np.argpartition(-score, keep)[:keep] if len(near) > keep else np.arange(len(near))
-            out.append((np.full(len(best), ids[at]), ids[near[best]], score[best].astype(np.float64)))
+        asking = np.flatnonzero(rows["asks"].to_numpy())
+        lows = np.maximum(np.searchsorted(curve, curve[asking]), asking - reach)
+        highs = np.minimum(np.searchsorted(curve, curve[asking], "right"), asking + reach + 1)
+        for at, low, high in zip(asking, lows, highs, strict=True):
+            score = coarse[low:high] @ coarse[at]
+            best = np.argpartition(-score, keep)[:keep] if high - low > keep else np.arange(high - low)
+            out.append((np.full(len(best), ids[at]), ids[low + best], score[best].astype(np.float64)))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query", "candidate", "coarse"])
 
     entries = distinct.select("id", "asks", "vector").mapInArrow(number, "curve int, number long, id long, asks boolean, coarse binary")
-    ranges = max(1, -(-total * curves // ENTRIES_PER_RANGE))
+    # Windows end where a range ends, so ranges are much longer than windows.
+    ranges = max(1, -(-total * curves // max(ENTRIES_PER_RANGE, 32 * reach)))
     offers = entries.repartitionByRange(ranges, "curve", "number", "id").sortWithinPartitions("curve", "number", "id").mapInArrow(look_around, found_schema)
     merged = offers.groupBy("query", "candidate").agg(F.max("coarse").alias("coarse"))
     best = fixed(merged.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("coarse"), "candidate"))).where(
