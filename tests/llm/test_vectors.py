@@ -83,6 +83,14 @@ def test_recall_holds_as_the_table_grows(spark, size):
     assert recall(spark, points, range(100), curves=12) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0.02, 0.001])
+def test_recall_holds_within_a_dense_group(spark, spread):
+    draw = np.random.default_rng(13)
+    points = unit(draw.standard_normal((30_000, 16)))
+    points[:10_000] = points[0] + spread * draw.standard_normal((10_000, 16))
+    assert recall(spark, points, range(100), curves=12) >= 0.9
+
+
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     for name, value in (("SEQUENCE", 64), ("BLOCK", 8)):
         monkeypatch.setattr(vector_dedup, name, value)

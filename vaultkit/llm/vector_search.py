@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by cosine, along shifted space-filling curves.
 
 Unit vectors are projected at random to a few dimensions and numbered along a
-Hilbert curve through a shifted grid, once per curve. Spark sorts the numbers of
-each curve into ranges; a query looks at the vectors around its own number on
-every curve. The windows of all curves are merged and ranked by coarse vectors,
-and the best are ranked again by the exact cosine of the original vectors.
+Hilbert curve through a shifted grid, once per curve. The grid is so fine that
+vectors in a dense group get different numbers too, in an order by nearness. Spark
+sorts the numbers of each curve into ranges; a query looks at the vectors around
+its own number on every curve. The windows of all curves are merged and ranked by
+coarse vectors, and the best are ranked again by the exact cosine of the original
+vectors.
 
 Equal vectors are indexed once, however many rows hold them.
 
@@ -27,7 +29,7 @@ from vaultkit.session import fixed
 CURVES = 64
 #: Places that a query looks at on each side of its own: one for so many distinct vectors, so that recall holds as tables grow, and at least REACH.
 REACH, VECTORS_PER_PLACE = 256, 200
-DIMENSIONS, BITS = 16, 2
+DIMENSIONS, BITS = 16, 16
 #: Vectors, on average, whose mean and spread place the grid; and curve entries in one range.
 SAMPLE, ENTRIES_PER_RANGE = 20_000, 120_000
 #: Candidates that a curve offers each query, and that are ranked exactly, as multiples of the neighbours wanted.
@@ -52,32 +54,29 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def hilbert_numbers(cells: np.ndarray, bits: int) -> np.ndarray:
-    """Place of each grid cell (a row of ``bits``-bit coordinates) along the Hilbert curve.
+    """Place of each grid cell (a row of ``bits``-bit coordinates, 16 at most) along the Hilbert curve, as bytes that sort.
 
     From the coarsest level down, each level's corner is a Gray code; entering a
     corner mirrors and swaps the axes of the levels below it.
     """
-    axes, dims = cells.T.astype(np.int64).copy(), cells.shape[1]
+    axes = np.ascontiguousarray(cells.T, np.uint16)
     for level in range(bits - 1, 0, -1):
-        low = (1 << level) - 1
-        for d in range(dims):
-            set_ = axes[d] >> level & 1 == 1
-            swap = np.where(set_, 0, (axes[0] ^ axes[d]) & low)
-            axes[0] ^= np.where(set_, low, swap)
+        low = np.uint16((1 << level) - 1)
+        for d in range(len(axes)):
+            # All ones where the bit is set.
+            set_ = -(axes[d] >> level & 1)
+            swap = (axes[0] ^ axes[d]) & low & ~set_
+            axes[0] ^= set_ & low | swap
             axes[d] ^= swap
-    number = np.zeros(len(cells), np.int64)
-    parity = np.zeros(len(cells), np.int64)
-    for level in range(bits - 1, -1, -1):
-        for d in range(dims):
-            parity ^= axes[d] >> level & 1
-            number = number << 1 | parity
-    return number
+    corners = np.concatenate([(axes >> level & 1).astype(np.uint8) for level in range(bits - 1, -1, -1)])
+    number = np.packbits(np.bitwise_xor.accumulate(corners, 0), 0)
+    return np.ascontiguousarray(number.T).view(f"S{len(number)}").ravel()
 
 
 def _coarse(vectors: np.ndarray) -> list[bytes]:
-    """Unit vectors as a scale and one signed byte per component."""
-    scale = np.abs(vectors).max(1, keepdims=True) / 127
-    return [s.tobytes() + v.tobytes() for s, v in zip(scale.astype("<f4"), np.rint(vectors / scale).astype(np.int8), strict=True)]
+    """Unit vectors as a scale and two signed bytes per component, which tell the vectors of a dense group apart."""
+    scale = np.abs(vectors).max(1, keepdims=True) / 32767
+    return [s.tobytes() + v.tobytes() for s, v in zip(scale.astype("<f4"), np.rint(vectors / scale).astype("<i2"), strict=True)]
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -114,8 +113,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
             coarse = pa.array(_coarse(units), pa.binary())
             for c in range(curves):
                 place = ((units - centre) @ planes[c] / spread[c] + shifts[c]) / 6 + 0.5
-                cells = np.clip(place * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(units), c, np.int32)), pa.array(hilbert_numbers(cells, BITS)),
+                numbers = hilbert_numbers(np.clip(place * (1 << BITS), 0, (1 << BITS) - 1).astype(np.uint16), BITS)
+                # Through a buffer, as numpy's own byte strings lose zeros at the end.
+                fixed_size = pa.Array.from_buffers(pa.binary(numbers.itemsize), len(numbers), [None, pa.py_buffer(numbers)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(units), c, np.int32)), fixed_size.cast(pa.binary()),
                                                   batch.column(0), batch.column(1), coarse], ["curve", "number", "id", "asks", "coarse"])
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,20 +125,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
             return
         rows = pa.Table.from_batches(parts).combine_chunks()
         raw = np.frombuffer(b"".join(rows["coarse"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-        coarse = raw[:, 4:].view(np.int8).astype(np.float32) * raw[:, :4].copy().view("<f4")
+        coarse = raw[:, 4:].copy().view("<i2").astype(np.float32) * raw[:, :4].copy().view("<f4")
         curve, ids = rows["curve"].to_numpy(), rows["id"].to_numpy()
         keep, out = OFFERED * (k + 1), []
         asking = np.flatnonzero(rows["asks"].to_numpy())
         lows = np.maximum(np.searchsorted(curve, curve[asking]), asking - reach)
         highs = np.minimum(np.searchsorted(curve, curve[asking], "right"), asking + reach + 1)
         for at, low, high in zip(asking, lows, highs, strict=True):
-            score = coarse[low:high] @ coarse[at]
+            # By distance: products of rounded vectors are too inexact for those close together.
+            apart = coarse[low:high] - coarse[at]
+            score = -np.einsum("ij,ij->i", apart, apart)
             best = np.argpartition(-score, keep)[:keep] if high - low > keep else np.arange(high - low)
             out.append((np.full(len(best), ids[at]), ids[low + best], score[best].astype(np.float64)))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query", "candidate", "coarse"])
 
-    entries = distinct.select("id", "asks", "vector").mapInArrow(number, "curve int, number long, id long, asks boolean, coarse binary")
+    entries = distinct.select("id", "asks", "vector").mapInArrow(number, "curve int, number binary, id long, asks boolean, coarse binary")
     # Windows end where a range ends, so ranges are much longer than windows.
     ranges = max(1, -(-total * curves // max(ENTRIES_PER_RANGE, 32 * reach)))
     offers = entries.repartitionByRange(ranges, "curve", "number", "id").sortWithinPartitions("curve", "number", "id").mapInArrow(look_around, found_schema)
