@@ -22,3 +22,18 @@ def test_rules_and_aliases(spark):
     got = sorted(((r.page_id, (r.host, r.path, r.rule, r.verdict)) for r in url_filter.judge(pages).collect()), key=str)
     assert got == sorted(((i, e) for i, _, _, e in rows), key=str)
     assert url_filter.judge(pages.limit(0)).count() == 0
+
+
+def test_relative_and_encoded_aliases(spark):
+    rows = [
+        (1, "http://x.net/1", "<meta http-equiv='refresh' content='0; url=/es/2'>", "block"),
+        (2, "http://a.org/1", "<link rel=canonical href='http://b.org/?a=1&amp;region=2'>", "block"),
+        (3, "http://b.org/?a=1&region=2", "<link rel=canonical href=//y.net/fr/>", "block"),
+        (4, "http://c.org/d/1", "<base href='http://z.net/es/'><link rel=canonical href=3>", "block"),
+        (5, "http://e.org/d/1", "<link rel=canonical href='../2?a=1&region=2'>", "block"),
+        (6, "http://e.org/2?a=1&region=2", "<link rel=canonical href='http&#58;//y.net/es/5'>", "block"),
+        (7, "http://f.org/1", "<link rel=canonical href='//[f'>", "allow"),
+        (8, None, "<link rel=canonical href='/es/2'>", "allow"),
+    ]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in url_filter.judge(pages).collect()} == {r[0]: r[3] for r in rows}
