@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultkit.llm import (
+    byte_encoding,
     language_id,
     near_dedup,
     packing,
@@ -44,6 +45,12 @@ def document_pieces(spark: SparkSession, source_dir: str, model_path: str | None
     return piece_encoding.encode_documents(_read(spark, source_dir, "documents"), piece_encoding.PieceModel.load(path))
 
 
+def document_tokens(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Number and digest of each document's byte-level BPE ids, and the digest of the text they decode to."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return byte_encoding.encode_documents(_read(spark, source_dir, "documents"), byte_encoding.ByteModel.load(path))
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of each document, by models of the three quarters of the labelled documents that aren't held out."""
     docs = _read(spark, source_dir, "documents")
