@@ -19,6 +19,7 @@ from vaultkit.llm import (
     passage_dedup,
     piece_encoding,
     secret_scan,
+    token_alignment,
     toxicity,
     url_filter,
     vector_dedup,
@@ -51,6 +52,14 @@ def document_tokens(spark: SparkSession, source_dir: str, model_path: str | None
     return byte_encoding.encode_documents(_read(spark, source_dir, "documents"), byte_encoding.ByteModel.load(path))
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str, model_path: str | None = None, pieces_path: str | None = None) -> DataFrame:
+    """How each document's byte-level BPE tokens and SentencePiece tokens cover one another."""
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    model = byte_encoding.ByteModel.load(model_path or os.path.join(folder, "byte_bpe_50k.json"))
+    return token_alignment.align_documents(_read(spark, source_dir, "documents"), model,
+                                           pieces_path or os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of each document, by models of the three quarters of the labelled documents that aren't held out."""
     docs = _read(spark, source_dir, "documents")
