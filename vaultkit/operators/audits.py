@@ -50,3 +50,19 @@ def shared_hashes(members: DataFrame, hash_col: str = "HashKey", member: str = "
     return members.select(hash_col, member).distinct().groupBy(hash_col).agg(
         F.count(F.lit(1)).cast("int").alias("pair_count"), F.array_sort(F.collect_list(member)).alias("members")).where(
         F.col("pair_count") >= 2)
+
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Rows, NULLs and exact number of different values of every column, a struct or array being one column.
+
+    One scan. Spark gives each column's values a group of their own and combines
+    them before the shuffle, so no task holds all values of a column. Equal
+    structs may hold NULLs; an empty array or a struct of NULLs is a value.
+    """
+    plain = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    row = plain.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(f"filled{c}") for c in plain.columns],
+                    *[F.count_distinct(c).alias(f"distinct{c}") for c in plain.columns])
+    profile = F.array(*[F.struct(F.lit(name).alias("column_name"), (F.col("row_count") - F.col(f"filled{c}")).alias("null_count"),
+                                 F.col(f"distinct{c}").alias("distinct_count")) for name, c in zip(df.columns, plain.columns, strict=True)])
+    return row.select("row_count", F.explode(profile).alias("_p")).select(
+        F.lit(table).alias("table_name"), "_p.column_name", "row_count", "_p.null_count", "_p.distinct_count")

@@ -17,7 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultkit.session import fixed
+
 BUCKET = "_seq_bucket"
+RANGE = "_seq_range"
 
 
 # Fixed-width text of a timestamp cut to a unit; text order is time order.
@@ -42,6 +45,17 @@ def time_bucket(column: str, unit: str = "day") -> Column:
     return F.date_format(F.col(column), BUCKET_FORMATS[unit])
 
 
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The rows sorted into ranges of about equal size, with the range's number in ``_seq_range``.
+
+    Ranges follow the keys and then the order, so the number is a bucket that
+    splits any key, however many of its rows share a moment. The rows are
+    written to the shared folder once, since sampling them again might cut
+    elsewhere.
+    """
+    return fixed(df.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+
+
 def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str, out: str,
                   direction: str = "previous", bucket: Column | None = None) -> DataFrame:
     """Add ``out``: the ``value`` of the previous (or next) row of the same key.

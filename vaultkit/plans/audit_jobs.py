@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultkit.functions.hashing import hash_key, key_text
-from vaultkit.operators.audits import load_trace, normal_code, shared_hashes, spelling_variants
+from vaultkit.operators.audits import column_profile, load_trace, normal_code, shared_hashes, spelling_variants
 from vaultkit.operators.graph import min_label_components
 from vaultkit.operators.history import last_by
 from vaultkit.operators.sequence import time_bucket, with_neighbor
@@ -135,3 +137,9 @@ def satellite_version_retention(spark: SparkSession, source_dir: str, as_of: str
     current = last_by(commits, ["TableName"], order, ["VersionFolder"]).select("VersionFolder")
     limit = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(retention_days))
     return superseded.where(F.col("SupersededAt") < limit).join(current, "VersionFolder", "left_anti")
+
+
+def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and different values of every source column: a business key has few NULLs and many values."""
+    names = ("airport", "partner_airport", "airline", "flight", "airport_revision", "booking")
+    return reduce(DataFrame.unionByName, [column_profile(fs.read(spark, source_dir, name), name) for name in names])

@@ -16,12 +16,14 @@ from vaultkit.functions.hashing import attribute_hash, attribute_text, hash_key
 from vaultkit.operators.history import (
     MARKER,
     as_of,
+    as_of_each,
     daily_points_in_time,
     hourly_points_in_time,
     first_by,
     last_by,
     load_satellite_batch,
     satellite_history as change_history,
+    versions,
     with_validity,
 )
 from vaultkit.operators.sequence import keep_changes, time_bucket, with_neighbor
@@ -324,3 +326,19 @@ def flight_record_tracking(spark: SparkSession, source_dir: str, root: str | Non
     tracked = days.join(reported.select(FLIGHT_KEY, "FeedDate", F.lit(True).alias("seen")), [FLIGHT_KEY, "FeedDate"], "left").select(
         FLIGHT_KEY, "FeedDate", F.coalesce("seen", F.lit(False)).alias("IsReported"))
     return store_table(tracked, fs.staging_layer(spark, "record-tracking", root), "SatelliteFlightRecordTracking")
+
+
+def booking_fact_as_was(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each booking with its departure airport as that was described when the booking was made.
+
+    The airport is that of the flight's last message; its description is the
+    latest revision extracted by then. Later revisions never change a fact.
+    """
+    facts = first_by(fs.read(spark, source_dir, "booking"), ["BookingId"], ["BookedAt"],
+                     ["BookedAt", "Passengers", "FareAmount", "Currency", *fs.FLIGHT_KEYS])
+    flights = last_by(fs.read(spark, source_dir, "flight"), list(fs.FLIGHT_KEYS), MESSAGE_ORDER, ["DepartureAirportCode"])
+    routed = facts.join(flights, list(fs.FLIGHT_KEYS), "left").select(
+        "BookingId", "BookedAt", "Passengers", "FareAmount", "Currency", "DepartureAirportCode")
+    revisions = versions(fs.read(spark, source_dir, "airport_revision").withColumnRenamed("AirportCode", "DepartureAirportCode"),
+                         "DepartureAirportCode", "ExtractedAt", AIRPORT_ATTRS)
+    return as_of_each(routed, revisions, "DepartureAirportCode", "BookedAt", "ExtractedAt", ["AiportName", "City", "CountryCode"])
