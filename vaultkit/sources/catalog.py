@@ -4,8 +4,9 @@ A layer is a root folder plus a database. Each table lives under
 ``<root>/<table>/`` in version folders: an overwrite writes a new version and
 then points the catalog entry at it, so a failed write leaves the previous
 table readable and a frame may safely read the table it replaces. Appends add
-files to the current version. Old versions are left for a retention job; this
-module never deletes files.
+files to the current version, and ``compact_table`` merges them into few large
+ones. Old versions are left for a retention job; this module never deletes
+files.
 
 Catalog entries are external data-source tables declared through quoted
 identifiers, so unusual names are safe. Plain Parquet has no transactions:
@@ -19,6 +20,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultkit.session import join_path
@@ -197,6 +199,39 @@ def store_table(df: DataFrame, layer: Layer, table: str, mode: str = "overwrite"
     return spark.table(name)
 
 
+def file_sizes(df: DataFrame) -> DataFrame:
+    """The path and bytes of each file that a frame scans and that holds rows; no column is read."""
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")).distinct()
+
+
+def compact_table(spark: SparkSession, layer: Layer, table: str, target_bytes: int = 512 * 1024 * 1024,
+                  compression: str = COMPRESSION) -> DataFrame:
+    """Merge a layer's table of many small files into files of about ``target_bytes``; return it read back by name.
+
+    Rows, repeated ones too, name and schema stay. Files are merged where they
+    are read, without a shuffle. The merged files are a new version folder, and
+    one change of the catalog entry puts them in the old ones' place: a run that
+    stops before it leaves the table as it was, and readers see either all old
+    files or all new ones. A table that would keep more than half of its number
+    of files is left alone. Partitioned tables are refused.
+    """
+    name = layer.name(table)
+    stored = layer_table(spark, layer, table)
+    if stored is None:
+        raise ValueError(f"{name} isn't stored under {layer.root}")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"{name} is partitioned; rewrite its partitions instead")
+    found = file_sizes(stored).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).first()
+    wanted = max(1, round((found["bytes"] or 0) / target_bytes))
+    if 2 * wanted > found["files"]:
+        return stored
+    target = new_version_folder(layer.folder(table))
+    write_parquet(stored.coalesce(wanted), target, compression=compression)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(target)}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def layer_table(spark: SparkSession, layer: Layer, table: str) -> DataFrame | None:
     """The layer's stored table, or None if the name is unregistered or points elsewhere.
 
