@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rowsets import compare
 from vaultkit.operators.history import as_of_each
 from vaultkit.operators.sequence import RANGE, in_ranges
+from vaultkit.plans import history_jobs, sql
 
 
 @pytest.fixture(autouse=True)
@@ -37,3 +39,9 @@ def test_one_busy_key_is_spread(spark):
     busy = spark.range(200_000).select(F.lit("hot").alias("code"), F.col("id").alias("at"))
     sizes = [r["count"] for r in in_ranges(busy, ["code"], ["at"]).groupBy(RANGE).count().collect()]
     assert len(sizes) > 1 and max(sizes) < 2 * 200_000 / len(sizes)
+
+
+@pytest.mark.parametrize("job", [history_jobs.flight_timeline, history_jobs.booking_fact_as_was])
+def test_jobs_carry_on_across_ranges(spark, data_dir, job):
+    source = f"{data_dir}/sf0.001"
+    assert compare(job(spark, source), source, sql.load(job.__name__)) is None

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultkit.functions.hashing import attribute_hash, attribute_text
-from vaultkit.operators.sequence import RANGE, in_ranges, keep_changes, time_bucket, with_neighbor
+from vaultkit.operators.sequence import in_ranges, keep_changes, time_bucket, with_latest, with_neighbor
 
 ATTR_TEXT = "_attr_text"
 MARKER = "_attr_hash"
@@ -128,8 +128,7 @@ def as_of_each(facts: DataFrame, history: DataFrame, key: str, fact_time: str, l
     the columns are NULL. ``key`` is named alike in both frames.
 
     Facts and history rows are sorted together into ranges, so one busy key is
-    spread over many tasks; the last history row of each range is carried on to
-    the ranges after it.
+    spread over many tasks.
     """
     known = F.col(key).isNotNull() & F.col(fact_time).isNotNull()
     row, state = F.struct(*[F.col(c) for c in facts.columns]), F.struct(*[F.col(c) for c in columns])
@@ -138,12 +137,7 @@ def as_of_each(facts: DataFrame, history: DataFrame, key: str, fact_time: str, l
         F.col(key).alias("_key"), F.col(load_time).alias("_time"), F.lit(False).alias("_is_fact"), state.alias("_state"))
     ranged = in_ranges(events.unionByName(changes, allowMissingColumns=True), ["_key"],
                        ["_time", "_is_fact", F.xxhash64("_fact")])
-    so_far = Window.partitionBy("_key", RANGE).orderBy("_time", "_is_fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = ranged.withColumn("_found", F.last("_state", ignorenulls=True).over(so_far)).where("_is_fact")
-    ends = ranged.groupBy("_key", RANGE).agg(F.max(F.when(~F.col("_is_fact"), F.struct("_time", "_state"))).alias("_end"))
-    before = Window.partitionBy("_key").orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select("_key", RANGE, F.last("_end", ignorenulls=True).over(before)["_state"].alias("_carried"))
-    answered = found.join(carried, ["_key", RANGE], "left").select("_fact.*", F.coalesce("_found", "_carried").alias("_found"))
+    answered = with_latest(ranged, ["_key"], ["_time", "_is_fact"], "_state", "_found").where("_is_fact").select("_fact.*", "_found")
     unknown = facts.where(~F.coalesce(known, F.lit(False))).withColumn("_found", F.lit(None).cast(answered.schema["_found"].dataType))
     return answered.unionByName(unknown).select(*facts.columns, *[F.col("_found")[c].alias(c) for c in columns])
 

@@ -87,6 +87,20 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     ).drop(BUCKET, "_seq_needs_carry", "_seq_is_end", "_seq_carry")
 
 
+def with_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, bucket: str = RANGE) -> DataFrame:
+    """Add ``out``: the last ``value`` that isn't NULL among the key's rows up to this one.
+
+    ``bucket`` is a column that never decreases along the order, as from
+    ``in_ranges``. Each bucket's last value is carried on to the ones after it.
+    """
+    so_far = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = df.groupBy(*keys, bucket).agg(F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value")))).alias("_end"))
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, bucket, F.last("_end", ignorenulls=True).over(before)["_value"].alias("_carried")).where("_carried is not null")
+    found = df.withColumn(out, F.last(value, ignorenulls=True).over(so_far)).join(carried, [*keys, bucket], "left")
+    return found.withColumn(out, F.coalesce(out, "_carried")).drop("_carried")
+
+
 def keep_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], marker: str,
                  bucket: Column | None = None) -> DataFrame:
     """Rows that are first for their key or whose ``marker`` differs from the previous row's.

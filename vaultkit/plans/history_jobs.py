@@ -26,7 +26,7 @@ from vaultkit.operators.history import (
     versions,
     with_validity,
 )
-from vaultkit.operators.sequence import keep_changes, time_bucket, with_neighbor
+from vaultkit.operators.sequence import RANGE, in_ranges, keep_changes, time_bucket, with_latest, with_neighbor
 from vaultkit.plans import flightsearch as fs
 from vaultkit.plans.incremental import append_new_keys
 from vaultkit.session import fixed
@@ -342,3 +342,24 @@ def booking_fact_as_was(spark: SparkSession, source_dir: str) -> DataFrame:
     revisions = versions(fs.read(spark, source_dir, "airport_revision").withColumnRenamed("AirportCode", "DepartureAirportCode"),
                          "DepartureAirportCode", "ExtractedAt", AIRPORT_ATTRS)
     return as_of_each(routed, revisions, "DepartureAirportCode", "BookedAt", "ExtractedAt", ["AiportName", "City", "CountryCode"])
+
+
+def flight_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each flight's periods of one status, departure airport and set of codeshares, without gap or overlap.
+
+    Status and airport are the last message's; codeshares those of the last
+    message that has a list. Messages of one moment make one change.
+    """
+    key = FLIGHT_KEY
+    place = ["KafkaPartition", "KafkaOffset"]
+    listed = F.array_sort(F.array_distinct(F.array_compact("Codeshares")))
+    moments = fs.read(spark, source_dir, "flight").groupBy(*fs.FLIGHT_KEYS, "IngestTime").agg(
+        F.max(F.struct(*place, "FlightStatus", "DepartureAirportCode")).alias("last"),
+        F.max(F.when(F.col("Codeshares").isNotNull(), F.struct(*place, listed.alias("list")))).alias("codes"))
+    ranged = in_ranges(moments.select(hash_key(*fs.FLIGHT_KEYS, strict=True).alias(key), *fs.FLIGHT_KEYS, F.col("IngestTime").alias("StartTime"),
+                                      "last.FlightStatus", "last.DepartureAirportCode", F.col("codes.list").alias("listed")), [key], ["StartTime"])
+    states = with_latest(ranged, [key], ["StartTime"], "listed", "Designators").withColumn(
+        MARKER, attribute_hash(["FlightStatus", "DepartureAirportCode", F.to_json("Designators")]))
+    changes = keep_changes(states, [key], ["StartTime"], MARKER, F.col(RANGE))
+    return with_neighbor(changes, [key], ["StartTime"], "StartTime", "EndTime", "next", F.col(RANGE)).select(
+        *fs.FLIGHT_KEYS, "StartTime", "EndTime", "FlightStatus", "DepartureAirportCode", "Designators")
