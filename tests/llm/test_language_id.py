@@ -56,6 +56,20 @@ def test_languages_rejection_and_odd_rows(spark):
     assert language_id.identify(docs.limit(0), None).count() == 0
 
 
+def test_a_rare_language_keeps_its_texts_and_leaves_others_alone(spark):
+    draw = random.Random(8)
+    common = [(i, sentence(draw, lang, draw.randint(3, 200)), lang) for i, lang in enumerate(["xa", "xb"] * 150)]
+    rare = [(1000 + i, sentence(draw, "xc", 60), "xc" if i < 3 else None) for i in range(60)]
+    schema = "doc_id long, text string, lang string"
+    alone = language_id.train(spark.createDataFrame(common, schema), sample_texts=60)
+    model = language_id.train(spark.createDataFrame(common + rare, schema), sample_texts=60)
+    assert model.languages == ["xa", "xb", "xc"] and np.allclose(model.usual[:, :2], alone.usual, rtol=0.02)
+    got = language_id.identify(spark.createDataFrame(rare, schema), model).collect()
+    assert all(r.lang_pred == "xc" and not r.lang_rejected for r in got)
+    names, _, rejected = model.judge(["ЖЩЮ ФЫВАП ЪЁЯЧ " * 20], 6.0)
+    assert rejected.all()
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = jobs.document_languages(spark, f"{data_dir}/sf0.01").join(docs, "doc_id")

@@ -47,6 +47,25 @@ def test_whole_texts_and_odd_rows(spark):
     assert toxicity.score(docs.limit(0), network).count() == 0
 
 
+def test_toxic_words_anywhere_in_long_texts(spark):
+    draw = random.Random(2)
+    # Made-up abuse again, all of it within one stretch of 20 words.
+    word = lambda: "".join(draw.choice(["ba", "lo", "ne", "ti", "ras", "mu"]) for _ in range(draw.randint(1, 3)))
+
+    def text(toxic):
+        words = [word() for _ in range(draw.randint(1200, 1800))]
+        at = draw.randrange(len(words) - 20)
+        for k in range(at, at + 20, 2):
+            words[k] = ("grumf" if toxic else "ba") + word()
+        return " ".join(words)
+
+    rows = [(i, text(i % 2), i % 2) for i in range(360)]
+    docs = spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int")
+    network = toxicity.train(docs, docs)
+    found = network.score_texts([t for _, t, _ in rows[300:]]) >= 0.7
+    assert (found == [t == 1 for _, _, t in rows[300:]]).mean() >= 0.95
+
+
 def test_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     got = jobs.document_toxicity(spark, f"{data_dir}/sf0.1").join(labels, "doc_id").where("held_out")

@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 ORDER = 4
 #: Labelled texts that each language's model learns from, on average (and as many again to calibrate rejection).
 SAMPLE_TEXTS = 400
+#: Labelled texts below which a language is learned from all of them and calibrated by leaving out one at a time.
+FEW_TEXTS = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_CHARS = 1 << 19
 
@@ -63,6 +65,13 @@ def _keys(codes: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each character, and a row with its ORDER codes up to it."""
+    codes, text = _letters(texts)
+    at = np.flatnonzero(text >= 0)
+    return text[at], np.stack([codes[at - k] for k in range(ORDER - 1, -1, -1)], 1)
+
+
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return at, table[at] == keys
@@ -82,8 +91,12 @@ class LanguageModel:
     usual: np.ndarray
 
     @classmethod
-    def fit(cls, languages: list[str], owner: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> LanguageModel:
-        """Fit from each language's distinct n-grams (rows of ORDER codes) and their counts."""
+    def fit(cls, languages: list[str], owner: np.ndarray, grams: np.ndarray, counts: np.ndarray,
+            alphabet: int | None = None) -> LanguageModel:
+        """Fit from each language's distinct n-grams (rows of ORDER codes) and their counts.
+
+        ``alphabet`` is the number of different characters to expect; by default those seen.
+        """
         width = len(languages)
         levels = []
         for n in range(ORDER, 0, -1):
@@ -98,7 +111,7 @@ class LanguageModel:
             distinct, counts = np.unique(shorter, axis=0, return_counts=True)
             owner, grams = distinct[:, 0].astype(np.int64), distinct[:, 1:]
         tables: list[tuple] = []
-        alphabet = max(2, len(np.unique(levels[-1][1])))
+        alphabet = alphabet or max(2, len(np.unique(levels[-1][1])))
         for n, (owner, key, before, after, counts) in enumerate(reversed(levels), 1):
             seen, first, at = np.unique(key, return_index=True, return_inverse=True)
             contexts, of = np.unique(before, return_inverse=True)
@@ -190,19 +203,16 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         for batch in batches:
             owners = np.asarray(batch.column(0))
             for first, texts in _text_blocks(batch.column(1)):
-                codes, text = _letters(texts)
-                at = np.flatnonzero(text >= 0)
-                grams = np.stack([codes[at - k] for k in range(ORDER - 1, -1, -1)], 1)
-                owner = owners[first:first + len(texts)][text[at]].astype(np.uint64)
+                text, grams = _grams(texts)
+                owner = owners[first:first + len(texts)][text].astype(np.uint64)
                 found, n = np.unique(np.column_stack([owner, grams]), axis=0, return_counts=True)
                 columns = [pa.array(c.astype(np.int64)) for c in found.T]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["owner", *names, "n"])
 
     names = [f"c{k}" for k in range(ORDER)]
     schema = ", ".join(f"{c} long" for c in ["owner", *names, "n"])
-    # With a text or two in all, there is nothing to set aside for calibration.
-    few = min(sizes.values()) < 20
-    grams = (sample if few else sample.where("fits")).select("owner", "text").mapInArrow(count, schema)
+    few = F.col("owner").isin([k for k, name in enumerate(languages) if sizes[name] < FEW_TEXTS])
+    grams = sample.where(F.col("fits") | few).select("owner", "text").mapInArrow(count, schema)
     table = grams.groupBy("owner", *names).agg(F.sum("n").alias("n")).toArrow().to_pandas().sort_values(["owner", *names])
     if table.empty:
         return None
@@ -217,8 +227,23 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(entropy[np.arange(len(texts)), owner], pa.float64()),
                                                   pa.array(size, pa.int64())], ["owner", "entropy", "size"])
 
-    held = (sample if few else sample.where("not fits")).select("owner", "text")
-    figures = held.mapInArrow(measure, "owner long, entropy double, size long").where("size > 0").toArrow().to_pandas()
+    alphabet = max(2, table[names[-1]].nunique())
+
+    def leave_out(rows: pd.DataFrame) -> pd.DataFrame:
+        text, grams = _grams(rows["text"].tolist())
+        out = []
+        for k, own in enumerate(rows["text"]):
+            found, n = np.unique(grams[text != k], axis=0, return_counts=True)
+            if len(found):
+                others = LanguageModel.fit([UNDETERMINED], np.zeros(len(found), np.int64), found, n, alphabet)
+                entropy, size = others.cross_entropy([own])
+                out.append((rows["owner"].iloc[0], entropy[0, 0], size[0]))
+        return pd.DataFrame(out, columns=["owner", "entropy", "size"])
+
+    figures_of = "owner long, entropy double, size long"
+    held = sample.where(~F.col("fits") & ~few).select("owner", "text").mapInArrow(measure, figures_of)
+    rare = sample.where(few).select("owner", "text").groupBy("owner").applyInPandas(leave_out, figures_of)
+    figures = held.unionByName(rare).where("size > 0").toArrow().to_pandas()
     for k in range(len(languages)):
         own = figures[figures.owner == k]
         if own.empty:

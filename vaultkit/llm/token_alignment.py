@@ -31,7 +31,7 @@ from vaultkit.llm.text_arrays import blocks
 from vaultkit.session import fixed
 
 #: Bytes of text aligned at once, unless one text alone has more.
-BLOCK = 4 << 20
+BLOCK = 1 << 20
 
 
 class Tokens(NamedTuple):

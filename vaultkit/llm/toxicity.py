@@ -30,10 +30,10 @@ from vaultkit.llm import text_arrays
 WINDOW, STRIDE = 32, 16
 WIDTH, HIDDEN = 12, 12
 WORD_BUCKETS, LETTER_BUCKETS = 1 << 14, 1 << 15
-#: Labelled texts of each kind that the network learns from, on average, and the most windows of one text among them.
-SAMPLE_TEXTS, TEXT_WINDOWS = 1200, 32
+#: Labelled texts of each kind that the network learns from, on average.
+SAMPLE_TEXTS = 1200
 #: Windows that the final network reads in training, repeats counted.
-WINDOWS_READ = 60_000
+WINDOWS_READ = 80_000
 _LETTERS = text_arrays.byte_set(bytes(range(128, 256)) + b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
@@ -238,7 +238,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Train on about ``sample_texts`` texts of each label (1 toxic, 0 not), picked by a hash of the id.
 
     The sample is drawn from the labels alone, so that only its texts are moved.
-    At most TEXT_WINDOWS windows of a text are used, spread over all of it.
+    All windows of a sampled text are used, wherever its toxic words are.
     """
     marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).distinct()
     sizes = {r["toxic"]: r["n"] for r in marks.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -255,10 +255,6 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             for block in text_arrays.blocks(batch.column(1)):
                 found = text_arrays.words(block, _LETTERS)
                 first, row = windows(found.of_row)
-                count = np.bincount(row, minlength=block.rows)
-                place = np.arange(len(row)) - (np.cumsum(count) - count)[row]
-                kept = place * TEXT_WINDOWS // count[row] != (place - 1) * TEXT_WINDOWS // count[row]
-                first, row = first[kept], row[kept]
                 last = np.minimum(first + WINDOW, found.of_row[row + 1]) - 1
                 texts = [block.data[a:b].tobytes().decode() for a, b in zip(found.starts[first], found.ends[last], strict=True)]
                 labels = batch.column(2).take(pa.array(block.first + row, pa.int64())).cast(pa.int32())
