@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -41,6 +42,38 @@ def test_pieces_hold_the_tokens_of_each_document(spark, tokenizer, ranks):
             assert r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes())
 
 
+def test_runs_of_white_space(spark, tokenizer, ranks, monkeypatch):
+    blanks = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
+    assert packing.token_pieces(blanks, ranks).agg(F.sum("length")).first()[0] > 1
+    monkeypatch.setattr(packing, "LONG_SPACE", regex.compile(r"\s{3,}"))
+    with open(ranks, "rb") as f:
+        encoding = packing._encoding(f.read())
+    draw = random.Random(9)
+    for _ in range(3000):
+        text = "".join(draw.choice([" ", "  ", "   ", "    ", "\n", "\t", "　", "a", "7", "!", "'s", "<|endoftext|>"]) for _ in range(12))
+        assert packing._ids(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_fewest_sequences_of_small_cases():
+    """Certified packings have as few sequences as trying all ways to share them."""
+    def fewest(lengths, size, rooms=()):
+        if not lengths:
+            return len(rooms)
+        first, rest = lengths[0], lengths[1:]
+        ways = [fewest(rest, size, (*rooms[:k], r - first, *rooms[k + 1:])) for k, r in enumerate(rooms) if r >= first]
+        return min([*ways, fewest(rest, size, (*rooms, size - first))])
+
+    draw, certified = np.random.default_rng(5), 0
+    for _ in range(150):
+        size = int(draw.integers(5, 15))
+        lengths = draw.integers(1, size + 1, draw.integers(1, 7))
+        used, least = len(packing.best_fit_decreasing(lengths, size)[2]), fewest(tuple(lengths.tolist()), size)
+        bound = packing.lower_bound(np.bincount(lengths, minlength=size + 1))
+        assert bound <= least <= used
+        certified += bound == used
+    assert certified > 100
+
+
 def test_lower_bound_never_exceeds_a_packing():
     draw = np.random.default_rng(2)
     for _ in range(200):

@@ -21,6 +21,7 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,10 @@ PIECES_PER_TASK = 60_000
 SLACK = 8
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space on which the tokeniser's own search for words would give up.
+LONG_SPACE = regex.compile(r"\s{10000,}")
+
 
 @cache
 def _encoding(ranks: bytes):
@@ -40,7 +45,20 @@ def _encoding(ranks: bytes):
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=table, special_tokens={"<|endoftext|>": len(table)})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+
+
+def _ids(encoding, text: str) -> np.ndarray:
+    """The ids of a whole text; each very long run of white space is encoded as the one word that it is.
+
+    Its last character belongs to what follows, if that is ordinary text.
+    """
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+        parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -59,7 +77,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for k, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(_ids(encoding, text.as_py() or ""), end_id).astype("<u4")
                 cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)] if len(ids) > size else [0, len(ids)]
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     row.append(k)
