@@ -22,7 +22,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled documents show."""
+    """Drop documents in no language that the labelled documents show, and those without a letter."""
     found = language_id.identify(docs, language_id.train(docs))
     return found.where(~F.col("lang_rejected")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
