@@ -61,6 +61,23 @@ def test_components_equal_comparing_all_pairs(spark, k):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def template_documents(spark, n, draw):
+    """Documents that share two thirds of their words, in place, and no more."""
+    template = [draw.choice(VOCABULARY) for _ in range(90)]
+    texts = [" ".join(w if (k // 6) % 3 else f"own{draw.randrange(10**9)}" for k, w in enumerate(template)) for _ in range(n)]
+    return spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, label long, body string")
+
+
+def test_templates_bring_few_pairs(spark):
+    draw = random.Random(11)
+    pairs = [near_dedup.pairs_by_rare_shingles(template_documents(spark, n, draw), 2, 80).count() for n in (500, 2000)]
+    assert pairs[1] <= 2000
+    copies = template_documents(spark, 60, draw)
+    other = copies.selectExpr("id + 100 as id", "label + 100 as label", "body || ' end' as body")
+    found = {tuple(r) for r in near_dedup.pairs_by_rare_shingles(copies.unionByName(other), 2, 80).collect()}
+    assert {(i, i + 100) for i in range(60)} <= found
+
+
 def test_sketches_estimate_high_similarities():
     draw = np.random.default_rng(1)
     flips = []

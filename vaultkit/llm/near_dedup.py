@@ -8,10 +8,12 @@ similarity precisely. A second bitmap holds the parity of the set itself; two of
 them never differ in more bits than the sets do in shingles, which rules out most
 pairs just below the wanted similarity. The others are confirmed on full sets.
 
-No bucket emits all its pairs. Its members are first compared with one of them;
-only buckets that then still hold several components compare members across
-those components. Two similar documents are thus either linked or already
-connected, as far as they share a band (at 0.8, all but 5 in 100,000 pairs do).
+No bucket emits all its pairs. Its members are first compared with one of them.
+Members of buckets that then still hold several components, such as documents on
+one template that aren't similar enough, are only compared where they share one
+of their rarest shingles, which similar sets always do. Two similar documents are
+thus either linked or already connected, as far as they share a band (at 0.8, all
+but 5 in 100,000 pairs do).
 
 Defined results: a text that is NULL, empty or without words has no shingles and
 is linked with nothing; rows of one id count as one document with the union of
@@ -38,6 +40,8 @@ BANDS, ROWS = 25, 5
 SAMPLES = BANDS * ROWS
 #: Bits of the MinHash samples' odd sketch, and of the set's own.
 SKETCH_BITS, SET_BITS = 512, 1024
+#: Counters of how common shingles are. Shingles that share one only make the choice of the rarest less good, not wrong.
+COUNTERS = 1 << 20
 _FACTORS = text_arrays.mixed(np.arange(1000, 1000 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
 _PLACES = text_arrays.mixed(np.arange(5000, 5100, dtype=np.uint64)) | np.uint64(1)
 
@@ -149,6 +153,50 @@ def _confirmed(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) ->
     return pairs.join(one, "a").join(two, "b").select("a", "b", "body_a", "body_b").mapInArrow(check, f"a {kind}, b {kind}")
 
 
+def pairs_by_rare_shingles(labelled: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different labels that may reach the similarity, among rows of ``id``, ``label`` and ``body``.
+
+    Sets that have ``percent`` per cent of their union in common share one of
+    their rarest shingles, however shingles are ordered, if each set names all but
+    that share of its own. Ordered by how common they are, text that many
+    documents have in common brings no pairs.
+    """
+    kind = labelled.schema["id"].dataType.simpleString()
+    place = lambda keys: (keys % np.uint64(COUNTERS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for block in text_arrays.blocks(batch.column(0)):
+                total += np.bincount(place(shingles(block, words)[0]), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+
+    counted = labelled.select("body").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counted["at"].to_numpy()] = counted["n"].to_numpy()
+    shared = labelled.sparkSession.sparkContext.broadcast(common)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_arrays.blocks(batch.column(2)):
+                keys, first = shingles(block, words)
+                size = np.diff(first)
+                row = np.repeat(np.arange(block.rows), size)
+                order = np.lexsort((keys, shared.value[place(keys)], row))
+                named = np.arange(len(keys)) - first[row] <= size[row] + (-percent * size[row] // 100)
+                row = row[named]
+                whose = pa.array(block.first + row, pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(whose), batch.column(1).take(whose), pa.array(size[row], pa.int64()),
+                                                  pa.array(keys[order][named].view(np.int64))], ["id", "label", "size", "shingle"])
+
+    named = fixed(labelled.select("id", "label", "body").mapInArrow(rarest, f"id {kind}, label {kind}, size long, shingle long"))
+    one, two = (named.select("shingle", *[F.col(x).alias(f"{x}_{c}") for x in ("id", "label", "size")]) for c in "ab")
+    near = (100 * F.col("size_a") >= percent * F.col("size_b")) & (100 * F.col("size_b") >= percent * F.col("size_a"))
+    return one.join(two, (one["shingle"] == two["shingle"]) & (F.col("label_a") < F.col("label_b")) & near).select(
+        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_shingles``, ``component_id`` (smallest id reachable over links) and ``kept`` (it is that id)."""
     signed = fixed(signatures(docs.where(F.col(id_col).isNotNull()), words, id_col, text_col))
@@ -182,10 +230,8 @@ def components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str =
             # Another member of the bucket, drawn anew, gathers most of a large group's stragglers.
             pairs = labelled.join(unsettled, "band").where("label <> hub_label").select(F.col("hub").alias("a"), F.col("id").alias("b"))
         else:
-            rest = fixed(labelled.join(unsettled.select("band"), "band", "left_semi").join(sketches, "id"))
-            one, two = (rest.select("band", *[F.col(x).alias(f"{x}_{c}") for x in ("id", "label", "sketch")]) for c in "ab")
-            pairs = one.join(two, (one["band"] == two["band"]) & (F.col("label_a") < F.col("label_b"))
-                             & _alike("sketch_a", "sketch_b", percent)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+            rest = labelled.join(unsettled.select("band"), "band", "left_semi").select("id", "label").distinct()
+            pairs = pairs_by_rare_shingles(fixed(rest.join(bodies, "id")), words, percent)
         found = confirmed(pairs.distinct())
         links = fixed(links.unionByName(found))
     labels = fixed(classes.select("set_a", "set_b", F.col("id").alias("node")).join(
