@@ -15,6 +15,7 @@ empty table gives an empty result. Positions count code points, end exclusive.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -109,6 +110,20 @@ def candidates(postings: DataFrame, rules: list[Rule]) -> DataFrame:
     return hits.select("doc", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it. The reach doubles with every pass, so long arrays take few passes."""
+    def double(so_far: Column, reach: Column) -> Column:
+        wider = F.transform(so_far, lambda x, i: F.when(i >= reach, combine(x, F.get(so_far, i - reach))).otherwise(x))
+        return F.when(F.size(so_far) > reach, wider).otherwise(so_far)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), numbers, double)
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Sorted (start, order, end, kind) of a rule's matches: lengths of the gaps and matches, summed up."""
     whole, part = (F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(g)) for g in (0, rule.group))
@@ -116,18 +131,17 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     # The gap after the last match has no match of its own; zipping pads it with NULL.
     pieces = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(whole, F.length).alias("len"),
                           F.transform(part, F.length).alias("part"))
-    span = "struct<start:int,ord:int,end:int,kind:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("out"))
 
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + x["gap"]
-        end = begin + F.coalesce(x["len"], F.lit(0))
-        found = F.struct(begin.alias("start"), F.lit(order).alias("ord"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        keep = F.coalesce(x["part"] >= rule.min_length, F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(acc["out"], found)).otherwise(acc["out"]).alias("out"))
+    def span(piece: Column, end: Column) -> Column:
+        return F.when(piece["part"] >= rule.min_length, F.struct(
+            (end - piece["len"]).alias("start"), F.lit(order).alias("ord"), end.alias("end"), F.lit(rule.kind).alias("kind")))
+
+    def spans(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda x: x["gap"] + F.coalesce(x["len"], F.lit(0))), lambda a, b: a + b)
+        return F.array_compact(F.zip_with(found, ends, span))
 
-    return F.when(F.rlike(text, F.lit(rule.pattern)), F.aggregate(pieces, start, step, lambda acc: acc["out"])).otherwise(
-        F.array().cast(f"array<{span}>"))
+    return F.when(F.rlike(text, F.lit(rule.pattern)), _bound(pieces, spans)).otherwise(
+        F.array().cast("array<struct<start:int,ord:int,end:int,kind:string>>"))
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text",
@@ -159,16 +173,23 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace every secret in the text by its kind in brackets; rows and other columns stay."""
     mark = "secret_spans_of_this_scan"
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    # Four bytes per code point, so that a part is found without reading the text up to it.
+    points = F.struct(F.encode(F.col(text_col), "UTF-32").alias("text"), F.col(mark).alias("spans"),
+                      _running(F.transform(mark, lambda s: s["end"]), F.greatest).alias("ends"))
+
+    def between(text: Column, start: Column, end: Column) -> Column:
+        # Decoding takes one byte order mark away: the one put in front, never the text's own.
+        return F.decode(F.concat(F.lit(bytes.fromhex("0000feff")), F.substring(text, start * 4 + 1, (end - start) * 4)), "UTF-32")
+
+    def clean(x: Column) -> Column:
+        def part(span: Column, i: Column) -> Column:
+            # A span that begins inside an earlier one adds nothing of its own.
+            before = F.when(i > 0, F.get(x["ends"], i - 1)).otherwise(0)
+            return F.when(span["start"] >= before, F.concat(between(x["text"], before, span["start"]), F.lit("["), span["kind"], F.lit("]")))
 
-    def step(acc: Column, s: Column) -> Column:
-        # A span that begins inside the one before it only moves the end.
-        fresh = s["start"] >= acc["at"]
-        clean = F.concat(acc["out"], F.substring(F.col(text_col), acc["at"] + 1, s["start"] - acc["at"]),
-                         F.lit("["), s["kind"], F.lit("]"))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(fresh, clean).otherwise(acc["out"]).alias("out"))
+        rest = between(x["text"], F.element_at(x["ends"], -1), (F.octet_length(x["text"]) / 4).cast("int"))
+        return F.concat(F.array_join(F.transform(x["spans"], part), ""), rest)
 
-    rest = lambda acc: F.concat(acc["out"], F.substring(F.col(text_col), acc["at"] + 1, F.length(text_col)))
     found = scan(docs, rules, id_col, text_col, mark)
-    clean = F.when(F.size(mark) > 0, F.aggregate(F.col(mark), start, step, rest)).otherwise(F.col(text_col))
-    return found.select(*[clean.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    text = F.when(F.size(mark) > 0, _bound(points, clean)).otherwise(F.col(text_col))
+    return found.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
