@@ -79,6 +79,29 @@ def _coarse(vectors: np.ndarray) -> list[bytes]:
     return [s.tobytes() + v.tobytes() for s, v in zip(scale.astype("<f4"), np.rint(vectors / scale).astype("<i2"), strict=True)]
 
 
+def sliding(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[tuple]:
+    """Sorted curve entries in overlapping pieces: curve, id, asks, coarse vector, and the places to ask from.
+
+    The windows of those places, ``reach`` entries to each side, lie within the
+    piece. No more than about three times the reach is held at once.
+    """
+    held, size, first = [], 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        raw = np.frombuffer(b"".join(batch["coarse"].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+        coarse = raw[:, 4:].copy().view("<i2").astype(np.float32) * raw[:, :4].copy().view("<f4")
+        held.append((*[batch[c].to_numpy(zero_copy_only=False) for c in ("curve", "id", "asks")], coarse))
+        size += batch.num_rows
+        if size - first >= 2 * reach:
+            piece = [np.concatenate(c) for c in zip(*held, strict=True)]
+            yield *piece, first, size - reach
+            start = max(0, size - 2 * reach)
+            held, size, first = [tuple(c[start:].copy() for c in piece)], size - start, size - reach - start
+    if held:
+        yield *[np.concatenate(c) for c in zip(*held, strict=True)], first, size
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
             curves: int = CURVES, reach: int | None = None) -> DataFrame:
     """The ``k`` nearest other rows found for each query row: ``query_id``, ``rank``, ``id_col`` and ``score``."""
@@ -120,25 +143,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
                                                   batch.column(0), batch.column(1), coarse], ["curve", "number", "id", "asks", "coarse"])
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        rows = pa.Table.from_batches(parts).combine_chunks()
-        raw = np.frombuffer(b"".join(rows["coarse"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-        coarse = raw[:, 4:].copy().view("<i2").astype(np.float32) * raw[:, :4].copy().view("<f4")
-        curve, ids = rows["curve"].to_numpy(), rows["id"].to_numpy()
-        keep, out = OFFERED * (k + 1), []
-        asking = np.flatnonzero(rows["asks"].to_numpy())
-        lows = np.maximum(np.searchsorted(curve, curve[asking]), asking - reach)
-        highs = np.minimum(np.searchsorted(curve, curve[asking], "right"), asking + reach + 1)
-        for at, low, high in zip(asking, lows, highs, strict=True):
-            # By distance: products of rounded vectors are too inexact for those close together.
-            apart = coarse[low:high] - coarse[at]
-            score = -np.einsum("ij,ij->i", apart, apart)
-            best = np.argpartition(-score, keep)[:keep] if high - low > keep else np.arange(high - low)
-            out.append((np.full(len(best), ids[at]), ids[low + best], score[best].astype(np.float64)))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query", "candidate", "coarse"])
+        keep = OFFERED * (k + 1)
+        for curve, ids, asks, coarse, first, end in sliding(batches, reach):
+            asking, out = first + np.flatnonzero(asks[first:end]), []
+            lows = np.maximum(np.searchsorted(curve, curve[asking]), asking - reach)
+            highs = np.minimum(np.searchsorted(curve, curve[asking], "right"), asking + reach + 1)
+            for at, low, high in zip(asking, lows, highs, strict=True):
+                # By distance: products of rounded vectors are too inexact for those close together.
+                apart = coarse[low:high] - coarse[at]
+                score = -np.einsum("ij,ij->i", apart, apart)
+                best = np.argpartition(-score, keep)[:keep] if high - low > keep else np.arange(high - low)
+                out.append((np.full(len(best), ids[at]), ids[low + best], score[best].astype(np.float64)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query", "candidate", "coarse"])
 
     entries = distinct.select("id", "asks", "vector").mapInArrow(number, "curve int, number binary, id long, asks boolean, coarse binary")
     # Windows end where a range ends, so ranges are much longer than windows.
