@@ -83,6 +83,28 @@ def test_recall_holds_as_the_table_grows(spark, size):
     assert recall(spark, points, range(100), curves=12) >= 0.9
 
 
+@pytest.mark.parametrize("size", [60_000, 120_000])
+def test_recall_with_all_curves_where_windows_hold_a_part_of_the_table(spark, size):
+    points = np.random.default_rng(17).standard_normal((size, 64))
+    assert recall(spark, points, range(100)) >= 0.9
+
+
+@pytest.mark.parametrize("sizes", [[1], [5, 0, 3], [1] * 50, [40, 7, 60], []])
+def test_windows_slide_over_all_entries(sizes):
+    total, reach, asked = sum(sizes), 4, []
+    entries = pa.table({"curve": pa.array(np.zeros(total, np.int32)), "id": np.arange(total), "asks": pa.array([True] * total, pa.bool_()),
+                        "coarse": pa.array([np.float32(1).tobytes() + np.int16(i).tobytes() for i in range(total)], pa.binary())})
+    starts = np.cumsum([0, *sizes])
+    batches = (entries.slice(a, n).combine_chunks().to_batches()[0] for a, n in zip(starts, sizes) if n)
+    for _, ids, _, coarse, first, end in vector_search.sliding(batches, reach):
+        assert (coarse[:, 0] == ids).all()
+        for at in range(first, end):
+            asked.append(ids[at])
+            window = ids[max(0, at - reach):at + reach + 1]
+            assert window.tolist() == list(range(max(0, ids[at] - reach), min(total, ids[at] + reach + 1)))
+    assert asked == list(range(total))
+
+
 @pytest.mark.parametrize("spread", [0.02, 0.001])
 def test_recall_holds_within_a_dense_group(spark, spread):
     draw = np.random.default_rng(13)
@@ -92,7 +114,7 @@ def test_recall_holds_within_a_dense_group(spark, spread):
 
 
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
-    for name, value in (("SEQUENCE", 64), ("BLOCK", 8)):
+    for name, value in (("SEQUENCE", 16), ("BLOCK", 8), ("GROUP", 3)):
         monkeypatch.setattr(vector_dedup, name, value)
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((30, 8))

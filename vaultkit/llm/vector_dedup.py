@@ -6,7 +6,8 @@ width epsilon on the leading principal dimensions and cut into sequences. Pairs
 of sequences whose bounding boxes are more than epsilon apart are never joined;
 the others are halved again and again, leaving out distant halves, until small
 blocks are compared in full. A pair of sequences returns the number of links of
-each vector and the groups they form, not the links themselves.
+each vector and the groups they form, not the links themselves. Neighbouring sequences
+travel together: one is sent once per group of others that it may link with.
 
 Equal vectors are compared once and counted as often as they occur.
 
@@ -32,6 +33,8 @@ from vaultkit.session import fixed
 #: Leading principal dimensions; how many of them the sequences are matched on; vectors in a sequence and in the smallest block.
 DIMENSIONS, MATCHED = 6, 2
 SEQUENCE, BLOCK = 1024, 128
+#: Neighbouring sequences in a group. A task holds two groups at a time.
+GROUP = 16
 #: Vectors, on average, that the principal dimensions are computed from.
 SAMPLE = 20_000
 
@@ -98,20 +101,26 @@ def components(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id",
     label = distinct.schema["label"].dataType.simpleString()
     vector = distinct.schema["vector"].dataType.simpleString()
     sorted_schema = f"label {label}, id long, copies long, vector {vector}, size int, " + ", ".join(f"{c} int" for c in cells)
-    block_schema = f"label {label}, size int, name long, low array<double>, high array<double>, ids array<long>, copies array<long>, vectors binary"
+    block_schema = f"label {label}, size int, team long, name long, low array<double>, high array<double>, ids array<long>, copies array<long>, vectors binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sequences of sorted vectors, each of one label and vector length."""
+        """Sequences of sorted vectors, each of one label and vector length, in groups named after their first."""
+        team = {"label": None, "name": 0, "members": 0}
+
         def sequences(table: pa.Table) -> Iterator[pa.RecordBatch]:
             for low in range(0, table.num_rows, SEQUENCE):
                 part = table.slice(low, SEQUENCE).combine_chunks()
                 units = unit(matrix(part["vector"].combine_chunks()))
                 places = project(units)
                 ids = part["id"].to_numpy()
+                of = part["label"][0], part["size"][0]
+                if team["label"] != of or team["members"] == GROUP:
+                    team.update(label=of, name=int(ids[0]), members=0)
+                team["members"] += 1
                 yield pa.RecordBatch.from_arrays(
-                    [part["label"].combine_chunks()[:1], part["size"].combine_chunks()[:1], pa.array([int(ids[0])], pa.int64()),
+                    [part["label"].combine_chunks()[:1], part["size"].combine_chunks()[:1], pa.array([team["name"]], pa.int64()), pa.array([int(ids[0])], pa.int64()),
                      *[pa.array([x.tolist()]) for x in (places.min(0), places.max(0), ids, part["copies"].to_numpy())],
-                     pa.array([units.tobytes()], pa.binary())], ["label", "size", "name", "low", "high", "ids", "copies", "vectors"])
+                     pa.array([units.tobytes()], pa.binary())], ["label", "size", "team", "name", "low", "high", "ids", "copies", "vectors"])
 
         waiting, count = [], 0
         for batch in batches:
@@ -132,11 +141,11 @@ def components(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id",
 
     placed = distinct.select("label", "id", "copies", "vector").mapInArrow(order, sorted_schema)
     blocks = fixed(placed.repartitionByRange("label", "size", *cells, "id").sortWithinPartitions("label", "size", *cells, "id").mapInArrow(cut, block_schema))
-    boxes = blocks.select("label", "size", "name", "low", "high")
+    boxes = blocks.select("label", "size", "team", "name", "low", "high")
 
     def in_cells(spread: int, name: str) -> DataFrame:
         """Boxes under every cell of the first dimensions that they reach, or that their neighbours could."""
-        out = boxes.select("label", "size", *[F.col(c).alias(f"{c}_{name}") for c in ("name", "low", "high")])
+        out = boxes.select("label", "size", *[F.col(c).alias(f"{c}_{name}") for c in ("team", "name", "low", "high")])
         for k in range(MATCHED):
             cell = lambda c, d: F.floor(F.col(f"{c}_{name}")[k] / epsilon) + d
             out = out.withColumn(f"m{k}", F.explode(F.sequence(cell("low", -spread), cell("high", spread))))
@@ -144,41 +153,51 @@ def components(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id",
 
     gaps = F.zip_with(F.zip_with("low_a", "high_b", lambda x, y: x - y), F.zip_with("low_b", "high_a", lambda x, y: x - y), lambda x, y: F.greatest(x, y, F.lit(0.0)))
     near = F.aggregate(gaps, F.lit(0.0), lambda s, x: s + x * x) <= epsilon * epsilon
-    pairs = in_cells(0, "a").join(in_cells(1, "b"), ["label", "size", *[f"m{k}" for k in range(MATCHED)]]).where(
-        near & (F.col("name_a") <= F.col("name_b"))).select("name_a", "name_b").distinct()
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
-                ids, copies = ([np.array(r[f"{c}_{s}"]) for s in "ab"] for c in ("ids", "copies"))
-                units = tuple(np.frombuffer(r[f"vectors_{s}"], np.float64).reshape(len(i), -1) for s, i in zip("ab", ids, strict=True))
-                found = list(_join(slice(0, len(ids[0])), slice(0, len(ids[1])), tuple(map(project, units)), units, epsilon, cosine))
-                if not found:
-                    continue
-                left, right = (np.concatenate(x) for x in zip(*found, strict=True))
-                same = r["name_a"] == r["name_b"]
-                if same:
-                    left, right = left[left != right], right[left != right]
-                if not len(left):
-                    continue
-                n = np.bincount(left, copies[1][right], len(ids[0])), np.bincount(right, copies[0][left], len(ids[1]))
-                # The smallest id of each group within this pair of sequences.
-                first, second = ids[0].copy(), ids[1].copy()
-                while True:
-                    before = first.sum(), second.sum()
-                    np.minimum.at(first, left, second[right])
-                    np.minimum.at(second, right, first[left])
-                    if (first.sum(), second.sum()) == before:
-                        break
-                sides = [(ids[0], n[0], first)] + [(ids[1], n[1], second)] * (not same)
-                if same:
-                    first[:] = np.minimum(first, second)
-                columns = [np.concatenate(x) for x in zip(*sides, strict=True)]
-                some = columns[1] > 0
-                yield pa.RecordBatch.from_arrays([pa.array(c[some].astype(np.int64)) for c in columns], ["id", "n", "first"])
-
-    whole = lambda s: blocks.select(*[F.col(c).alias(f"{c}_{s}") for c in ("name", "ids", "copies", "vectors")])
-    linked = fixed(pairs.join(whole("a"), "name_a").join(whole("b"), "name_b").mapInArrow(link, "id long, n long, first long"))
+    in_order = (F.col("team_a") < F.col("team_b")) | ((F.col("team_a") == F.col("team_b")) & (F.col("name_a") <= F.col("name_b")))
+    pairs = fixed(in_cells(0, "a").join(in_cells(1, "b"), ["label", "size", *[f"m{k}" for k in range(MATCHED)]]).where(
+        near & in_order).select("team_a", "team_b", "name_a", "name_b").distinct())
+
+    def link(members: pa.Table, near: pa.Table) -> pa.Table:
+        """Links between two groups of sequences."""
+        held = {r["name"]: (np.array(r["ids"]), np.array(r["copies"]), np.frombuffer(r["vectors"], np.float64).reshape(len(r["ids"]), -1))
+                for r in members.to_pylist()}
+        places = {name: project(units) for name, (_, _, units) in held.items()}
+        none = np.empty(0, np.int64)
+        found = [*linked_vectors(held, places, near), (none, none, none)]
+        return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], ["id", "n", "first"])
+
+    def linked_vectors(held: dict, places: dict, near: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per pair of sequences: ids of the linked vectors, how many they link with, and the smallest id of their group."""
+        for a, b in zip(near["name_a"].to_pylist(), near["name_b"].to_pylist(), strict=True):
+            ids, copies, units = zip(held[a], held[b], strict=True)
+            found = list(_join(slice(0, len(ids[0])), slice(0, len(ids[1])), (places[a], places[b]), units, epsilon, cosine))
+            if not found:
+                continue
+            left, right = (np.concatenate(x) for x in zip(*found, strict=True))
+            same = a == b
+            if same:
+                left, right = left[left != right], right[left != right]
+            if not len(left):
+                continue
+            n = np.bincount(left, copies[1][right], len(ids[0])), np.bincount(right, copies[0][left], len(ids[1]))
+            # The smallest id of each group within this pair of sequences.
+            first, second = ids[0].copy(), ids[1].copy()
+            while True:
+                before = first.sum(), second.sum()
+                np.minimum.at(first, left, second[right])
+                np.minimum.at(second, right, first[left])
+                if (first.sum(), second.sum()) == before:
+                    break
+            sides = [(ids[0], n[0], first)] + [(ids[1], n[1], second)] * (not same)
+            if same:
+                first[:] = np.minimum(first, second)
+            columns = [np.concatenate(x) for x in zip(*sides, strict=True)]
+            some = columns[1] > 0
+            yield tuple(c[some].astype(np.int64) for c in columns)
+
+    wanted = pairs.select(F.col("team_a").alias("to_a"), F.col("team_b").alias("to_b"), F.explode(F.array("name_a", "name_b")).alias("name")).distinct()
+    sent = wanted.join(blocks.select("name", "ids", "copies", "vectors"), "name")
+    linked = fixed(sent.groupBy("to_a", "to_b").cogroup(pairs.groupBy("team_a", "team_b")).applyInArrow(link, "id long, n long, first long"))
     links = linked.groupBy("id").agg(F.sum("n").alias("n"))
     groups = min_label_components(linked.select(F.col("id").alias("node")), linked.select(F.col("id").alias("src"), F.col("first").alias("dst")))
     classes = fixed(distinct.select(*keys, "id", "copies").join(links, "id", "left").join(
