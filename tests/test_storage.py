@@ -117,3 +117,19 @@ def test_append_refuses_a_name_of_another_root(spark, scratch):
     assert spark.table(one.name("T")).count() == 5
     store_table(spark.range(2), one, "T", mode="append")
     assert spark.table(one.name("T")).count() == 7
+
+
+@pytest.mark.parametrize("lost", ["Remarks", "Aircraft.Seats"])
+def test_one_file_without_a_declared_column_fails_before_anything_is_stored(spark, data_dir, scratch, lost):
+    from vaultkit.plans.storage_jobs import read_flight_feed_validated
+
+    flights = spark.read.parquet(f"{data_dir}/sf0.001/flight.parquet").limit(20)
+    column, _, field = lost.partition(".")
+    part = flights.withColumn(column, F.col(column).dropFields(field)) if field else flights.drop(column)
+    folder = f"{scratch}/a folder/flight.parquet"
+    flights.repartition(3).write.parquet(folder)
+    assert read_flight_feed_validated(spark, f"{scratch}/a folder", root=f"{scratch}/whole").count() == 20
+    part.coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match=lost if not field else column):
+        read_flight_feed_validated(spark, f"{scratch}/a folder", root=f"{scratch}/stored")
+    assert not os.path.exists(f"{scratch}/stored")
