@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultkit.functions.hashing import hash_key, key_text
@@ -71,6 +71,30 @@ def approx_flight_keys_per_month(spark: SparkSession, source_dir: str, relative_
         F.approx_count_distinct(hash_key(*fs.FLIGHT_KEYS), relative_error).cast("double").alias("ApproxKeys"))
 
 
+def flights_between(daily: DataFrame, first_day: str, last_day: str) -> float:
+    """About how many different flights were reported from one day to another, from their daily summaries."""
+    return float(daily.where(F.col("FeedDate").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("Flights")), F.lit(0))).first()[0])
+
+
+def flight_keys_any_period(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """About how many different flights were reported in each period of whole months.
+
+    Each feed day is stored once as a sketch of 16 KB at most, which merges with
+    others without counting a flight twice (standard error 0.8%). Periods are
+    answered from the sketches alone; ``flights_between`` takes any two days.
+    """
+    flight = fs.read(spark, source_dir, "flight").where(F.col("IngestTime").isNotNull())
+    daily = store_table(flight.groupBy(F.to_date("IngestTime").alias("FeedDate")).agg(
+        F.hll_sketch_agg(hash_key(*fs.FLIGHT_KEYS, strict=True), F.lit(14)).alias("Flights")),
+        fs.staging_layer(spark, "flight-summaries", root), "FlightKeysPerDay")
+    months = daily.groupBy(F.date_format("FeedDate", "yyyy-MM").alias("ToMonth")).agg(F.hll_union_agg("Flights").alias("Flights"))
+    # Each pair of months is a row of the result; their number depends on the calendar, not on the feed's size.
+    periods = months.select(F.col("ToMonth").alias("FromMonth")).join(months, F.col("FromMonth") <= F.col("ToMonth"))
+    so_far = Window.partitionBy("FromMonth").orderBy("ToMonth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return periods.select("FromMonth", "ToMonth", F.hll_sketch_estimate(F.hll_union_agg("Flights").over(so_far)).cast("double").alias("ApproxFlights"))
+
+
 def flight_booking_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bookings and passengers per flight, for every flight in the hub."""
     flights = unique_hub(flight_hub_rows(fs.read(spark, source_dir, "flight"))).select(

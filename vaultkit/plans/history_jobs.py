@@ -229,38 +229,37 @@ def flight_status_pit_hourly(spark: SparkSession, source_dir: str, bucket_unit:
     hours run from the flight's first message through its last; each names
     the satellite row by load time, partition and offset, so marts can join
     a flight's status as of every hour without searching its history.
-    ``bucket_unit`` sets how finely a busy flight's messages are split
-    across tasks; a finer unit suits a denser feed.
+    A flight's messages are compared in ranges of equal size, however busy its
+    hours are; ``bucket_unit`` sets how finely its hours are split afterwards.
     """
-    flight = fs.read(spark, source_dir, "flight").select(
+    flight = in_ranges(fs.read(spark, source_dir, "flight").select(
         hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *MESSAGE_ORDER,
-        attribute_hash(list(fs.FLIGHT_STATUS_ATTRIBUTES)).alias(MARKER))
-    changes = keep_changes(flight, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, time_bucket("IngestTime", bucket_unit))
+        attribute_hash(list(fs.FLIGHT_STATUS_ATTRIBUTES)).alias(MARKER)), [FLIGHT_KEY], MESSAGE_ORDER)
+    changes = keep_changes(flight, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, F.col(RANGE)).drop(RANGE)
     last_seen = flight.groupBy(FLIGHT_KEY).agg(F.max("IngestTime").alias("LastIngestTime"))
     return hourly_points_in_time(changes, last_seen, FLIGHT_KEY, MESSAGE_ORDER, bucket_unit=bucket_unit,
                                  last_time="LastIngestTime")
 
 
-def effectivity_satellite_departure(spark: SparkSession, source_dir: str, bucket_unit: str = "hour") -> DataFrame:
+def effectivity_satellite_departure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per flight, the periods during which each departure airport was in effect."""
-    flight = fs.read(spark, source_dir, "flight").select(
+    flight = in_ranges(fs.read(spark, source_dir, "flight").select(
         hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *MESSAGE_ORDER, "DepartureAirportCode",
-        attribute_hash(["DepartureAirportCode"]).alias(MARKER))
-    bucket = time_bucket("IngestTime", bucket_unit)
-    starts = keep_changes(flight, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, bucket)
-    periods = with_neighbor(starts, [FLIGHT_KEY], MESSAGE_ORDER, "IngestTime", "EndTime", "next", bucket)
+        attribute_hash(["DepartureAirportCode"]).alias(MARKER)), [FLIGHT_KEY], MESSAGE_ORDER)
+    starts = keep_changes(flight, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, F.col(RANGE))
+    periods = with_neighbor(starts, [FLIGHT_KEY], MESSAGE_ORDER, "IngestTime", "EndTime", "next", F.col(RANGE))
     return periods.select(FLIGHT_KEY, "KafkaPartition", "KafkaOffset", "DepartureAirportCode",
                           hash_key("DepartureAirportCode").alias(AIRPORT_KEY), F.col("IngestTime").alias("StartTime"),
                           "EndTime")
 
 
-def codeshare_multi_active_satellite(spark: SparkSession, source_dir: str, bucket_unit: str = "hour") -> DataFrame:
+def codeshare_multi_active_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each flight's set of codeshare designators, a new set stored only when it changes."""
     flight = fs.read(spark, source_dir, "flight").where(F.col("Codeshares").isNotNull())
     sets = flight.select(hash_key(*fs.FLIGHT_KEYS).alias(FLIGHT_KEY), *MESSAGE_ORDER,
                          F.array_sort(F.array_distinct("Codeshares")).alias("_set"))
-    marked = sets.withColumn(MARKER, F.md5(F.to_json(F.col("_set"))))
-    stored = keep_changes(marked, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, time_bucket("IngestTime", bucket_unit))
+    marked = in_ranges(sets.withColumn(MARKER, F.md5(F.to_json(F.col("_set")))), [FLIGHT_KEY], MESSAGE_ORDER)
+    stored = keep_changes(marked, [FLIGHT_KEY], MESSAGE_ORDER, MARKER, F.col(RANGE))
     return stored.select(FLIGHT_KEY, "KafkaPartition", "KafkaOffset", F.explode_outer("_set").alias("Designator"))
 
 
