@@ -78,6 +78,19 @@ def test_templates_bring_few_pairs(spark):
     assert {(i, i + 100) for i in range(60)} <= found
 
 
+def test_changed_copies_of_one_text_bring_few_pairs_and_all_similar_ones(spark):
+    """Copies that differ in common words, most of them a little below the wanted similarity."""
+    draw = random.Random(5)
+    base = [draw.choice(VOCABULARY) for _ in range(150)]
+    texts = {i: " ".join(draw.choice(["the", "of", "and"]) if draw.random() < 0.08 else w for w in base) for i in range(400)}
+    sets = {i: plain_set(t, 2) for i, t in texts.items()}
+    similar = {(i, j) for i in texts for j in range(i + 1, 400) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    rows = spark.createDataFrame([(i, i, t) for i, t in texts.items()], "id long, label long, body string")
+    made = {tuple(r) for r in near_dedup.pairs_by_rare_shingles(rows, 2, 80).collect()}
+    assert similar and similar <= made
+    assert len(made) <= 20_000
+
+
 def test_sketches_estimate_high_similarities():
     draw = np.random.default_rng(1)
     flips = []

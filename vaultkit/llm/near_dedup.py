@@ -160,6 +160,10 @@ def pairs_by_rare_shingles(labelled: DataFrame, words: int, percent: int) -> Dat
     their rarest shingles, however shingles are ordered, if each set names all but
     that share of its own. Ordered by how common they are, text that many
     documents have in common brings no pairs.
+
+    All that two sets share comes at or after the first shingle that both name.
+    Where too little of either set is left there, the pair can't be similar and
+    isn't made. The smaller set has the least to spare, so it names fewer.
     """
     kind = labelled.schema["id"].dataType.simpleString()
     place = lambda keys: (keys % np.uint64(COUNTERS)).astype(np.int64)
@@ -184,17 +188,22 @@ def pairs_by_rare_shingles(labelled: DataFrame, words: int, percent: int) -> Dat
                 size = np.diff(first)
                 row = np.repeat(np.arange(block.rows), size)
                 order = np.lexsort((keys, shared.value[place(keys)], row))
-                named = np.arange(len(keys)) - first[row] <= size[row] + (-percent * size[row] // 100)
+                left = first[row + 1] - np.arange(len(keys))
+                named = 100 * left >= percent * size[row]
                 row = row[named]
                 whose = pa.array(block.first + row, pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(whose), batch.column(1).take(whose), pa.array(size[row], pa.int64()),
-                                                  pa.array(keys[order][named].view(np.int64))], ["id", "label", "size", "shingle"])
-
-    named = fixed(labelled.select("id", "label", "body").mapInArrow(rarest, f"id {kind}, label {kind}, size long, shingle long"))
-    one, two = (named.select("shingle", *[F.col(x).alias(f"{x}_{c}") for x in ("id", "label", "size")]) for c in "ab")
-    near = (100 * F.col("size_a") >= percent * F.col("size_b")) & (100 * F.col("size_b") >= percent * F.col("size_a"))
-    return one.join(two, (one["shingle"] == two["shingle"]) & (F.col("label_a") < F.col("label_b")) & near).select(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+                                                  pa.array(left[named]), pa.array(keys[order][named].view(np.int64))],
+                                                 ["id", "label", "size", "left", "shingle"])
+
+    named = fixed(labelled.select("id", "label", "body").mapInArrow(rarest, f"id {kind}, label {kind}, size long, left long, shingle long"))
+    smaller = named.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
+    one, two = (df.select("shingle", *[F.col(x).alias(f"{x}_{c}") for x in ("id", "label", "size", "left")])
+                for df, c in ((smaller, "a"), (named, "b")))
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    return one.join(two, (one["shingle"] == two["shingle"]) & (F.col("label_a") != F.col("label_b"))
+                    & (F.col("size_a") <= F.col("size_b")) & enough).select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
