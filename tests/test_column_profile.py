@@ -9,3 +9,10 @@ def test_counts_written_by_hand(spark):
     got = {r.column_name: (r.row_count, r.null_count, r.distinct_count) for r in column_profile(df, "t").collect()}
     assert got == {"name": (5, 1, 4), "place": (5, 1, 3), "codes": (5, 1, 3), "n": (5, 1, 2)}
     assert [tuple(r)[2:] for r in column_profile(df.limit(0), "t").collect()] == [(0, 0, 0)] * 4
+
+
+def test_rows_are_not_multiplied_by_columns(spark):
+    df = spark.range(10).selectExpr("id", "id % 3 AS few", "cast(id AS string) AS name")
+    profile = column_profile(df, "t")
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.column_name: r.distinct_count for r in profile.collect()} == {"id": 10, "few": 3, "name": 10}

@@ -7,6 +7,7 @@ combining, so only small groups ever meet in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +56,16 @@ def shared_hashes(members: DataFrame, hash_col: str = "HashKey", member: str = "
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Rows, NULLs and exact number of different values of every column, a struct or array being one column.
 
-    One scan. Spark gives each column's values a group of their own and combines
-    them before the shuffle, so no task holds all values of a column. Equal
-    structs may hold NULLs; an empty array or a struct of NULLs is a value.
+    Each column is read and grouped by itself, so a task holds the different
+    values of one column in its share of the rows, and no row carries the other
+    columns along. Equal structs may hold NULLs; an empty array or a struct of
+    NULLs is a value.
     """
     plain = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
-    row = plain.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(f"filled{c}") for c in plain.columns],
-                    *[F.count_distinct(c).alias(f"distinct{c}") for c in plain.columns])
-    profile = F.array(*[F.struct(F.lit(name).alias("column_name"), (F.col("row_count") - F.col(f"filled{c}")).alias("null_count"),
-                                 F.col(f"distinct{c}").alias("distinct_count")) for name, c in zip(df.columns, plain.columns, strict=True)])
-    return row.select("row_count", F.explode(profile).alias("_p")).select(
-        F.lit(table).alias("table_name"), "_p.column_name", "row_count", "_p.null_count", "_p.distinct_count")
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    return reduce(DataFrame.unionByName, [
+        plain.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_rows")).agg(
+            total("_rows").alias("row_count"), total(F.when(F.col("_value").isNull(), F.col("_rows"))).alias("null_count"),
+            F.count("_value").alias("distinct_count")).select(
+            F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "row_count", "null_count", "distinct_count")
+        for name, c in zip(df.columns, plain.columns, strict=True)])
