@@ -83,6 +83,15 @@ def test_replayed_batch_adds_nothing_and_late_rows_come_back(spark):
     assert again.count() == 0
 
 
+def test_versions_of_a_batch_are_worked_out_once(spark):
+    """Change detection reads the new rows several times; sorting out the batch again each time would repeat most of the work."""
+    stored = spark.createDataFrame([("k", D(5), "A")], "hk string, t timestamp_ntz, value string")
+    batch = spark.createDataFrame([("k", D(6), "B"), ("j", D(1), "Q")], stored.schema)
+    new, _ = load_satellite_batch(stored, batch, "hk", "t", ["value"])
+    assert "_attr_text" not in new._jdf.queryExecution().analyzed().toString()
+    assert sorted(r["hk"] for r in new.collect()) == ["j", "k"]
+
+
 def sequential_batches(spark, rows):
     """Load batch by batch with the incremental loader: the slow, obvious way."""
     stored = spark.createDataFrame([], "hk string, t timestamp_ntz, value string")

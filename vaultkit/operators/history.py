@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vaultkit.functions.hashing import attribute_hash, attribute_text
 from vaultkit.operators.sequence import in_ranges, keep_changes, time_bucket, with_latest, with_neighbor
+from vaultkit.session import fixed
 
 ATTR_TEXT = "_attr_text"
 MARKER = "_attr_hash"
@@ -97,6 +98,9 @@ def load_satellite_batch(stored: DataFrame, batch: DataFrame, key: str, load_tim
     rest, cut to one per key and load time, are kept when they differ from the
     previous row, the first compared with the key's latest stored row.
     Loading the same batch again therefore inserts nothing.
+
+    The batch's versions are written to the shared folder once, since several
+    later steps read them.
     """
     latest = latest_stored(stored, key, load_time, attributes)
     flagged = batch.join(latest, key, "left")
@@ -104,7 +108,7 @@ def load_satellite_batch(stored: DataFrame, batch: DataFrame, key: str, load_tim
     fresh = flagged.where(F.col("_stored_time").isNull() | (F.col(load_time) > F.col("_stored_time"))).drop(
         "_stored_time", "_stored_marker"
     )
-    v = versions(fresh, key, load_time, attributes, carry).withColumn("_seed", F.lit(False))
+    v = fixed(versions(fresh, key, load_time, attributes, carry)).withColumn("_seed", F.lit(False))
     seeds = latest.join(v.select(key).distinct(), key, "left_semi").select(
         key, F.col("_stored_time").alias(load_time), F.col("_stored_marker").alias(MARKER), F.lit(True).alias("_seed")
     )
