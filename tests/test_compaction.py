@@ -33,6 +33,17 @@ def test_few_files_with_the_same_rows(spark, layer):
     assert len(rows(spark, layer)) == len(before) + 3
 
 
+def test_large_and_small_files_are_dealt_by_bytes(spark, scratch):
+    layer = Layer(scratch, "compaction_mixed_" + scratch.rsplit("-", 1)[-1].lower())
+    for rows_each, files in ((6000, 8), (10, 40)):  # about 50 kB and 1 kB a file
+        store_table(spark.range(rows_each * files, numPartitions=files).select("id", F.rand(7).alias("Value")), layer, "Mixed", mode="append")
+    before = sorted(tuple(r) for r in spark.table(layer.name("Mixed")).collect())
+    merged = compact_table(spark, layer, "Mixed", target_bytes=150_000)
+    sizes = [r.bytes for r in file_sizes(merged).collect()]
+    assert len(sizes) < 10 and max(sizes) <= 150_000
+    assert sorted(tuple(r) for r in merged.collect()) == before
+
+
 def test_a_stop_at_any_step_loses_and_doubles_nothing(spark, layer, monkeypatch):
     before = rows(spark, layer)
 

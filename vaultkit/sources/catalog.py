@@ -16,6 +16,7 @@ run one writer per table.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -204,12 +205,28 @@ def file_sizes(df: DataFrame) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")).distinct()
 
 
+def _session_with_splits(spark: SparkSession, size: int) -> SparkSession:
+    """A session with the same catalog and settings, but whose scans deal files to tasks by up to ``size`` bytes.
+
+    A task gets whole files, or row groups of a larger one. The caller's session, which
+    other threads may use, keeps its own split size.
+    """
+    session = spark.newSession()
+    splits = {"maxPartitionBytes": size, "openCostInBytes": 0, "minPartitionNum": 1}
+    for key, value in (spark.conf.getAll | {f"spark.sql.files.{k}": str(v) for k, v in splits.items()}).items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def compact_table(spark: SparkSession, layer: Layer, table: str, target_bytes: int = 512 * 1024 * 1024,
                   compression: str = COMPRESSION) -> DataFrame:
     """Merge a layer's table of many small files into files of about ``target_bytes``; return it read back by name.
 
     Rows, repeated ones too, name and schema stay. Files are merged where they
-    are read, without a shuffle. The merged files are a new version folder, and
+    are read, without a shuffle. They are dealt to tasks by their bytes, so that
+    no task reads much more than ``target_bytes``, however large the table and
+    however unequal its files. The merged files are a new version folder, and
     one change of the catalog entry puts them in the old ones' place: a run that
     stops before it leaves the table as it was, and readers see either all old
     files or all new ones. A table that would keep more than half of its number
@@ -222,11 +239,11 @@ def compact_table(spark: SparkSession, layer: Layer, table: str, target_bytes: i
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         raise ValueError(f"{name} is partitioned; rewrite its partitions instead")
     found = file_sizes(stored).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).first()
-    wanted = max(1, round((found["bytes"] or 0) / target_bytes))
+    wanted = max(1, math.ceil((found["bytes"] or 0) / target_bytes))
     if 2 * wanted > found["files"]:
         return stored
     target = new_version_folder(layer.folder(table))
-    write_parquet(stored.coalesce(wanted), target, compression=compression)
+    write_parquet(_session_with_splits(spark, target_bytes).table(name), target, compression=compression)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_text(target)}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
