@@ -214,7 +214,8 @@ def _session_with_splits(spark: SparkSession, size: int) -> SparkSession:
     session = spark.newSession()
     splits = {"maxPartitionBytes": size, "openCostInBytes": 0, "minPartitionNum": 1}
     for key, value in (spark.conf.getAll | {f"spark.sql.files.{k}": str(v) for k, v in splits.items()}).items():
-        if session.conf.get(key, None) != value:
+        # Spark's own settings that are fixed at its start are shared already.
+        if (not key.startswith("spark.") or spark.conf.isModifiable(key)) and session.conf.get(key, None) != value:
             session.conf.set(key, value)
     return session
 
